@@ -1,0 +1,47 @@
+"""Attaching per-key attributes to fact rows when a few keys hold most of the facts.
+
+Fact tables here are keyed by subject, and one subject (a test subject, a busy site)
+can hold a large share of all rows.  A plain shuffle join would send all of that key's
+rows to one task.  ``lookup_join`` instead
+
+1. broadcasts the lookup side when its row count is proven small, else
+2. finds the hot keys (more than ``hot_key_rows`` fact rows; there are at most
+   rows / hot_key_rows of them, and their count is checked), joins their facts against a
+   broadcast of just those keys' lookup rows, and joins the remaining facts with an
+   ordinary shuffle join.
+
+The lookup side must hold at most one row per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 1_000_000
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 100_000
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *,
+                broadcast_rows: int = BROADCAST_ROWS, hot_key_rows: int = HOT_KEY_ROWS,
+                max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    if how not in ("left", "inner"):
+        raise ValueError("lookup_join supports left and inner joins")
+    keys = list(keys)
+    if lookup.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return facts.join(F.broadcast(lookup), keys, how)
+    hot = (facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_key_rows).select(*keys))
+    n_hot = hot.limit(max_hot_keys + 1).count()
+    if n_hot == 0:
+        return facts.join(lookup, keys, how)
+    if n_hot > max_hot_keys:
+        raise ValueError(f"more than {max_hot_keys} keys exceed {hot_key_rows} rows; raise hot_key_rows")
+    hot = F.broadcast(hot)
+    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
+    hot_part = facts.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
+    cold_part = facts.join(hot, keys, "left_anti").join(lookup, keys, how)
+    return hot_part.unionByName(cold_part)
