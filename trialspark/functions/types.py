@@ -41,11 +41,15 @@ def alias_type(c: Column) -> Column:
     return expr.otherwise(c)
 
 
+def _member_of(names):
+    return lambda t: t.isin(list(names))
+
+
 def resolve_type(types: Column) -> Column:
     """Spark type name chosen by the ladder for an array of type names (whole names, exact)."""
     expr = None
     for names, result in TYPE_LADDER:
-        hit = F.exists(types, lambda t, names=names: t.isin(list(names)))
+        hit = F.exists(types, _member_of(names))
         expr = F.when(hit, F.lit(result)) if expr is None else expr.when(hit, F.lit(result))
     return expr.otherwise(F.lit(LADDER_FALLBACK))
 

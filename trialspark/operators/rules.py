@@ -53,16 +53,17 @@ def tables_with_rules(tables: DataFrame, norm_rules: DataFrame) -> DataFrame:
 
 def rules_for_absent_tables(norm_rules: DataFrame, tables: DataFrame) -> DataFrame:
     """Rules whose table is not a source table (case matters); they mask nothing."""
-    return norm_rules.join(tables.select("table_name").distinct(), "table_name", "left_anti")
+    absent = norm_rules.join(tables.select("table_name").distinct(), "table_name", "left_anti")
+    return absent.select(*norm_rules.columns)
 
 
 def rules_missing_columns(norm_rules: DataFrame, columns: DataFrame) -> DataFrame:
     """Rules for a source table that name a column the table lacks (compared ignoring case)."""
     tables = columns.select("table_name").distinct()
     have = columns.select("table_name", F.lower("column_name").alias("_col")).distinct()
-    on_tables = norm_rules.join(tables, "table_name", "left_semi")
+    on_tables = norm_rules.join(tables, "table_name", "left_semi").select(*norm_rules.columns)
     cond = (on_tables["table_name"] == have["table_name"]) & (F.lower(on_tables["column_name"]) == have["_col"])
-    return on_tables.join(have, cond, "left_anti")
+    return on_tables.join(have, cond, "left_anti").select(*norm_rules.columns)
 
 
 def unknown_rule_names(rules: DataFrame) -> DataFrame:
@@ -161,21 +162,45 @@ def plan_table(rules: list[tuple[int, str, str, str]], table: str,
     return steps, issues
 
 
-def _fold_steps(df: DataFrame, steps: list[MaskStep]):
-    """Column expressions after each step; yields (step, input expression, input type)."""
-    exprs: dict[str, tuple[Column, T.DataType]] = {f.name: (F.col(f.name), f.dataType) for f in df.schema.fields}
-    trail = []
+def _layered(df: DataFrame, steps: list[MaskStep], capture_inputs: bool = False):
+    """Apply steps as a stack of projections, one layer per repeat on a column.
+
+    Steps on different columns share a layer; a second step on the same column starts a
+    new one.  Each masked text date references its input many times, so nesting one such
+    expression in another would grow the generated code past the JVM's method size limit;
+    Catalyst keeps such layers apart because their outputs are expensive to recompute.
+    With ``capture_inputs`` every step that can refuse values gets a column
+    ``_in_<rule_id>`` holding that step's own input.  Returns the frame and the
+    (step, input column, input type) triples of the captured inputs.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    columns = list(df.columns)
+    frame, pending, captured, layer_inputs = df, {}, [], []
+
+    def flush(frame, pending, layer_inputs):
+        out = [pending.get(c, F.col(c)).alias(c) for c in frame.columns]
+        out += [F.col(src).alias(name) for name, src in layer_inputs]
+        return frame.select(*out)
+
     for step in steps:
-        expr, dtype = exprs[step.column]
-        trail.append((step, expr, dtype))
-        exprs[step.column] = (apply_mask(step.rule, expr, dtype), result_type(step.rule, dtype))
-    return exprs, trail
+        if step.column in pending:
+            frame, pending, layer_inputs = flush(frame, pending, layer_inputs), {}, []
+        dtype = types[step.column]
+        if capture_inputs and bad_input(step.rule, F.col(step.column), dtype) is not None:
+            name = f"_in_{step.rule_id}"
+            layer_inputs.append((name, step.column))
+            captured.append((step, name, dtype))
+        pending[step.column] = apply_mask(step.rule, F.col(step.column), dtype)
+        types[step.column] = result_type(step.rule, dtype)
+    if pending or layer_inputs:
+        frame = flush(frame, pending, layer_inputs)
+    return frame, columns, captured
 
 
 def apply_steps(df: DataFrame, steps: list[MaskStep]) -> DataFrame:
-    """Apply resolved steps as one projection; rows, column order and unruled columns are kept."""
-    exprs, _ = _fold_steps(df, steps)
-    return df.select(*[exprs[c][0].alias(c) for c in df.columns])
+    """Apply resolved steps; rows, column order and unruled columns are kept."""
+    frame, _, _ = _layered(df, steps)
+    return frame
 
 
 def bad_value_counts(df: DataFrame, steps: list[MaskStep]) -> DataFrame | None:
@@ -185,13 +210,10 @@ def bad_value_counts(df: DataFrame, steps: list[MaskStep]) -> DataFrame | None:
     Everything is computed in a single aggregate over the table.  None when no step can
     refuse a value.
     """
-    _, trail = _fold_steps(df, steps)
-    aggs = []
-    for step, expr, dtype in trail:
-        bad = bad_input(step.rule, expr, dtype)
-        if bad is not None:
-            aggs.append(F.count_if(bad).alias(f"bad_{step.rule_id}"))
-    return df.agg(*aggs) if aggs else None
+    frame, _, captured = _layered(df, steps, capture_inputs=True)
+    aggs = [F.count_if(bad_input(step.rule, F.col(name), dtype)).alias(f"bad_{step.rule_id}")
+            for step, name, dtype in captured]
+    return frame.agg(*aggs) if aggs else None
 
 
 def apply_rules(df: DataFrame, norm_rules: DataFrame, table: str) -> DataFrame:
