@@ -14,16 +14,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _nfc(values: pd.Series) -> pd.Series:
-    # Terms repeat heavily, so each distinct value in the batch is composed once; pure
-    # ASCII text is already in NFC and is passed through.
-    uniques = values.dropna().unique()
-    mapping = {v: (v if v.isascii() else unicodedata.normalize("NFC", v)) for v in uniques}
-    return values.map(mapping)
+def _make_nfc():
+    # Built in a closure so the function travels to Python workers by value and does not
+    # require this package to be installed on every executor.
+    def nfc_batch(values: pd.Series) -> pd.Series:
+        # Terms repeat heavily, so each distinct value in the batch is composed once; pure
+        # ASCII text is already in NFC and is passed through.
+        uniques = values.dropna().unique()
+        mapping = {v: (v if v.isascii() else unicodedata.normalize("NFC", v)) for v in uniques}
+        return values.map(mapping)
 
+    return F.pandas_udf(nfc_batch, "string")
 
-nfc = F.pandas_udf(_nfc, "string")
-nfc.__doc__ = "Unicode NFC composition of a string column (Arrow-batched)."
+
+nfc = _make_nfc()
 
 
 def normalize_term(c: Column) -> Column:
