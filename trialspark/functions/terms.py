@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _make_nfc():
@@ -24,7 +25,7 @@ def _make_nfc():
         mapping = {v: (v if v.isascii() else unicodedata.normalize("NFC", v)) for v in uniques}
         return values.map(mapping)
 
-    return F.pandas_udf(nfc_batch, "string")
+    return F.pandas_udf(nfc_batch, T.StringType())
 
 
 nfc = _make_nfc()

@@ -172,3 +172,11 @@ def demographics_report(spark: SparkSession, source_dir: str, target_dir: str |
     target_dir = target_dir or run_dir(spark, "demographics_report")
     paths = write_report(Study(spark, source_dir).table("dm_a"), target_dir)
     return count_tables(spark, paths, label="output")
+
+
+DEMOGRAPHICS_REPORT_SQL = """
+SELECT 'age_by_race' AS output, count(DISTINCT race) + max(CASE WHEN race IS NULL THEN 1 ELSE 0 END) AS rows FROM dm_a
+UNION ALL SELECT 'cohort', count(*) FROM dm_a WHERE age > 70 AND race = 'Asian'
+UNION ALL SELECT 'durations', count(*) FROM dm_a
+UNION ALL SELECT 'cohort_age_total', 1
+"""
