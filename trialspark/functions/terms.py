@@ -31,7 +31,21 @@ def _make_nfc():
 nfc = _make_nfc()
 
 
-def normalize_term(c: Column) -> Column:
-    """NFC-composed, white space folded to single spaces, trimmed and upper-cased."""
-    spaced = F.regexp_replace(nfc(c), r"(?U)\s+", " ")
+def nfc_jvm(c: Column) -> Column:
+    """Unicode NFC composition inside the JVM, through the ICU4J library that ships with Spark.
+
+    ASCII text is already composed and skips the call.
+    """
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    return F.when(c.rlike(r"^[\x00-\x7F]*$"), c).when(c.isNotNull(), composed)
+
+
+def normalize_term(c: Column, jvm: bool = True) -> Column:
+    """NFC-composed, white space folded to single spaces, trimmed and upper-cased.
+
+    ``jvm=False`` composes with the Arrow-batched Python function instead (for Spark builds
+    without ICU4J).
+    """
+    composed = nfc_jvm(c) if jvm else nfc(c)
+    spaced = F.regexp_replace(composed, r"(?U)\s+", " ")
     return F.upper(F.regexp_replace(spaced, r"^ | $", ""))

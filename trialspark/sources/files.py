@@ -7,7 +7,6 @@ Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import json
 import os
 from dataclasses import dataclass
 
@@ -96,17 +95,17 @@ def _marker_path(target_root: str, table: str) -> str:
 
 def write_marker(spark: SparkSession, target_root: str, table: str, state: str, fingerprint: str,
                  rows: int | None = None) -> None:
-    payload = json.dumps({"table": table, "state": state, "fingerprint": fingerprint, "rows": rows})
-    (spark.createDataFrame([(payload,)], "value string").coalesce(1)
-     .write.mode("overwrite").text(_marker_path(target_root, table)))
+    marker = spark.createDataFrame([(table, state, fingerprint, rows)],
+                                   "table string, state string, fingerprint string, rows bigint")
+    marker.write.mode("overwrite").parquet(_marker_path(target_root, table))
 
 
 def read_marker(spark: SparkSession, target_root: str, table: str) -> dict | None:
-    df = read_if_exists(spark, _marker_path(target_root, table), fmt="text")
+    df = read_if_exists(spark, _marker_path(target_root, table))
     if df is None:
         return None
     rows = df.limit(1).collect()
-    return json.loads(rows[0][0]) if rows else None
+    return rows[0].asDict() if rows else None
 
 
 def committed(spark: SparkSession, target_root: str, table: str, fingerprint: str) -> bool:
