@@ -132,3 +132,41 @@ def test_plans_stay_native_and_push_filters(spark):
     study = Study(spark, src)
     scan = study.table("dm_a").select("race", "age").groupBy("race").count()._jdf.queryExecution().executedPlan()
     assert "ReadSchema: struct<race:string>" in scan.toString()
+
+
+def _recognised(value):
+    import datetime as dt
+    for fmt in ("%d/%m/%y", "%Y-%m-%d", "%d-%b-%Y"):
+        try:
+            dt.datetime.strptime(value, fmt)
+            return True
+        except ValueError:
+            continue
+    return False
+
+
+def test_validation_report_matches_brute_force(spark):
+    import pandas as pd
+
+    folder = data_dir("sf0.01")
+
+    def col(table, name):
+        return pd.read_parquet(f"{folder}/{table}.parquet", columns=[name])[name]
+
+    def bad_code(s):
+        return int((~s.isin(["M", "F"]) | s.isna()).sum())
+
+    def bad_date(s):
+        return int(sum(1 for v in s if v is not None and v == v and v != "" and not _recognised(v)))
+
+    got = {r["rule_id"]: (r["status"], r["n_bad"]) for r in D.validate_masking(spark, folder).collect()}
+    expected_bad = {3: bad_code(col("dm_a", "sex")), 5: bad_date(col("dm_a", "visitdt")),
+                    6: bad_date(col("dm_a", "rfstdtc")), 7: bad_date(col("dm_a", "rfstdtc")),
+                    13: bad_date(col("dm_b", "dthdt")), 15: bad_code(col("dm_c", "SEX")),
+                    20: bad_date(col("ae_c", "aestdtc"))}
+    for rule_id, n in expected_bad.items():
+        assert got[rule_id] == ("bad_values" if n else "ok", n), rule_id
+    assert got[8] == ("unknown_rule", None) and got[21] == ("unknown_rule", None)
+    assert got[9] == ("missing_column", None)
+    assert got[16] == ("absent_table", None) and got[22] == ("absent_table", None)
+    assert all(got[r] == ("ok", 0) for r in (1, 2, 4, 10, 11, 12, 14, 17, 18, 19))

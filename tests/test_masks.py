@@ -107,3 +107,13 @@ def test_typed_dates_shift_and_stay_dates(spark):
     assert out.schema["d"].dataType == T.DateType()
     row = out.collect()[0]
     assert row["d"] == dt.date(2020, 3, 1) and row["t"] == dt.datetime(2020, 3, 1, 10, 30)
+
+
+def test_term_normalisation_paths_agree(spark):
+    from trialspark.functions.terms import normalize_term
+    # Made-up spellings: decomposed accents, no-break and repeated spaces, mixed case.
+    values = ["Céphalée", "Céphalée ", " nausea ", "Head  ache", "Nausia", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    out = df.select(normalize_term(F.col("v")).alias("j"), normalize_term(F.col("v"), jvm=False).alias("p")).collect()
+    assert [r["j"] for r in out] == [r["p"] for r in out]
+    assert [r["j"] for r in out] == ["CÉPHALÉE", "CÉPHALÉE", "NAUSEA", "HEAD ACHE", "NAUSIA", None]

@@ -83,11 +83,10 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 # ---------------------------------------------------------------- commit markers
 #
-# A job that writes many tables records, next to them, a small JSON marker per table:
-# ``started`` before the data is replaced and ``done`` (with the row count and a
-# fingerprint of what was written) after.  A restarted job trusts a target only when its
-# marker says ``done`` with the same fingerprint and the table holds that many rows;
-# everything else is rewritten whole.
+# A job that writes many tables records, next to them, a one-row marker table per table:
+# ``started`` before the data is replaced and ``done`` after, both with a fingerprint of
+# what is being written.  A restarted job trusts a target only when its marker says
+# ``done`` with the same fingerprint; everything else is rewritten whole.
 
 def _marker_path(target_root: str, table: str) -> str:
     return path_join(target_root, "_commits", table)
@@ -109,23 +108,25 @@ def read_marker(spark: SparkSession, target_root: str, table: str) -> dict | Non
 
 
 def committed(spark: SparkSession, target_root: str, table: str, fingerprint: str) -> bool:
-    """True when ``table`` under ``target_root`` was completely written with ``fingerprint``."""
+    """True when ``table`` under ``target_root`` was completely written with ``fingerprint``.
+
+    The ``started`` marker replaces ``done`` before the data is touched, so a ``done``
+    marker always describes a finished write.
+    """
     marker = read_marker(spark, target_root, table)
     if not marker or marker.get("state") != "done" or marker.get("fingerprint") != fingerprint:
         return False
-    data = read_if_exists(spark, path_join(target_root, table))
-    return data is not None and data.count() == marker.get("rows")
+    return read_if_exists(spark, path_join(target_root, table)) is not None
 
 
-def write_committed(df: DataFrame, target_root: str, table: str, fingerprint: str) -> int:
+def write_committed(df: DataFrame, target_root: str, table: str, fingerprint: str) -> str:
     """Replace ``target_root/table`` with ``df`` between a ``started`` and a ``done`` marker."""
     spark = df.sparkSession
     write_marker(spark, target_root, table, "started", fingerprint)
     path = path_join(target_root, table)
     write_table(df, path)
-    rows = spark.read.parquet(path).count()
-    write_marker(spark, target_root, table, "done", fingerprint, rows)
-    return rows
+    write_marker(spark, target_root, table, "done", fingerprint)
+    return path
 
 
 def count_tables(spark: SparkSession, paths: dict[str, str], label: str = "table_name") -> DataFrame:
