@@ -9,16 +9,15 @@ columns a table lacks and tables that do not exist are skipped by the lenient jo
 reported by the strict one.
 
 Rules are metadata: the planner collects them to the driver (size-checked) and turns
-each table's rules into a single ``select`` of native expressions.
+each table's rules into projections of native expressions over the table's scan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.masks import KNOWN_MASKS, apply_mask, bad_input, result_type
 from ..sources.catalog import collect_metadata

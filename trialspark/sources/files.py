@@ -7,7 +7,6 @@ Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -39,18 +38,6 @@ class Namespace:
         return spark.read.parquet(self.path(name)).schema
 
 
-def same_location(a: str, b: str) -> bool:
-    """True when two paths name the same folder (ignores a ``file:`` scheme and trailing slashes)."""
-
-    def norm(p: str) -> str:
-        p = p[len("file:"):] if p.startswith("file:") else p
-        while p.startswith("//"):
-            p = p[1:]
-        return os.path.normpath(p) if "://" not in p else p.rstrip("/")
-
-    return norm(a) == norm(b)
-
-
 def _inside(path: str, folder: str) -> bool:
     a = path[len("file:"):] if path.startswith("file:") else path
     b = folder[len("file:"):] if folder.startswith("file:") else folder
