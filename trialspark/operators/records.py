@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order_col``.
+def latest_by(df: DataFrame, keys: Sequence[str], order_col: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the row with the greatest ``order_col``, restricted to ``columns``.
 
     Written as a ``max_by`` aggregate rather than a ranking window so Spark reduces each
     key map-side before the shuffle; a key holding a large share of the rows then costs
-    one partial result per map task instead of one oversized sort partition.  Rows equal
-    in the keys and ``order_col`` must be identical for the choice to be deterministic.
+    one partial result per map task instead of one oversized sort partition.  Only the
+    keys and ``columns`` (default: all) enter the aggregate, so the scan reads nothing
+    else.  Rows equal in the keys and ``order_col`` must be identical for the choice to be
+    deterministic.
     """
+    out_cols = list(columns) if columns else list(df.columns)
+    keep = [c for c in out_cols if c not in keys]
     order = F.col(order_col)
-    ranked = F.max_by(F.struct(*[F.col(c) for c in df.columns]), F.struct(order.isNotNull(), order))
-    return df.groupBy(*keys).agg(ranked.alias("_row")).select("_row.*")
+    ranked = F.max_by(F.struct(*[F.col(c) for c in keep]), F.struct(order.isNotNull(), order))
+    latest = df.groupBy(*keys).agg(ranked.alias("_row"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in out_cols])
 
 
 def duplicate_stats(df: DataFrame) -> DataFrame:

@@ -113,20 +113,20 @@ def shift_birth_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def negative_participation_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subjects (latest record each) whose participation ends before it starts."""
-    latest = Study(spark, source_dir).latest_dm_a().select("usubjid", "siteid", "rfstdtc", "rfendtc")
+    latest = Study(spark, source_dir).latest_dm_a(["siteid", "rfstdtc", "rfendtc"])
     return days_between(latest, "rfstdtc", "rfendtc", "date_diff").where(F.col("date_diff") < 0)
 
 
 def mean_age_by_race_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean age per race with race trimmed and upper-cased, each subject counted once."""
-    latest = Study(spark, source_dir).latest_dm_a()
+    latest = Study(spark, source_dir).latest_dm_a(["race", "age"])
     race = F.nullif(F.upper(strip_ws(F.col("race"))), F.lit(""))
     return latest.groupBy(race.alias("race")).agg(F.count(F.lit(1)).alias("n_subjects"), F.avg("age").alias("avg_age"))
 
 
 def site_enrollment_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subjects starting participation per site and month (yyyy-mm of the start)."""
-    latest = Study(spark, source_dir).latest_dm_a()
+    latest = Study(spark, source_dir).latest_dm_a(["siteid", "rfstdtc"])
     prefix = F.substring("rfstdtc", 1, 7)
     month = F.when(prefix.rlike(r"^\d{4}-\d{2}\z"), prefix)
     return latest.groupBy("siteid", month.alias("month")).agg(F.count(F.lit(1)).alias("n_subjects"))
@@ -142,7 +142,7 @@ def approx_age_quantiles_by_race(spark: SparkSession, source_dir: str, accuracy:
 
 def reidentification_risk_small_groups(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Masked quasi-identifier combinations (age band, recoded sex, race, site) held by fewer than k subjects."""
-    latest = Study(spark, source_dir).latest_dm_a()
+    latest = Study(spark, source_dir).latest_dm_a(["age", "sex", "race", "siteid"])
     quasi = latest.select(band(F.col("age")).alias("age_band"), recode(F.col("sex")).alias("sex"), "race", "siteid")
     return (quasi.groupBy("age_band", "sex", "race", "siteid").agg(F.count(F.lit(1)).alias("n_subjects"))
             .where(F.col("n_subjects") < k))

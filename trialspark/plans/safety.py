@@ -124,8 +124,8 @@ def ae_counts_by_age_band_and_sex(spark: SparkSession, source_dir: str) -> DataF
     """Safety-feed events and subjects per age band and recoded sex of study A subjects."""
     study = Study(spark, source_dir)
     per_subject = study.table("ae_b").groupBy("usubjid").agg(F.count(F.lit(1)).alias("_n"))
-    subjects = study.latest_dm_a().select("usubjid", band(F.col("age")).alias("age_band"),
-                                          recode(F.col("sex")).alias("sex"))
+    subjects = study.latest_dm_a(["age", "sex"]).select("usubjid", band(F.col("age")).alias("age_band"),
+                                                        recode(F.col("sex")).alias("sex"))
     joined = per_subject.join(subjects, "usubjid")
     return joined.groupBy("age_band", "sex").agg(F.sum("_n").cast("bigint").alias("n_events"),
                                                   F.count(F.lit(1)).alias("n_subjects"))
@@ -139,18 +139,23 @@ def ae_duration_by_term(spark: SparkSession, source_dir: str) -> DataFrame:
                                      F.avg(days).alias("avg_days"), F.max(days).alias("max_days"))
 
 
-def current_site_events(study: Study) -> DataFrame:
-    """Distinct site-entered events, the latest load per (subject, sequence number)."""
-    return latest_by(study.table("ae_a").distinct(), ["usubjid", "aeseq"], "loaded_at")
+def current_site_events(study: Study, columns=None) -> DataFrame:
+    """Site-entered events, the latest load per (subject, sequence number).
+
+    Exact copies need no separate pass: rows equal in subject, sequence number and load
+    time are identical, so keeping one per key already drops them.
+    """
+    return latest_by(study.table("ae_a"), ["usubjid", "aeseq"], "loaded_at", columns)
 
 
 def ae_severity_by_arm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current study A events per arm and normalised severity."""
     study = Study(spark, source_dir)
     severity = F.upper(F.trim(F.col("aesev")))
-    per_subject = (current_site_events(study).groupBy("usubjid", severity.alias("severity"))
+    per_subject = (current_site_events(study, ["usubjid", "aeseq", "aesev"])
+                   .groupBy("usubjid", severity.alias("severity"))
                    .agg(F.count(F.lit(1)).alias("_n")))
-    arms = study.latest_dm_a().select("usubjid", "armcd")
+    arms = study.latest_dm_a(["armcd"])
     return (per_subject.join(arms, "usubjid").groupBy("armcd", "severity")
             .agg(F.sum("_n").cast("bigint").alias("n_events")))
 
@@ -175,9 +180,9 @@ def ae_per_subject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("n_total", sum((F.col(f"n_{t}") for t in ADVERSE_EVENTS), F.lit(0)).cast("bigint"))
 
 
-def ae_b_current(study: Study) -> DataFrame:
+def ae_b_current(study: Study, columns=None) -> DataFrame:
     """Safety-feed events, the latest load per (subject, sequence number)."""
-    return latest_by(study.table("ae_b"), ["usubjid", "aeseq"], "loaded_at")
+    return latest_by(study.table("ae_b"), ["usubjid", "aeseq"], "loaded_at", columns)
 
 
 def dedup_adverse_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,9 +193,9 @@ def dedup_adverse_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def serious_ae_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current safety-feed events and serious ones per study A site."""
     study = Study(spark, source_dir)
-    per_subject = (ae_b_current(study).groupBy("usubjid")
+    per_subject = (ae_b_current(study, ["usubjid", "aeseq", "aeser"]).groupBy("usubjid")
                    .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("aeser")).alias("_s")))
-    sites = study.latest_dm_a().select("usubjid", "siteid")
+    sites = study.latest_dm_a(["siteid"])
     return (per_subject.join(sites, "usubjid").groupBy("siteid")
             .agg(F.sum("_n").cast("bigint").alias("n_events"), F.sum("_s").cast("bigint").alias("n_serious")))
 

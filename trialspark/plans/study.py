@@ -63,9 +63,10 @@ class Study:
         """Names of the namespace's tables (metadata, collected once)."""
         return sorted(r["table_name"] for r in self.source_tables.collect())
 
-    def latest_dm_a(self) -> DataFrame:
-        """Study A subjects, each from its most recently updated row."""
-        return latest_by(self.table("dm_a"), ["usubjid"], "updated_at")
+    def latest_dm_a(self, columns=None) -> DataFrame:
+        """Study A subjects, each from its most recently updated row (``usubjid`` plus ``columns``)."""
+        keep = ["usubjid", *columns] if columns else None
+        return latest_by(self.table("dm_a"), ["usubjid"], "updated_at", keep)
 
     def subject_ids(self, tables=DATA_TABLES) -> DataFrame:
         """(table_name, usubjid) for every row of the given tables."""
