@@ -36,3 +36,14 @@ def duplicate_stats(df: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact duplicate rows collapsed to one."""
     return df.distinct()
+
+
+def ensure_parallel(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer partitions than that.
+
+    Small inputs (one Parquet row group) arrive as a single task, which would run every
+    per-row mask on one core.  Large inputs already have more splits than cores, so for
+    them this returns ``df`` unchanged and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -133,7 +133,7 @@ def ae_counts_by_age_band_and_sex(spark: SparkSession, source_dir: str) -> DataF
 
 def ae_duration_by_term(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duration statistics (end minus start, days) per coded term over distinct site-entered events."""
-    ae = Study(spark, source_dir).table("ae_a").distinct()
+    ae = Study(spark, source_dir).distinct_rows("ae_a", ["aedecod", "aestdt", "aeendt"])
     days = F.datediff("aeendt", "aestdt")
     return ae.groupBy("aedecod").agg(F.count(F.lit(1)).alias("n_events"), F.count(days).alias("n_with_duration"),
                                      F.avg(days).alias("avg_days"), F.max(days).alias("max_days"))
@@ -162,7 +162,8 @@ def ae_severity_by_arm(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ae_end_before_start(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct site-entered events that end before they start, with the (negative) day count."""
-    ae = Study(spark, source_dir).table("ae_a").where(F.col("aeendt") < F.col("aestdt")).distinct()
+    study = Study(spark, source_dir)
+    ae = study.distinct_rows("ae_a", ["aestdt", "aeendt"]).where(F.col("aeendt") < F.col("aestdt"))
     return ae.select("usubjid", "aeseq", "loaded_at", "aestdt", "aeendt",
                      F.datediff("aeendt", "aestdt").alias("days"))
 
@@ -172,7 +173,7 @@ def ae_per_subject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     study = Study(spark, source_dir)
     parts = []
     for t in ADVERSE_EVENTS:
-        counts = study.table(t).distinct().groupBy("usubjid").agg(F.count(F.lit(1)).alias("_n"))
+        counts = study.distinct_rows(t, ["usubjid"]).groupBy("usubjid").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(counts.select("usubjid", *[(F.col("_n") if o == t else F.lit(0).cast("bigint")).alias(f"n_{o}")
                                                 for o in ADVERSE_EVENTS]))
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -24,6 +24,13 @@ SUBJECT_ID = {"dm_a": "usubjid", "dm_b": "usubjid", "dm_c": "USUBJID",
               "ae_a": "usubjid", "ae_b": "usubjid", "ae_c": "usubjid"}
 
 
+# Columns that identify a row of each table: rows equal in them are exact copies, so
+# distinct rows can be found over these columns without reading the rest.
+ROW_IDENTITY = {"dm_a": ("usubjid", "updated_at"), "dm_b": ("usubjid",), "dm_c": ("USUBJID",),
+                "ae_a": ("usubjid", "aeseq", "loaded_at"), "ae_b": ("usubjid", "aeseq", "loaded_at"),
+                "ae_c": ("aeid",)}
+
+
 class Study:
     """Tables of one source namespace, read lazily by name."""
 
@@ -68,6 +75,11 @@ class Study:
         keep = ["usubjid", *columns] if columns else None
         return latest_by(self.table("dm_a"), ["usubjid"], "updated_at", keep)
 
+    def distinct_rows(self, table: str, columns) -> DataFrame:
+        """Distinct rows of ``table`` restricted to ``columns`` plus its identity columns."""
+        keep = list(dict.fromkeys([*ROW_IDENTITY[table], *columns]))
+        return self.table(table).select(*keep).distinct()
+
     def subject_ids(self, tables=DATA_TABLES) -> DataFrame:
         """(table_name, usubjid) for every row of the given tables."""
         parts = [self.table(t).select(F.lit(t).alias("table_name"), F.col(SUBJECT_ID[t]).alias("usubjid"))
