@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,9 @@ def ingest_raw_extracts(spark: SparkSession, source_dir: str, staging_dir: str |
     """Load the six extracts into a staging namespace; one row per table with read, loaded and quarantined rows."""
     study = Study(spark, source_dir)
     staging = staging_dir or run_dir(spark, "staging")
-    rows = [(t, *ingest_table(study, t, staging)) for t in DATA_TABLES]
+    with ThreadPoolExecutor(max_workers=len(DATA_TABLES)) as pool:
+        counts = list(pool.map(lambda t: ingest_table(study, t, staging), DATA_TABLES))
+    rows = [(t, *c) for t, c in zip(DATA_TABLES, counts)]
     return spark.createDataFrame(rows, INGEST_SCHEMA)
 
 
