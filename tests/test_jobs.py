@@ -170,3 +170,13 @@ def test_validation_report_matches_brute_force(spark):
     assert got[9] == ("missing_column", None)
     assert got[16] == ("absent_table", None) and got[22] == ("absent_table", None)
     assert all(got[r] == ("ok", 0) for r in (1, 2, 4, 10, 11, 12, 14, 17, 18, 19))
+
+
+def test_command_line_fails_the_run_on_bad_codes():
+    import subprocess
+    import sys
+    run = subprocess.run([sys.executable, "-m", "trialspark", "check-codes", data_dir("sf0.001"), "--master", "local[2]"],
+                         capture_output=True, text=True, timeout=600,
+                         cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert run.returncode == 1
+    assert "n_bad=" in run.stderr and "STA-" not in run.stderr
