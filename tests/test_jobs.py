@@ -180,3 +180,22 @@ def test_command_line_fails_the_run_on_bad_codes():
                          cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     assert run.returncode == 1
     assert "n_bad=" in run.stderr and "STA-" not in run.stderr
+
+
+def test_ingest_rejects_mismatched_files_and_quarantines_missing_ids(spark, scratch):
+    src = f"{scratch}/src"
+    # Made-up extracts: dm_a matches its declaration, dm_b declares age as integer but holds text.
+    spark.createDataFrame([("S-1", 40), (" ", 41), (None, 42), ("S-2", 43)], "usubjid string, age int") \
+        .write.parquet(f"{src}/dm_a.parquet")
+    spark.createDataFrame([("S-3", "40")], "usubjid string, age string").write.parquet(f"{src}/dm_b.parquet")
+    cat = [("newdata", t, c, d, i) for t in ("dm_a", "dm_b") for i, (c, d) in enumerate([("usubjid", "text"),
+                                                                                          ("age", "integer")], 1)]
+    spark.createDataFrame(cat, "table_schema string, table_name string, column_name string, data_type string, "
+                               "ordinal_position int").write.parquet(f"{src}/column_catalog.parquet")
+    study = Study(spark, src)
+    staging = f"{scratch}/staging"
+    assert L.ingest_table(study, "dm_a", staging) == (4, 2, 2)
+    assert L.ingest_table(study, "dm_b", staging) == (0, 0, 0)
+    assert not os.path.exists(f"{staging}/dm_b")
+    loaded = spark.read.parquet(f"{staging}/dm_a/quarantined=false")
+    assert sorted(r["usubjid"] for r in loaded.collect()) == ["S-1", "S-2"]
