@@ -125,8 +125,13 @@ def test_overwrite_refuses_its_own_source(spark, scratch):
 
 def test_plans_stay_native_and_push_filters(spark):
     src = data_dir("sf0.01")
-    masked = masking.apply_rules_to_table(spark, src)._jdf.queryExecution().executedPlan().toString()
+    study = Study(spark, src)
+    masked = apply_rules(study.table("dm_a"), study.norm_rules, "dm_a")._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in masked and "Exchange" not in masked
+    # The job only adds a round-robin rebalance, and only because this small file is one split.
+    job = masking.apply_rules_to_table(spark, src)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in job.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges) and len(exchanges) <= 1
     cohort = report.asian_over_70_cohort(spark, src)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(age,70)" in cohort and "EqualTo(race,Asian)" in cohort
     study = Study(spark, src)
