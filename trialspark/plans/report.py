@@ -7,6 +7,8 @@ use the unshifted, unfiltered input; the total covers only the cohort.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,15 +156,17 @@ REPORT_OUTPUTS = ("age_by_race", "cohort", "durations", "cohort_age_total")
 def write_report(dm: DataFrame, target_dir: str) -> dict[str, str]:
     """Write the four report tables under ``target_dir``, each replacing its previous version.
 
-    The cohort is written first and the total is computed from the written cohort, so the
-    source is scanned three times (not five) and the shifted full table is never kept.
+    The total is computed from the written cohort, so the source is scanned three times
+    (not five), and the shifted full table is never kept.
     """
     spark = dm.sparkSession
     paths = {name: path_join(target_dir, name) for name in REPORT_OUTPUTS}
-    write_table(mean_by(dm, "race", "age", "avg_age"), paths["age_by_race"])
-    write_table(shift_dates(cohort(dm), "brthdt"), paths["cohort"])
     durations = days_between(dm.select("usubjid", "updated_at", "rfstdtc", "rfendtc"), "rfstdtc", "rfendtc")
-    write_table(durations, paths["durations"])
+    first = {"age_by_race": mean_by(dm, "race", "age", "avg_age"),
+             "cohort": shift_dates(cohort(dm), "brthdt"), "durations": durations}
+    # The three tables read the source independently; write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(first)) as pool:
+        list(pool.map(lambda name: write_table(first[name], paths[name]), first))
     write_table(total(spark.read.parquet(paths["cohort"]), "age", "total_age").coalesce(1), paths["cohort_age_total"])
     return paths
 
