@@ -83,8 +83,8 @@ def _current_version(spark: SparkSession, root: str) -> int:
     log = read_if_exists(spark, path_join(root, "_log"), fmt="text")
     if log is None:
         return 0
-    versions = [json.loads(r[0])["version"] for r in log.collect()]
-    return max(versions, default=0)
+    latest = log.agg(F.max(F.get_json_object("value", "$.version").cast("int")).alias("v")).collect()[0]["v"]
+    return latest or 0
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame | None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.records import latest_by
 from ..operators.rules import normalize_rules
-from ..sources.catalog import source_tables, table_columns
+from ..sources.catalog import collect_metadata, source_tables, table_columns
 from ..sources.files import Namespace
 
 DEMOGRAPHICS = ("dm_a", "dm_b", "dm_c")
@@ -68,7 +68,7 @@ class Study:
     @cached_property
     def source_table_names(self) -> list[str]:
         """Names of the namespace's tables (metadata, collected once)."""
-        return sorted(r["table_name"] for r in self.source_tables.collect())
+        return sorted(r["table_name"] for r in collect_metadata(self.source_tables))
 
     def latest_dm_a(self, columns=None) -> DataFrame:
         """Study A subjects, each from its most recently updated row (``usubjid`` plus ``columns``)."""
