@@ -66,7 +66,7 @@ def stream_dedup_vendor_events(spark: SparkSession, source_dir: str, work_dir: s
     return spark.read.parquet(target)
 
 
-# Reference SQL: what each target holds once its feed has been fully consumed.
+# Expected-result SQL: what each target holds once its feed has been fully consumed.
 STREAM_DEIDENTIFY_ADVERSE_EVENTS_SQL = """
 SELECT 'ae_b' AS table_name, count(*) AS rows FROM ae_b UNION ALL SELECT 'ae_c', count(*) FROM ae_c
 """
