@@ -64,3 +64,9 @@ def test_jdbc_arguments_are_checked_before_any_connection(spark):
     df = spark.range(1).select(F.lit(1).alias("x"))
     with pytest.raises(ValueError):
         jdbc.write_table(df, conn, "newdata.DM", source_tables=["newdata.dm"])
+
+
+def test_duplicate_stats_agree_with_distinct_on_floats(spark):
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (float("nan"), None), (float("nan"), None), (None, "null")],
+                               "x double, y string")
+    assert tuple(duplicate_stats(df).collect()[0]) == (5, df.distinct().count())

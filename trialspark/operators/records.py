@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order_col: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -26,9 +27,25 @@ def latest_by(df: DataFrame, keys: Sequence[str], order_col: str, columns: Seque
     return latest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in out_cols])
 
 
+def row_digest(df: DataFrame):
+    """SHA-256 of a row's canonical JSON form: equal rows (NULL equal to NULL) give equal digests.
+
+    Floating columns have -0.0 folded into 0.0 first, as Spark's own grouping does.
+    """
+    def canonical(field):
+        c = F.col(field.name)
+        return (c + F.lit(0.0)).alias(field.name) if isinstance(field.dataType, (T.FloatType, T.DoubleType)) else c
+
+    return F.sha2(F.to_json(F.struct(*[canonical(f) for f in df.schema.fields])), 256)
+
+
 def duplicate_stats(df: DataFrame) -> DataFrame:
-    """``n_rows`` and ``n_distinct`` (all columns compared, NULL equal to NULL) in one shuffle."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """``n_rows`` and ``n_distinct`` (all columns compared, NULL equal to NULL) in one shuffle.
+
+    Rows are grouped by their digest, so the shuffle moves 32 bytes per row rather than
+    whole rows (long free-text columns included).
+    """
+    per_row = df.groupBy(row_digest(df).alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(F.sum("_n").cast("bigint").alias("n_rows"),
                        F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
 
