@@ -6,8 +6,10 @@ row land in the target exactly once across stops and restarts.  Jobs run with th
 ``availableNow`` trigger (consume what has arrived, then stop), which suits scheduled
 runs; pass ``trigger={"processingTime": "1 minute"}`` for a continuously running job.
 
-Stateful jobs keep their state in the checkpoint.  For large state (every vendor event
-id ever seen) configure the RocksDB state store provider on the session.
+Stateful jobs keep their state in the checkpoint, in the RocksDB state store unless the
+session names another provider: RocksDB keeps large state (every vendor event id ever
+seen) on local disk instead of executor memory.  A checkpoint keeps the provider it was
+created with.
 """
 
 from __future__ import annotations
@@ -68,6 +70,16 @@ def await_all(queries: list[StreamingQuery], trigger: Mapping | None = None) ->
             raise q.exception()
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Choose the RocksDB state store for new checkpoints, unless the session already chose one."""
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 # ---------------------------------------------------------------- masking and unification
 
 def stream_masked(spark: SparkSession, feeds: Mapping[str, Feed], steps: Mapping[str, list[MaskStep]],
@@ -115,6 +127,7 @@ def stream_daily_counts(spark: SparkSession, feed: Feed, target: str, checkpoint
     counter per (day, term), which stays small.  Each micro-batch appends the new totals
     of the groups it touched; :func:`read_daily_counts` takes the latest total per group.
     """
+    use_rocksdb_state(spark)
     events = feed.read(spark).select(F.col("aestdt").alias("onset_date"), "aedecod")
     counts = events.groupBy("onset_date", "aedecod").applyInPandasWithState(
         _running_count(), "onset_date date, aedecod string, n_events long", "n long", "append",
@@ -150,6 +163,7 @@ def stream_quarantine(spark: SparkSession, feed: Feed, target_dir: str, checkpoi
 def stream_dedup(spark: SparkSession, feed: Feed, key: str, target: str, checkpoint: str,
                  trigger: Mapping | None = None) -> str:
     """Append each key's first-seen row only; seen keys are remembered in the checkpoint's state."""
+    use_rocksdb_state(spark)
     first_seen = feed.read(spark).dropDuplicates([key])
     await_all([start_append(first_seen, target, checkpoint, trigger)], trigger)
     return target
