@@ -8,7 +8,8 @@ rows to one task.  ``lookup_join`` instead
 2. finds the hot keys (more than ``hot_key_rows`` fact rows; there are at most
    rows / hot_key_rows of them, and their count is checked), joins their facts against a
    broadcast of just those keys' lookup rows, and joins the remaining facts with an
-   ordinary shuffle join.
+   ordinary shuffle join.  The facts are read three times on this path, so they are
+   first materialised once with a reliable checkpoint in the shared checkpoint folder.
 
 The lookup side must hold at most one row per key.
 """
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 BROADCAST_ROWS = 1_000_000
 HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 100_000
@@ -33,6 +36,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     keys = list(keys)
     if lookup.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return facts.join(F.broadcast(lookup), keys, how)
+    shared_dir(facts.sparkSession)
+    facts = facts.checkpoint(eager=True)
     hot = (facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > hot_key_rows).select(*keys))
     n_hot = hot.limit(max_hot_keys + 1).count()
