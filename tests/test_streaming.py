@@ -74,3 +74,17 @@ def test_unified_stream_equals_batch(spark, scratch):
             _release(spark, staged[i], feed.folder, i)
         jobs.stream_unified(spark, {t: f for t, (f, _) in feeds.items()}, ae_schema(study), target, ckpt)
     assert rows(spark.read.parquet(target).collect()) == rows(unified_adverse_events(study).collect())
+
+
+def test_masked_stream_equals_batch_masking(spark, scratch):
+    from trialspark.plans.deidentify import masked_table, plan_masking
+
+    study = Study(spark, data_dir("odd"))
+    plan = plan_masking(study)
+    df, staged = _split(spark, "ae_c", scratch)
+    feed_dir, target, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    for i, part in enumerate(staged):
+        _release(spark, part, feed_dir, i)
+        jobs.stream_masked(spark, {"ae_c": jobs.Feed(feed_dir)}, {"ae_c": plan.steps["ae_c"]}, target, ckpt)
+    jobs.stream_masked(spark, {"ae_c": jobs.Feed(feed_dir)}, {"ae_c": plan.steps["ae_c"]}, target, ckpt)
+    assert rows(spark.read.parquet(f"{target}/ae_c").collect()) == rows(masked_table(study, plan, "ae_c").collect())
