@@ -62,5 +62,9 @@ def ensure_parallel(df: DataFrame) -> DataFrame:
     per-row mask on one core.  Large inputs already have more splits than cores, so for
     them this returns ``df`` unchanged and adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
