@@ -30,11 +30,18 @@ MAX_HOT_KEYS = 100_000
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *,
                 broadcast_rows: int = BROADCAST_ROWS, hot_key_rows: int = HOT_KEY_ROWS,
-                max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                max_hot_keys: int = MAX_HOT_KEYS, row_bound: int | None = None) -> DataFrame:
+    """Join ``lookup`` (one row per key) onto ``facts``; see the module notes for the strategy.
+
+    ``row_bound``, when given, is a known upper bound on the lookup's rows (for example the
+    row count of the tables it is derived from); it spares computing the lookup to count it.
+    """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports left and inner joins")
     keys = list(keys)
-    if lookup.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    small = (row_bound is not None and row_bound <= broadcast_rows) or \
+        lookup.limit(broadcast_rows + 1).count() <= broadcast_rows
+    if small:
         return facts.join(F.broadcast(lookup), keys, how)
     shared_dir(facts.sparkSession)
     facts = facts.checkpoint(eager=True)
