@@ -75,9 +75,11 @@ def test_strict_refuses_and_writes_nothing(spark, scratch):
     assert "rule 8: unknown_rule" in str(err.value) and not os.path.exists(target)
 
 
-def test_lenient_masks_whole_tables(spark, scratch):
+def test_lenient_masks_whole_tables(spark, scratch, caplog):
     src = data_dir("sf0.001")
-    counts = {r["table_name"]: r["rows"] for r in D.deidentify_study_tables(spark, src, scratch).collect()}
+    with caplog.at_level("WARNING", logger="trialspark.plans.deidentify"):
+        counts = {r["table_name"]: r["rows"] for r in D.deidentify_study_tables(spark, src, scratch).collect()}
+    assert "skipping rule 8 for table dm_a: unknown_rule" in caplog.text
     assert set(counts) == {"dm_a", "dm_b", "dm_c", "ae_b", "ae_c"}
     assert rows(spark.read.parquet(f"{scratch}/dm_a").collect()) == rows(masking.apply_rules_to_table(spark, src).collect())
     assert spark.read.parquet(f"{scratch}/dm_a").schema["brthdt"].dataType.simpleString() == "date"
