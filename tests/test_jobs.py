@@ -20,6 +20,7 @@ RULES = "rule_id bigint, table_name string, column_name string, transformations
 
 
 def test_rules_stack_and_match_ignoring_case(spark):
+    # Made-up rows and rules for this test.
     df = spark.createDataFrame([("28/12/99", "M", "a"), ("bad", None, None)], "VisitDt string, SEX string, x string")
     rules = spark.createDataFrame([(1, "sdtm.t", "VISITDT", "skew"), (2, "t", "visitdt", "skew"),
                                    (3, "t", "sex", "recode"), (4, "t", "sex", "recode"),
