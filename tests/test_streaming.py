@@ -56,10 +56,10 @@ def test_quarantine_splits_every_row_once(spark, scratch):
     feed_dir = f"{scratch}/feed"
     for i, part in enumerate(staged):
         _release(spark, part, feed_dir, i)
-        paths = jobs.stream_quarantine(spark, jobs.Feed(feed_dir), f"{scratch}/out", f"{scratch}/ckpt")
+        target = jobs.stream_quarantine(spark, jobs.Feed(feed_dir), f"{scratch}/out", f"{scratch}/ckpt")
     late = jobs.late_condition(30)
-    assert rows(spark.read.parquet(paths["quarantine"]).collect()) == rows(df.where(late).collect())
-    assert rows(spark.read.parquet(paths["clean"]).collect()) == rows(df.where(~late).collect())
+    assert rows(jobs.read_route(spark, target, "quarantine").collect()) == rows(df.where(late).collect())
+    assert rows(jobs.read_route(spark, target, "clean").collect()) == rows(df.where(~late).collect())
 
 
 def test_unified_stream_equals_batch(spark, scratch):

@@ -148,16 +148,22 @@ def late_condition(lag_days: int = 30):
     return F.coalesce(late, F.lit(False))
 
 
-def stream_quarantine(spark: SparkSession, feed: Feed, target_dir: str, checkpoint_dir: str, lag_days: int = 30,
-                      trigger: Mapping | None = None) -> dict[str, str]:
-    """Route late rows to ``quarantine`` and the rest to ``clean``; every row lands in exactly one."""
-    rows = feed.read(spark)
-    late = late_condition(lag_days)
-    paths = {"quarantine": path_join(target_dir, "quarantine"), "clean": path_join(target_dir, "clean")}
-    queries = [start_append(rows.where(late), paths["quarantine"], path_join(checkpoint_dir, "quarantine"), trigger),
-               start_append(rows.where(~late), paths["clean"], path_join(checkpoint_dir, "clean"), trigger)]
-    await_all(queries, trigger)
-    return paths
+def stream_quarantine(spark: SparkSession, feed: Feed, target: str, checkpoint: str, lag_days: int = 30,
+                      trigger: Mapping | None = None) -> str:
+    """Route late rows to ``quarantine`` and the rest to ``clean``; every row lands in exactly one.
+
+    One query reads the feed once and writes one file sink partitioned by ``route``; each
+    route is read back as its own table with :func:`read_route`.
+    """
+    routed = feed.read(spark).withColumn(
+        "route", F.when(late_condition(lag_days), F.lit("quarantine")).otherwise(F.lit("clean")))
+    await_all([start_append(routed, target, checkpoint, trigger, partition_by=["route"])], trigger)
+    return target
+
+
+def read_route(spark: SparkSession, target: str, route: str) -> DataFrame:
+    """One route of a routed sink, read through the sink's commit log (partition-pruned)."""
+    return spark.read.parquet(target).where(F.col("route") == route).drop("route")
 
 
 def stream_dedup(spark: SparkSession, feed: Feed, key: str, target: str, checkpoint: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans.deidentify import plan_masking
 from ..plans.harmonize import ae_schema
@@ -52,9 +53,10 @@ def stream_quarantine_late_events(spark: SparkSession, source_dir: str, work_dir
     """Split the safety feed into clean and quarantined (late) rows; one row per target with its rows."""
     study = Study(spark, source_dir)
     work = work_dir or run_dir(spark, "stream_quarantine")
-    paths = jobs.stream_quarantine(spark, study_feed(study, "ae_b"), path_join(work, "tables"),
-                                   path_join(work, "checkpoints"), lag_days)
-    return count_tables(spark, paths, label="target")
+    target = jobs.stream_quarantine(spark, study_feed(study, "ae_b"), path_join(work, "routed"),
+                                    path_join(work, "checkpoint"), lag_days)
+    return (spark.read.parquet(target).groupBy(F.col("route").alias("target"))
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def stream_dedup_vendor_events(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
