@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.masks import band, recode
 from ..functions.terms import normalize_term
-from ..functions.textdates import parse_text_date
+from ..functions.textdates import iso_prefix_date, parse_text_date
+from ..operators.joins import lookup_join
 from ..operators.records import latest_by
 from .study import ADVERSE_EVENTS, DEMOGRAPHICS, Study
 
@@ -84,6 +85,18 @@ FROM f GROUP BY 1
 DEDUP_ADVERSE_EVENTS_SQL = _LATEST_AE_B[1:-1]
 
 
+AE_BEFORE_PARTICIPATION_START_SQL = f"""
+WITH ev AS (SELECT usubjid, aeseq, aestdt FROM ae_a
+            QUALIFY row_number() OVER (PARTITION BY usubjid, aeseq ORDER BY loaded_at DESC) = 1),
+     s AS (SELECT usubjid, rfstdtc, CASE WHEN regexp_matches(rfstdtc, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN CAST(try_strptime(substr(rfstdtc, 1, 10), '%Y-%m-%d') AS DATE)
+              WHEN regexp_matches(rfstdtc, '^[0-9]{{4}}-[0-9]{{2}}$')
+                THEN CAST(try_strptime(rfstdtc || '-01', '%Y-%m-%d') AS DATE) END AS start_date
+           FROM {_LATEST_DM_A})
+SELECT ev.usubjid, ev.aeseq, ev.aestdt, s.rfstdtc, CAST(s.start_date - ev.aestdt AS INTEGER) AS days_before
+FROM ev JOIN s ON ev.usubjid = s.usubjid WHERE ev.aestdt < s.start_date
+"""
+
 LATE_ADVERSE_EVENTS_SQL = """
 WITH m AS (SELECT ['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'] AS months),
 c AS (SELECT loaded_at, (CASE
@@ -201,6 +214,23 @@ def serious_ae_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.sum("_n").cast("bigint").alias("n_events"), F.sum("_s").cast("bigint").alias("n_serious")))
 
 
+def ae_before_participation_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current site-entered events whose onset is before the subject's participation start.
+
+    An event before the start of participation is either pre-existing and miscoded or a
+    date error; either way it needs review before safety analyses.  The start comes from
+    the subject's latest study A record (ISO text, time ignored, yyyy-mm as the 1st).
+    """
+    study = Study(spark, source_dir)
+    events = current_site_events(study, ["usubjid", "aeseq", "aestdt"])
+    starts = study.latest_dm_a(["rfstdtc"]).withColumn("_start", iso_prefix_date(F.col("rfstdtc")))
+    bound = study.table("dm_a").count()
+    joined = lookup_join(events, starts, ["usubjid"], "inner", row_bound=bound)
+    early = joined.where(F.col("aestdt") < F.col("_start"))
+    return early.select("usubjid", "aeseq", "aestdt", "rfstdtc",
+                        F.datediff(F.col("_start"), F.col("aestdt")).alias("days_before"))
+
+
 def _onset_micros(df: DataFrame, table: str):
     """Onset as microseconds since the epoch (UTC midnight for dates), per feed."""
     if table == "ae_c":
