@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from ..operators.harmonize import pad_to_schema
 from ..operators.rules import MaskStep, apply_steps
@@ -30,13 +31,20 @@ from ..session import path_join
 
 @dataclass(frozen=True)
 class Feed:
-    """A streamed table: a folder of Parquet files, optionally only the files matching ``glob``."""
+    """A streamed table: a folder of Parquet files, optionally only the files matching ``glob``.
+
+    Give ``declared`` (the table's declared schema) for production feeds; without it the
+    schema is inferred from the files present, which lists the whole folder.
+    """
 
     folder: str
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    declared: StructType | None = None
 
-    def schema(self, spark: SparkSession):
+    def schema(self, spark: SparkSession) -> StructType:
+        if self.declared is not None:
+            return self.declared
         path = path_join(self.folder, self.glob) if self.glob else self.folder
         return spark.read.parquet(path).schema
 
