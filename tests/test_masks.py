@@ -117,3 +117,13 @@ def test_term_normalisation_paths_agree(spark):
     out = df.select(normalize_term(F.col("v")).alias("j"), normalize_term(F.col("v"), jvm=False).alias("p")).collect()
     assert [r["j"] for r in out] == [r["p"] for r in out]
     assert [r["j"] for r in out] == ["CÉPHALÉE", "CÉPHALÉE", "NAUSEA", "HEAD ACHE", "NAUSIA", None]
+
+
+def test_shift_near_calendar_ends(spark):
+    df = spark.createDataFrame([("9999-12-20",), ("9999-12-30",), ("28-Dec-9999",), ("31/12/99",), ("0001-01-01",)],
+                               "v string")
+    got = [r[0] for r in df.select(shift_text_date(F.col("v"))).collect()]
+    # Results that would leave years 1-9999 keep the original text.
+    assert got == ["9999-12-25", "9999-12-30", "28-Dec-9999", "05/01/00", "0001-01-06"]
+    back = [r[0] for r in df.select(shift_text_date(F.col("v"), -5)).collect()]
+    assert back == ["9999-12-15", "9999-12-25", "23-Dec-9999", "26/12/99", "0001-01-01"]

@@ -66,18 +66,28 @@ def is_bad_text_date(c: Column) -> Column:
     return F.coalesce(c.isNotNull() & (c != "") & ~is_recognised(c), F.lit(False))
 
 
-def shift_text_date(c: Column, days: int = 5) -> Column:
-    """Move a text date ``days`` later, keeping its layout.
-
-    NULL and '' give NULL.  Unrecognised text, and dates that would leave years 1-9999,
-    are returned unchanged.
-    """
+def _shift_checked(c: Column, days: int) -> Column:
+    """The shift with an explicit check that the result stays within years 1-9999."""
     shifted = []
     for layout in TEXT_DATE_LAYOUTS:
         moved = F.date_add(parse_layout(c, layout), days)
         ok = (F.year(moved) >= 1) & (F.year(moved) <= 9999)
         shifted.append(F.when(ok, F.date_format(moved, layout[3])))
-    return F.when(c.isNull() | (c == ""), F.lit(None).cast("string")).otherwise(F.coalesce(*shifted, c))
+    return F.coalesce(*shifted, c)
+
+
+def shift_text_date(c: Column, days: int = 5) -> Column:
+    """Move a text date ``days`` later, keeping its layout.
+
+    NULL and '' give NULL.  Unrecognised text, and dates that would leave years 1-9999,
+    are returned unchanged.  Each layout parses a value at most once; only values naming
+    year 9999 or 0001 (the only ones a shift can push out of range) take the checked path.
+    """
+    fast = F.coalesce(*[F.date_format(F.date_add(parse_layout(c, layout), days), layout[3])
+                        for layout in TEXT_DATE_LAYOUTS], c)
+    edge = c.rlike(r"(^|\D)(9999|0001)(\D|$)")
+    return (F.when(c.isNull() | (c == ""), F.lit(None).cast("string"))
+            .when(edge, _shift_checked(c, days)).otherwise(fast))
 
 
 def iso_prefix_date(c: Column) -> Column:
