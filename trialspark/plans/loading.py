@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from ..functions.textdates import strip_ws
 from ..operators.records import latest_by
 from ..session import path_join, run_dir
-from ..sources.catalog import declared_schema
 from ..sources.files import read_if_exists, write_table
 from .study import DATA_TABLES, SUBJECT_ID, Study
 
@@ -32,7 +31,7 @@ def ingest_table(study: Study, table: str, staging_dir: str) -> tuple[int, int,
     id land in ``<staging>/<table>/quarantined=true``, the others in ``quarantined=false``.
     """
     spark = study.spark
-    declared = declared_schema(study.catalog, table, study.schema)
+    declared = study.declared_schema(table)
     if not schemas_match(declared, study.namespace.schema(spark, table)):
         return 0, 0, 0
     df = spark.read.schema(declared).parquet(study.path(table))
@@ -51,6 +50,7 @@ def ingest_raw_extracts(spark: SparkSession, source_dir: str, staging_dir: str |
     """Load the six extracts into a staging namespace; one row per table with read, loaded and quarantined rows."""
     study = Study(spark, source_dir)
     staging = staging_dir or run_dir(spark, "staging")
+    study.catalog_rows  # collect the catalog once, before the tables are loaded concurrently
     with ThreadPoolExecutor(max_workers=len(DATA_TABLES)) as pool:
         counts = list(pool.map(lambda t: ingest_table(study, t, staging), DATA_TABLES))
     rows = [(t, *c) for t, c in zip(DATA_TABLES, counts)]
@@ -59,7 +59,7 @@ def ingest_raw_extracts(spark: SparkSession, source_dir: str, staging_dir: str |
 
 def copy_table(study: Study, table: str, target_dir: str) -> str:
     """Write an exact copy of a source table (declared schema) to the target namespace, replacing it."""
-    df = study.spark.read.schema(declared_schema(study.catalog, table, study.schema)).parquet(study.path(table))
+    df = study.spark.read.schema(study.declared_schema(table)).parquet(study.path(table))
     target = path_join(target_dir, table)
     write_table(df, target)
     return target

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.records import latest_by
 from ..operators.rules import normalize_rules
-from ..sources.catalog import collect_metadata, source_tables, table_columns
+from ..sources.catalog import collect_metadata, declared_schema, source_tables, table_columns
 from ..sources.files import Namespace
 
 DEMOGRAPHICS = ("dm_a", "dm_b", "dm_c")
@@ -65,6 +65,15 @@ class Study:
     def columns(self, tables=None) -> DataFrame:
         return table_columns(self.catalog, tables, self.schema)
 
+    @cached_property
+    def catalog_rows(self) -> list:
+        """The source schema's catalog rows (metadata, collected once)."""
+        return collect_metadata(self.columns())
+
+    def declared_schema(self, table: str):
+        """The table's declared Spark schema, from the catalog."""
+        return declared_schema(self.catalog_rows, table, self.schema)
+
     @cached_property
     def source_table_names(self) -> list[str]:
         """Names of the namespace's tables (metadata, collected once)."""

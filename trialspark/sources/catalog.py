@@ -61,9 +61,15 @@ def collect_metadata(df: DataFrame, limit: int = MAX_CATALOG_ROWS) -> list:
     return rows
 
 
-def declared_schema(catalog: DataFrame, table: str, schema: str = "newdata") -> T.StructType:
-    """The table's declared Spark schema from the catalog, by ordinal position."""
-    rows = collect_metadata(table_columns(catalog, [table], schema).orderBy("ordinal_position"))
+def declared_schema(catalog: DataFrame | list, table: str, schema: str = "newdata") -> T.StructType:
+    """The table's declared Spark schema from the catalog, by ordinal position.
+
+    ``catalog`` is a catalog DataFrame, or catalog rows of one schema already collected.
+    """
+    if isinstance(catalog, DataFrame):
+        rows = collect_metadata(table_columns(catalog, [table], schema).orderBy("ordinal_position"))
+    else:
+        rows = sorted((r for r in catalog if r["table_name"] == table), key=lambda r: r["ordinal_position"])
     if not rows:
         raise ValueError(f"catalog lists no columns for {schema}.{table}")
     fields = []

@@ -9,7 +9,6 @@ from ..plans.deidentify import plan_masking
 from ..plans.harmonize import ae_schema
 from ..plans.study import ADVERSE_EVENTS, Study
 from ..session import path_join, run_dir
-from ..sources.catalog import declared_schema
 from ..sources.files import count_tables
 from . import jobs
 
@@ -17,7 +16,7 @@ from . import jobs
 def study_feed(study: Study, table: str) -> jobs.Feed:
     """A table of the namespace as a streamed feed, with the schema the catalog declares for it."""
     return jobs.Feed(study.source_dir, glob=f"{table}{study.namespace.suffix}",
-                     declared=declared_schema(study.catalog, table, study.schema))
+                     declared=study.declared_schema(table))
 
 
 def stream_deidentify_adverse_events(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
