@@ -77,7 +77,7 @@ class Study:
     @cached_property
     def source_table_names(self) -> list[str]:
         """Names of the namespace's tables (metadata, collected once)."""
-        return sorted(r["table_name"] for r in collect_metadata(self.source_tables))
+        return sorted({r["table_name"] for r in self.catalog_rows})
 
     def latest_dm_a(self, columns=None) -> DataFrame:
         """Study A subjects, each from its most recently updated row (``usubjid`` plus ``columns``)."""
