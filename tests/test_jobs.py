@@ -207,3 +207,15 @@ def test_ingest_rejects_mismatched_files_and_quarantines_missing_ids(spark, scra
     assert not os.path.exists(f"{staging}/dm_b")
     loaded = spark.read.parquet(f"{staging}/dm_a/quarantined=false")
     assert sorted(r["usubjid"] for r in loaded.collect()) == ["S-1", "S-2"]
+
+
+def test_fingerprint_changes_with_source_files(spark, scratch):
+    src = f"{scratch}/src"
+    _clean_namespace(spark, src)
+    study = Study(spark, src)
+    before = D.fingerprints(study, D.plan_masking(study))["dm"]
+    assert D.fingerprints(study, D.plan_masking(study))["dm"] == before
+    # Made-up late arrival appended to the source table.
+    spark.createDataFrame([("S-9", "M", "", 30)], "usubjid string, sex string, visitdt string, age int") \
+        .write.mode("append").parquet(f"{src}/dm.parquet")
+    assert D.fingerprints(study, D.plan_masking(study))["dm"] != before
