@@ -219,3 +219,33 @@ def test_fingerprint_changes_with_source_files(spark, scratch):
     spark.createDataFrame([("S-9", "M", "", 30)], "usubjid string, sex string, visitdt string, age int") \
         .write.mode("append").parquet(f"{src}/dm.parquet")
     assert D.fingerprints(study, D.plan_masking(study))["dm"] != before
+
+
+class _TablesInMemory:
+    """A namespace whose tables are DataFrames already in hand (not files)."""
+
+    files = False
+
+    def __init__(self, tables):
+        self.tables = tables
+
+    def read(self, spark, name, schema=None):
+        return self.tables[name]
+
+    def schema(self, spark, name):
+        return self.tables[name].schema
+
+
+def test_masking_runs_over_any_namespace(spark, scratch):
+    src = f"{scratch}/src"
+    _clean_namespace(spark, src)
+    names = ("dm", "mask_rules", "column_catalog")
+    memory = _TablesInMemory({n: spark.read.parquet(f"{src}/{n}.parquet") for n in names})
+    study = Study(spark, namespace=memory)
+    paths = D.deidentify(study, f"{scratch}/from_memory")
+    again = D.deidentify(study, f"{scratch}/from_memory")
+    assert paths == again
+    D.deidentify_study_tables(spark, src, f"{scratch}/from_files")
+    assert rows(spark.read.parquet(paths["dm"]).collect()) == rows(spark.read.parquet(f"{scratch}/from_files/dm").collect())
+    with pytest.raises(ValueError):
+        Study(spark)

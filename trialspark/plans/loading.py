@@ -59,7 +59,10 @@ def ingest_raw_extracts(spark: SparkSession, source_dir: str, staging_dir: str |
 
 def copy_table(study: Study, table: str, target_dir: str) -> str:
     """Write an exact copy of a source table (declared schema) to the target namespace, replacing it."""
-    df = study.spark.read.schema(study.declared_schema(table)).parquet(study.path(table))
+    if study.has_files:
+        df = study.spark.read.schema(study.declared_schema(table)).parquet(study.path(table))
+    else:
+        df = study.table(table)
     target = path_join(target_dir, table)
     write_table(df, target)
     return target

@@ -32,13 +32,29 @@ ROW_IDENTITY = {"dm_a": ("usubjid", "updated_at"), "dm_b": ("usubjid",), "dm_c":
 
 
 class Study:
-    """Tables of one source namespace, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, schema: str = SOURCE_SCHEMA):
+    """Tables of one source namespace, read lazily by name.
+
+    The namespace is a folder of Parquet tables (``source_dir``) or any object with
+    ``read(spark, name)`` and ``schema(spark, name)``, such as a
+    :class:`~trialspark.sources.jdbc.JdbcNamespace`.  Rules and the column catalog are
+    read from the namespace's ``mask_rules`` and ``column_catalog`` tables unless given.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str | None = None, schema: str = SOURCE_SCHEMA, *,
+                 namespace=None, rules: DataFrame | None = None, catalog: DataFrame | None = None):
+        if (source_dir is None) == (namespace is None):
+            raise ValueError("give either source_dir or namespace")
         self.spark = spark
         self.source_dir = source_dir
-        self.namespace = Namespace(source_dir)
+        self.namespace = namespace if namespace is not None else Namespace(source_dir)
         self.schema = schema
+        self._rules = rules
+        self._catalog = catalog
+
+    @property
+    def has_files(self) -> bool:
+        """True when tables are files (paths, file listings and streams apply)."""
+        return getattr(self.namespace, "files", False)
 
     def table(self, name: str) -> DataFrame:
         return self.namespace.read(self.spark, name)
@@ -48,7 +64,7 @@ class Study:
 
     @property
     def rules(self) -> DataFrame:
-        return self.table(RULES_TABLE)
+        return self._rules if self._rules is not None else self.table(RULES_TABLE)
 
     @property
     def norm_rules(self) -> DataFrame:
@@ -56,7 +72,7 @@ class Study:
 
     @property
     def catalog(self) -> DataFrame:
-        return self.table(CATALOG_TABLE)
+        return self._catalog if self._catalog is not None else self.table(CATALOG_TABLE)
 
     @property
     def source_tables(self) -> DataFrame:

@@ -23,6 +23,7 @@ class Namespace:
 
     root: str
     suffix: str = ".parquet"
+    files = True
 
     def path(self, name: str) -> str:
         return path_join(self.root, f"{name}{self.suffix}")

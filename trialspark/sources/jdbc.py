@@ -75,3 +75,39 @@ def write_table(df: DataFrame, conn: Mapping[str, str], table: str, *, source_ta
     out = df.coalesce(num_partitions) if num_partitions else df
     (out.write.format("jdbc").options(**dict(conn)).option("dbtable", table)
      .option("batchsize", str(batch_size)).mode("overwrite").save())
+
+
+class JdbcNamespace:
+    """A database schema read as a namespace of tables, for the jobs in ``trialspark.plans``.
+
+    ``partitions`` optionally maps a table name to ``(column, lower, upper, n)`` for a
+    parallel read; other tables are read by one task.  The column catalog comes from the
+    database's information schema.  Schemas are fetched with an empty query, not by
+    reading rows.
+    """
+
+    files = False
+
+    def __init__(self, conn: Mapping[str, str], schema: str, partitions: Mapping[str, tuple] | None = None,
+                 fetch_size: int | None = 10_000):
+        self.conn = dict(conn)
+        self.db_schema = schema
+        self.partitions = dict(partitions or {})
+        self.fetch_size = fetch_size
+
+    def read(self, spark: SparkSession, name: str, schema=None) -> DataFrame:
+        part = self.partitions.get(name)
+        options = {}
+        if part:
+            column, lower, upper, n = part
+            options = {"partition_column": column, "lower_bound": lower, "upper_bound": upper, "num_partitions": n}
+        return read_table(spark, self.conn, f"{self.db_schema}.{name}", fetch_size=self.fetch_size, **options)
+
+    def schema(self, spark: SparkSession, name: str):
+        return self.read(spark, name).schema
+
+    def catalog(self, spark: SparkSession) -> DataFrame:
+        """Catalog rows of every table of the schema, from the information schema."""
+        cat = read_query(spark, self.conn, "SELECT table_schema, table_name, column_name, data_type, "
+                                           "ordinal_position FROM information_schema.columns")
+        return cat.where(F.col("table_schema") == self.db_schema)
