@@ -127,3 +127,22 @@ def test_shift_near_calendar_ends(spark):
     assert got == ["9999-12-25", "9999-12-30", "28-Dec-9999", "05/01/00", "0001-01-06"]
     back = [r[0] for r in df.select(shift_text_date(F.col("v"), -5)).collect()]
     assert back == ["9999-12-15", "9999-12-25", "23-Dec-9999", "26/12/99", "0001-01-01"]
+
+
+def test_text_dates_match_python_parser_on_fuzzed_text(spark):
+    import random
+    rng = random.Random(7)
+    pieces = ["0", "1", "2", "3", "9", "12", "31", "29", "02", "00", "/", "-", " ", "Jan", "jan", "FEB", "Sep",
+              "May", "dec", "2020", "1999", "0001", "9999", "69", "68", "99", "T", "x"]
+    values = {"".join(rng.choice(pieces) for _ in range(rng.randint(1, 6))) for _ in range(20000)}
+
+    def python_shift(value):
+        try:
+            return _python_shift(value)
+        except OverflowError:
+            return value
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = {r["v"]: r["s"] for r in df.select("v", shift_text_date(F.col("v")).alias("s")).collect()}
+    wrong = [(v, got[v], python_shift(v)) for v in values if got[v] != python_shift(v)]
+    assert not wrong, wrong[:5]
