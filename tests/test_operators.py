@@ -70,3 +70,9 @@ def test_duplicate_stats_agree_with_distinct_on_floats(spark):
     df = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (float("nan"), None), (float("nan"), None), (None, "null")],
                                "x double, y string")
     assert tuple(duplicate_stats(df).collect()[0]) == (5, df.distinct().count())
+
+
+def test_ensure_parallel_caps_fan_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one_split = spark.range(100).coalesce(1)
+    assert ensure_parallel(one_split, max_fan_out=2).rdd.getNumPartitions() == min(cores, 2)

@@ -55,16 +55,20 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def ensure_parallel(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer partitions than that.
+def ensure_parallel(df: DataFrame, max_fan_out: int = 16) -> DataFrame:
+    """Spread a scan over more tasks when it yields fewer splits than the session has cores.
 
     Small inputs (one Parquet row group) arrive as a single task, which would run every
-    per-row mask on one core.  Large inputs already have more splits than cores, so for
-    them this returns ``df`` unchanged and adds no shuffle.
+    per-row mask on one core.  The scan is then rebalanced into
+    ``min(cores, splits * max_fan_out)`` partitions, so a medium table on a large cluster
+    is not cut into thousands of tiny tasks.  Large inputs already have more splits than
+    cores; for them this returns ``df`` unchanged and adds no shuffle.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect): keep the scan as it is
         return df
-    return df.repartition(cores) if splits < cores else df
+    if splits >= cores:
+        return df
+    return df.repartition(min(cores, max(1, splits) * max_fan_out))
