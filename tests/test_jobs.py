@@ -249,3 +249,14 @@ def test_masking_runs_over_any_namespace(spark, scratch):
     assert rows(spark.read.parquet(paths["dm"]).collect()) == rows(spark.read.parquet(f"{scratch}/from_files/dm").collect())
     with pytest.raises(ValueError):
         Study(spark)
+
+
+def test_command_line_strict_masking_refuses_and_writes_nothing(scratch):
+    import subprocess
+    import sys
+    target = f"{scratch}/masked"
+    run = subprocess.run([sys.executable, "-m", "trialspark", "deidentify-strict", data_dir("sf0.001"), target,
+                          "--master", "local[2]"], capture_output=True, text=True, timeout=600,
+                         cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert run.returncode == 1
+    assert "unknown_rule" in run.stderr and not os.path.exists(target)
