@@ -260,3 +260,15 @@ def test_command_line_strict_masking_refuses_and_writes_nothing(scratch):
                          cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     assert run.returncode == 1
     assert "unknown_rule" in run.stderr and not os.path.exists(target)
+
+
+def test_nightly_refresh_fails_before_any_write(spark, scratch):
+    from trialspark.plans import refresh
+    src, target = f"{scratch}/src", f"{scratch}/nightly"
+    for name in ("dm_a", "dm_c", "ae_a", "ae_b", "ae_c", "mask_rules", "column_catalog"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    # Study B delivered without its arm code column.
+    spark.read.parquet(f"{data_dir('sf0.001')}/dm_b.parquet").drop("armcd").write.parquet(f"{src}/dm_b.parquet")
+    with pytest.raises(ValueError):
+        refresh.nightly_trial_refresh(spark, src, target)
+    assert not os.path.exists(target)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import path_join, run_dir
 from ..sources.files import count_tables, write_table
-from .deidentify import deidentify
+from .deidentify import deidentify, plan_masking
 from .harmonize import unified_adverse_events, unified_demographics
 from .report import write_report
 from .study import Study
@@ -21,15 +21,20 @@ def nightly_trial_refresh(spark: SparkSession, source_dir: str, target_dir: str
     """
     target = target_dir or run_dir(spark, "nightly")
     study = Study(spark, source_dir)
+    # Build (and so analyse) every job's input before the first write: a missing column or
+    # an impossible cast stops the run with nothing written.
+    plan = plan_masking(study)
+    unified_dm, unified_ae = unified_demographics(study), unified_adverse_events(study)
+    report_input = study.table("dm_a")
     written = []
-    masked = deidentify(study, path_join(target, "deidentified"), resume=False)
+    masked = deidentify(study, path_join(target, "deidentified"), plan, resume=False)
     written.append(count_tables(spark, masked).select(F.lit("deidentify_study_tables").alias("job"), "*"))
     dm_path, ae_path = path_join(target, "unified", "dm"), path_join(target, "unified", "ae")
-    write_table(unified_demographics(study), dm_path)
+    write_table(unified_dm, dm_path)
     written.append(count_tables(spark, {"dm": dm_path}).select(F.lit("unify_demographics").alias("job"), "*"))
-    write_table(unified_adverse_events(study), ae_path)
+    write_table(unified_ae, ae_path)
     written.append(count_tables(spark, {"ae": ae_path}).select(F.lit("unify_adverse_events").alias("job"), "*"))
-    report = write_report(study.table("dm_a"), path_join(target, "report"))
+    report = write_report(report_input, path_join(target, "report"))
     written.append(count_tables(spark, report).select(F.lit("demographics_report").alias("job"), "*"))
     out = written[0]
     for part in written[1:]:
