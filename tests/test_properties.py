@@ -1,6 +1,7 @@
 """Properties that must hold for any input, checked on generated rows."""
 
 import datetime as dt
+from itertools import combinations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from pyspark.sql import types as T
 
 from trialspark.functions.masks import hash_text
 from trialspark.functions.textdates import parse_text_date, shift_text_date
+from trialspark.functions.types import alias_type, resolve_type, resolve_type_name
 from trialspark.operators.harmonize import DEMOGRAPHICS_SCHEMA, inferred_schema, unify_fixed
 from trialspark.operators.rules import apply_rules, normalize_rules
 
@@ -65,3 +67,14 @@ def test_resolved_types_ignore_row_order(spark, rows):
     schema = inferred_schema(cols, ["ae_a", "ae_b", "ae_c"])
     assert [(f.name, f.dataType) for f in schema.fields] == [
         ("x", T.IntegerType()), ("y", T.TimestampType()), ("z", T.StringType())]
+
+
+def test_driver_and_spark_ladders_agree_on_every_type_set(spark):
+    names = ["timestamp", "timestamp without time zone", "date", "text", "character varying", "varchar",
+             "integer", "double precision", "numeric", "bigint"]
+    sets = [list(c) for k in range(1, len(names) + 1) for c in combinations(names, k)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(sets)], "i int, types array<string>")
+    aliased = F.transform(F.col("types"), alias_type)
+    got = {r["i"]: (r["plain"], r["aliased"]) for r in
+           df.select("i", resolve_type(F.col("types")).alias("plain"), resolve_type(aliased).alias("aliased")).collect()}
+    assert all(got[i] == (resolve_type_name(s), resolve_type_name(s, aliases=True)) for i, s in enumerate(sets))

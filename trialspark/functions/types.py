@@ -60,3 +60,12 @@ def lossy(types: Column, spark_type: Column) -> Column:
     textual = F.exists(types, lambda t: t.isin("text", "varchar"))
     return ((fractional & (spark_type == "int"))
             | (textual & spark_type.isin("date", "timestamp")))
+
+
+def resolve_type_name(types, aliases: bool = False) -> str:
+    """The ladder's choice for a collection of type names already on the driver (metadata)."""
+    names = {TYPE_ALIASES.get(t, t) if aliases else t for t in types}
+    for step, result in TYPE_LADDER:
+        if names & set(step):
+            return result
+    return LADDER_FALLBACK

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..functions.types import SPARK_TYPES, resolve_type_name
 from ..operators import harmonize as H
 from ..session import run_dir
 from ..sources.files import write_table
@@ -206,8 +208,19 @@ def unify_demographics(spark: SparkSession, source_dir: str, target_dir: str | N
 
 
 def ae_schema(study: Study):
-    """Unified adverse-event schema from the source catalog (aliased ladder, first-appearance order)."""
-    return H.inferred_schema(_ae_columns(study), list(ADVERSE_EVENTS), aliases=True)
+    """Unified adverse-event schema from the source catalog (aliased ladder, first-appearance order).
+
+    Resolved on the driver from the study's catalog rows, which are collected once.
+    """
+    tables = list(ADVERSE_EVENTS)
+    order, types = {}, {}
+    for r in study.catalog_rows:
+        if r["table_name"] in tables:
+            pos = (tables.index(r["table_name"]), r["ordinal_position"])
+            order[r["column_name"]] = min(order.get(r["column_name"], pos), pos)
+            types.setdefault(r["column_name"], set()).add(r["data_type"])
+    return T.StructType([T.StructField(c, SPARK_TYPES[resolve_type_name(types[c], aliases=True)])
+                         for c in sorted(order, key=order.get)])
 
 
 def unified_adverse_events(study: Study) -> DataFrame:
