@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialspark.session import path_join, run_dir
@@ -29,9 +29,20 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_ids(docs: DataFrame, job: str) -> DataFrame:
-    """``docs`` written once with a unique ``row_id``, so that rows with equal or null ids stay apart."""
-    return written(docs.withColumn("row_id", F.monotonically_increasing_id()), job)
+def text_key(text: str = "text") -> Column:
+    """A code that, with ``doc_id``, tells the rows of a table apart without copying their texts."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def chosen(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` named by ``keys`` (``doc_id``, ``text_key``), with all their columns.
+
+    Null ids match each other. Of rows that repeat both id and text, one is returned.
+    """
+    keys = keys.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__name"))
+    rows = docs.withColumn("__key", text_key())
+    rows = rows.join(keys, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__name")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "__key"]).select(*docs.columns)
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialspark.llm.corpus import read_documents, with_row_ids, written
+from trialspark.llm.corpus import chosen, read_documents, text_key, written
 from trialspark.session import run_dir
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -58,12 +58,13 @@ class DigestIndex:
 
 
 def digested(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``digest``: the SHA-256 of the normalised text, 32 bytes."""
-    return docs.withColumn("digest", F.unhex(F.sha2(normalised(F.col("text")).cast("binary"), 256)))
+    """``doc_id``, ``text_key``, a unique ``row_id`` and ``digest`` (SHA-256 of the normalised text), written once."""
+    digest = F.unhex(F.sha2(normalised(F.col("text")).cast("binary"), 256)).alias("digest")
+    return written(docs.select("doc_id", text_key().alias("text_key"), F.monotonically_increasing_id().alias("row_id"), digest), "digests")
 
 
 def groups_of_equal_texts(rows: DataFrame, index_path: str) -> DataFrame:
-    """Add ``keep_id``, ``group_size`` and ``kept`` to digested rows (``doc_id``, ``row_id``, ``digest``).
+    """Add ``keep_id``, ``group_size`` and ``kept`` to rows that ``digested`` made.
 
     Documents whose text the index at ``index_path`` already knows are not kept. The join
     back splits digests that very many rows share.
@@ -74,18 +75,15 @@ def groups_of_equal_texts(rows: DataFrame, index_path: str) -> DataFrame:
     entries = written(sizes.join(index.read(), "digest").join(added, "digest", "left"), "digest-groups")
     index.close()
     return rows.join(entries, "digest").select(
-        "doc_id", "row_id", "digest", "keep_id", "group_size", F.coalesce(F.col("row_id") == F.col("new_row"), F.lit(False)).alias("kept"))
+        "doc_id", "text_key", "digest", "keep_id", "group_size", F.coalesce(F.col("row_id") == F.col("new_row"), F.lit(False)).alias("kept"))
 
 
 def drop_equal_texts(docs: DataFrame, index_path: str) -> DataFrame:
     """One document of each text that the index at ``index_path`` does not know yet, with all its columns."""
-    rows = with_row_ids(docs, "documents")
-    found = groups_of_equal_texts(digested(rows).select("doc_id", "row_id", "digest"), index_path)
-    return rows.join(found.where("kept").select("row_id"), "row_id", "left_semi").select(*docs.columns)
+    return chosen(docs, groups_of_equal_texts(digested(docs), index_path).where("kept"))
 
 
 def equal_text_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all documents with the same text."""
-    rows = with_row_ids(digested(read_documents(spark, folder)).select("doc_id", "digest"), "digests")
-    found = groups_of_equal_texts(rows, run_dir(spark, "digest-index"))
+    found = groups_of_equal_texts(digested(read_documents(spark, folder)), run_dir(spark, "digest-index"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

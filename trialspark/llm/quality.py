@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialspark.llm.corpus import map_texts, read_documents, run_codes, runs, scramble, text_bytes, with_row_ids, written
+from trialspark.llm.corpus import map_texts, read_documents, run_codes, runs, scramble, text_bytes, text_key, written
 
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # per cent of words in windows that occur again
@@ -99,16 +99,22 @@ def judged(profiles: DataFrame) -> DataFrame:
     return profiles.join(losses, "row_id", "left").withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
 
 
+def profiled(docs: DataFrame) -> DataFrame:
+    """The columns of ``profile`` for each row, with ``doc_id``, ``source``, ``text_key`` and a unique ``row_id``, written once."""
+    rows = docs.select("doc_id", "source", "text", text_key().alias("text_key"), F.monotonically_increasing_id().alias("row_id"))
+    return written(map_texts(rows, profile, FIELDS, ["doc_id", "source", "text_key", "row_id"]), "profiles")
+
+
 def clean(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns, without the boilerplate lines of their host.
 
     A null or empty text fails, as it has too few words. ``n_chars`` is brought up to date.
     """
-    rows = with_row_ids(docs, "documents")
-    profiles = written(map_texts(rows.select("row_id", "source", "text"), profile, FIELDS, ["row_id", "source"]), "profiles")
-    passed = judged(profiles).where("kept").select("row_id", F.col("removed").alias("__removed"))
+    passed = judged(profiled(docs)).where("kept").dropDuplicates(["doc_id", "text_key"])
+    passed = passed.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__name"), F.col("removed").alias("__removed"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__removed", i)), "\n")
-    out = rows.join(passed, "row_id").withColumn("text", F.when(F.col("__removed").isNull(), F.col("text")).otherwise(left))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key() == F.col("__name"))
+    out = docs.join(passed, same).withColumn("text", F.when(F.col("__removed").isNull(), F.col("text")).otherwise(left))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
@@ -116,6 +122,4 @@ def clean(docs: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    docs = read_documents(spark, folder).select("doc_id", "source", "text")
-    profiles = written(map_texts(docs, profile, FIELDS, ["doc_id", "source"]).withColumn("row_id", F.monotonically_increasing_id()), "profiles")
-    return judged(profiles).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged(profiled(read_documents(spark, folder))).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
