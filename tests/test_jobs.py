@@ -15,6 +15,7 @@ from trialspark.sources.files import write_marker
 
 from .conftest import data_dir
 from .oracle_util import rows
+from .test_masks import read_text_date
 
 RULES = "rule_id bigint, table_name string, column_name string, transformations string"
 
@@ -119,11 +120,14 @@ def test_upsert_keeps_latest_in_any_batches(spark, scratch):
     assert sorted(log) == [1, 2, 3, 4]
 
 
-def test_overwrite_refuses_its_own_source(spark, scratch):
+@pytest.mark.parametrize("form", ["{0}/a b/t", "file:{0}/a b/t", "{0}/a b/x/../t", "{0}/a b", "relative"])
+def test_overwrite_refuses_its_own_source(spark, scratch, form):
     from trialspark.sources.files import write_table
-    spark.range(3).write.parquet(f"{scratch}/t")
+    spark.range(3).write.parquet(f"{scratch}/a b/t")
+    target = os.path.relpath(f"{scratch}/a b/t") if form == "relative" else form.format(scratch)
     with pytest.raises(ValueError):
-        write_table(spark.read.parquet(f"{scratch}/t"), f"{scratch}/t")
+        write_table(spark.read.parquet(f"{scratch}/a b/t"), target)
+    assert spark.read.parquet(f"{scratch}/a b/t").count() == 3
 
 
 def test_plans_stay_native_and_push_filters(spark):
@@ -131,10 +135,8 @@ def test_plans_stay_native_and_push_filters(spark):
     study = Study(spark, src)
     masked = apply_rules(study.table("dm_a"), study.norm_rules, "dm_a")._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in masked and "Exchange" not in masked
-    # The job only adds a round-robin rebalance, and only because this small file is one split.
     job = masking.apply_rules_to_table(spark, src)._jdf.queryExecution().executedPlan().toString()
-    exchanges = [line for line in job.splitlines() if "Exchange" in line]
-    assert all("RoundRobinPartitioning" in line for line in exchanges) and len(exchanges) <= 1
+    assert "Exchange" not in job
     cohort = report.asian_over_70_cohort(spark, src)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(age,70)" in cohort and "EqualTo(race,Asian)" in cohort
     study = Study(spark, src)
@@ -142,17 +144,6 @@ def test_plans_stay_native_and_push_filters(spark):
     assert "ReadSchema: struct<race:string>" in scan.toString()
 
 
-def _recognised(value):
-    import datetime as dt
-    for fmt in ("%d/%m/%y", "%Y-%m-%d", "%d-%b-%Y"):
-        try:
-            dt.datetime.strptime(value, fmt)
-            return True
-        except ValueError:
-            continue
-    return False
-
-
 def test_validation_report_matches_brute_force(spark):
     import pandas as pd
 
@@ -165,7 +156,7 @@ def test_validation_report_matches_brute_force(spark):
         return int((~s.isin(["M", "F"]) | s.isna()).sum())
 
     def bad_date(s):
-        return int(sum(1 for v in s if v is not None and v == v and v != "" and not _recognised(v)))
+        return int(sum(1 for v in s if v is not None and v == v and v != "" and not read_text_date(v)))
 
     got = {r["rule_id"]: (r["status"], r["n_bad"]) for r in D.validate_masking(spark, folder).collect()}
     expected_bad = {3: bad_code(col("dm_a", "sex")), 5: bad_date(col("dm_a", "visitdt")),
@@ -203,9 +194,12 @@ def test_ingest_rejects_mismatched_files_and_quarantines_missing_ids(spark, scra
     study = Study(spark, src)
     staging = f"{scratch}/staging"
     assert L.ingest_table(study, "dm_a", staging) == (4, 2, 2)
-    assert L.ingest_table(study, "dm_b", staging) == (0, 0, 0)
-    assert not os.path.exists(f"{staging}/dm_b")
-    loaded = spark.read.parquet(f"{staging}/dm_a/quarantined=false")
+    # Made-up copy of an earlier delivery, which a rejected file must not leave in place.
+    spark.createDataFrame([("S-0", 1)], "usubjid string, age int").write.parquet(f"{staging}/dm_b")
+    assert L.ingest_table(study, "dm_b", staging) == (None, None, None)
+    assert spark.read.schema("usubjid string").parquet(f"{staging}/dm_b").count() == 0
+    loaded = spark.read.parquet(f"{staging}/dm_a")
+    assert loaded.columns == ["usubjid", "age"]
     assert sorted(r["usubjid"] for r in loaded.collect()) == ["S-1", "S-2"]
 
 
@@ -243,8 +237,15 @@ def test_masking_runs_over_any_namespace(spark, scratch):
     memory = _TablesInMemory({n: spark.read.parquet(f"{src}/{n}.parquet") for n in names})
     study = Study(spark, namespace=memory)
     paths = D.deidentify(study, f"{scratch}/from_memory")
-    again = D.deidentify(study, f"{scratch}/from_memory")
-    assert paths == again
+    # Made-up change of the source: a second run must not keep the old rows.
+    full = memory.tables["dm"]
+    memory.tables["dm"] = full.limit(1)
+    D.deidentify(study, f"{scratch}/from_memory")
+    assert spark.read.parquet(paths["dm"]).count() == 1
+    memory.tables["dm"] = full
+    assert D.deidentify(study, f"{scratch}/from_memory", resume=True, run="tonight") == paths
+    with pytest.raises(ValueError):
+        D.deidentify(study, f"{scratch}/from_memory", resume=True)
     D.deidentify_study_tables(spark, src, f"{scratch}/from_files")
     assert rows(spark.read.parquet(paths["dm"]).collect()) == rows(spark.read.parquet(f"{scratch}/from_files/dm").collect())
     with pytest.raises(ValueError):

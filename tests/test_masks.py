@@ -1,6 +1,8 @@
 """Masks and text dates against worked examples and a brute-force Python evaluation."""
 
+import contextlib
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,17 +40,31 @@ def test_text_date_examples(spark, ansi):
         assert got[value][1] == (value in UNRECOGNISED), value
 
 
-def _python_shift(value, days=5):
-    # Brute-force statement of the rule: try each layout with Python's own parser.
-    if not value:
-        return None
-    for fmt in ("%d/%m/%y", "%Y-%m-%d", "%d-%b-%Y"):
-        try:
-            parsed = dt.datetime.strptime(value, fmt)
-        except ValueError:
-            continue
-        return (parsed + dt.timedelta(days=days)).strftime(fmt)
-    return value
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+LAYOUTS = [
+    (r" ?(\d{1,2})/(\d{1,2})/(\d\d)", lambda d, m, y: (int(y) + (1900 if int(y) > 68 else 2000), int(m), int(d)), "{d.day:02}/{d.month:02}/{y}"),
+    (r"(\d{4})-(\d{1,2})-(\d{1,2})", lambda y, m, d: (int(y), int(m), int(d)), "{d.year:04}-{d.month:02}-{d.day:02}"),
+    (r" ?(\d{1,2})-([a-z]{3})-(\d{4})", lambda d, m, y: (int(y), MONTHS.index(m.lower()) + 1, int(d)), "{d.day:02}-{mon}-{d.year:04}"),
+]
+
+
+def read_text_date(value):
+    """The date a text names and the layout to print it in, or None."""
+    for pattern, parts, layout in LAYOUTS:
+        match = re.fullmatch(pattern, value, re.IGNORECASE | re.ASCII)
+        with contextlib.suppress(ValueError):
+            if match:
+                return dt.date(*parts(*match.groups())), layout
+    return None
+
+
+def shifted_text(value, days=5):
+    """What a text date becomes: its date moved, in its own layout; other text stays."""
+    found = read_text_date(value) if value else None
+    if not found:
+        return value or None
+    day = found[0] + dt.timedelta(days=days)
+    return found[1].format(d=day, y=f"{day.year % 100:02}", mon=MONTHS[day.month - 1].capitalize())
 
 
 def _generated_values():
@@ -70,7 +86,7 @@ def test_text_dates_match_python_parser(spark):
                 values |= {r[0] for r in df.select(c).distinct().collect()}
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = {r["v"]: r["s"] for r in df.select("v", shift_text_date(F.col("v")).alias("s")).collect()}
-    wrong = [(v, got[v], _python_shift(v)) for v in values if got[v] != _python_shift(v)]
+    wrong = [(v, got[v], shifted_text(v)) for v in values if got[v] != shifted_text(v)]
     assert not wrong, wrong[:5]
 
 
@@ -138,7 +154,7 @@ def test_text_dates_match_python_parser_on_fuzzed_text(spark):
 
     def python_shift(value):
         try:
-            return _python_shift(value)
+            return shifted_text(value)
         except OverflowError:
             return value
 

@@ -3,40 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from trialspark.operators.joins import lookup_join
-from trialspark.operators.records import duplicate_stats, ensure_parallel, latest_by
+from trialspark.functions.masks import band
+from trialspark.operators.analytics import sample_rows
+from trialspark.operators.quality import text_date_check
+from trialspark.operators.records import duplicate_stats, latest_by
 from trialspark.sources import jdbc
 
 from .oracle_util import rows
 
 
-@pytest.fixture(scope="module")
-def facts(spark):
-    # A hot key ('k0') holding most of the rows, some cold keys, and keys with no lookup row.
-    data = [("k0", i) for i in range(300)] + [(f"k{i % 7}", i) for i in range(40)] + [("zz", 1), (None, 2)]
-    return spark.createDataFrame(data, "key string, v int")
-
-
-@pytest.fixture(scope="module")
-def lookup(spark):
-    return spark.createDataFrame([(f"k{i}", f"attr{i}") for i in range(6)], "key string, attr string")
-
-
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_lookup_join_paths_agree_with_plain_join(facts, lookup, how):
-    want = rows(facts.join(lookup, "key", how).collect())
-    broadcast = lookup_join(facts, lookup, ["key"], how)
-    split = lookup_join(facts, lookup, ["key"], how, broadcast_rows=2, hot_key_rows=50)
-    shuffle = lookup_join(facts, lookup, ["key"], how, broadcast_rows=2, hot_key_rows=10_000)
-    for out in (broadcast, split, shuffle):
-        assert rows(out.select(*facts.columns, "attr").collect()) == want
-
-
-def test_lookup_join_refuses_unbounded_hot_keys(facts, lookup):
-    with pytest.raises(ValueError):
-        lookup_join(facts, lookup, ["key"], "left", broadcast_rows=2, hot_key_rows=1, max_hot_keys=2)
-
-
 def test_latest_by_keeps_requested_columns_and_newest_rows(spark):
     df = spark.createDataFrame([("a", 1, "old", "x"), ("a", 3, "new", "y"), ("b", 2, "only", "z"), ("b", None, "n", "w")],
                                "k string, t int, v string, w string")
@@ -50,13 +25,6 @@ def test_duplicate_stats_treat_nulls_as_equal(spark):
     assert tuple(duplicate_stats(df).collect()[0]) == (5, 3)
 
 
-def test_ensure_parallel_only_splits_under_split_scans(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert ensure_parallel(spark.range(10).coalesce(1)).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores * 2)
-    assert ensure_parallel(wide) is wide
-
-
 def test_jdbc_arguments_are_checked_before_any_connection(spark):
     conn = {"url": "jdbc:none://unused"}
     with pytest.raises(ValueError):
@@ -72,7 +40,27 @@ def test_duplicate_stats_agree_with_distinct_on_floats(spark):
     assert tuple(duplicate_stats(df).collect()[0]) == (5, df.distinct().count())
 
 
-def test_ensure_parallel_caps_fan_out(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one_split = spark.range(100).coalesce(1)
-    assert ensure_parallel(one_split, max_fan_out=2).rdd.getNumPartitions() == min(cores, 2)
+def test_duplicate_stats_see_microseconds_and_empty_tables(spark):
+    df = spark.sql("SELECT timestamp_micros(id) AS t FROM range(2)")
+    assert tuple(duplicate_stats(df).collect()[0]) == (2, 2)
+    assert tuple(duplicate_stats(df.limit(0)).collect()[0]) == (0, 0)
+
+
+def test_sample_does_not_depend_on_partitions(spark, scratch):
+    spark.range(20_000).repartition(8).write.parquet(f"{scratch}/t")
+    kept = set()
+    for size in ("1m", "4k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        kept.add(tuple(sorted(r["id"] for r in sample_rows(spark.read.parquet(f"{scratch}/t"), 0.02).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(kept) == 1 and 300 < len(kept.pop()) < 500
+
+
+def test_checks_report_each_column_of_an_empty_table(spark):
+    out = text_date_check(spark.createDataFrame([], "a string, b string"), "t", ["a", "b"]).collect()
+    assert sorted(map(tuple, out)) == [("t", "a", 0, 0, True), ("t", "b", 0, 0, True)]
+
+
+def test_bands_reach_both_ends_of_bigint(spark):
+    df = spark.createDataFrame([(2**63 - 1,), (-(2**63),)], "v long")
+    assert [r[0] for r in df.select(band(F.col("v"))).collect()] == ["9223372036854775800-9223372036854775809", "-9223372036854775810--9223372036854775801"]

@@ -56,10 +56,10 @@ def test_quarantine_splits_every_row_once(spark, scratch):
     feed_dir = f"{scratch}/feed"
     for i, part in enumerate(staged):
         _release(spark, part, feed_dir, i)
-        target = jobs.stream_quarantine(spark, jobs.Feed(feed_dir), f"{scratch}/out", f"{scratch}/ckpt")
+        paths = jobs.stream_quarantine(spark, jobs.Feed(feed_dir), f"{scratch}/out", f"{scratch}/ckpt")
     late = jobs.late_condition(30)
-    assert rows(jobs.read_route(spark, target, "quarantine").collect()) == rows(df.where(late).collect())
-    assert rows(jobs.read_route(spark, target, "clean").collect()) == rows(df.where(~late).collect())
+    assert rows(spark.read.parquet(paths["quarantine"]).collect()) == rows(df.where(late).collect())
+    assert rows(spark.read.parquet(paths["clean"]).collect()) == rows(df.where(~late).collect())
 
 
 def test_unified_stream_equals_batch(spark, scratch):
@@ -71,7 +71,7 @@ def test_unified_stream_equals_batch(spark, scratch):
     target, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     for i in range(2):
         for t, (feed, staged) in feeds.items():
-            _release(spark, staged[i], feed.folder, i)
+            _release(spark, staged[i], feed.path, i)
         jobs.stream_unified(spark, {t: f for t, (f, _) in feeds.items()}, ae_schema(study), target, ckpt)
     assert rows(spark.read.parquet(target).collect()) == rows(unified_adverse_events(study).collect())
 
@@ -88,3 +88,12 @@ def test_masked_stream_equals_batch_masking(spark, scratch):
         jobs.stream_masked(spark, {"ae_c": jobs.Feed(feed_dir)}, {"ae_c": plan.steps["ae_c"]}, target, ckpt)
     jobs.stream_masked(spark, {"ae_c": jobs.Feed(feed_dir)}, {"ae_c": plan.steps["ae_c"]}, target, ckpt)
     assert rows(spark.read.parquet(f"{target}/ae_c").collect()) == rows(masked_table(study, plan, "ae_c").collect())
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from trialspark.streaming import queries
+
+    for name in ("ae_a", "ae_b", "ae_c", "mask_rules", "column_catalog"):
+        spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/src/{name}.parquet")
+    for query in (queries.stream_daily_ae_counts, queries.stream_quarantine_late_events, queries.stream_dedup_vendor_events):
+        assert rows(query(spark, f"{scratch}/src").collect()) == rows(query(spark, data_dir("odd")).collect())

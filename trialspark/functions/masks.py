@@ -72,9 +72,10 @@ def band(c: Column, dtype: T.DataType = T.LongType(), width: int = BAND_WIDTH) -
     ``t`` is the value truncated toward zero, so 49.9 gives '40-49', -5 gives '-10--1'
     and 105 gives '100-109'.  NULL and unreadable values give NULL.
     """
-    t = truncated_integer(c, dtype)
-    lo = t - F.pmod(t, F.lit(width))
-    return F.concat(lo.cast("string"), F.lit("-"), (lo + (width - 1)).cast("string"))
+    # As decimals, the bounds of the last bands do not overflow.
+    t = truncated_integer(c, dtype).cast("decimal(20,0)")
+    lo = t - F.pmod(t, F.lit(width).cast("decimal(20,0)"))
+    return F.concat(lo.cast("string"), F.lit("-"), (lo + F.lit(width - 1)).cast("string"))
 
 
 def shift(c: Column, dtype: T.DataType, days: int = SHIFT_DAYS) -> Column:

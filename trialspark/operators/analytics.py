@@ -64,5 +64,9 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; same seed, same input, same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a Parquet table with probability ``fraction``; same seed, same files, same rows.
+
+    The choice is a hash of the seed, the file's name and the row's number in the file.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1_000_000)) < fraction * 1_000_000)

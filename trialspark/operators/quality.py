@@ -34,9 +34,10 @@ def layout_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataFra
 
 def text_date_check(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Per column: rows and those whose non-empty text is in no recognised date layout."""
-    cells = unpivot_columns(df, table, columns)
-    return (cells.groupBy("table_name", "column_name")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(is_bad_text_date(F.col("value"))).alias("n_bad"))
+    bad = [F.count_if(is_bad_text_date(F.col(c).cast("string"))).alias(f"_{i}") for i, c in enumerate(columns)]
+    counts = df.agg(F.count(F.lit(1)).alias("n_rows"), *bad)
+    each = [F.struct(F.lit(c).alias("column_name"), F.col("n_rows"), F.col(f"_{i}").alias("n_bad")) for i, c in enumerate(columns)]
+    return (counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*each)))
             .withColumn("passed", F.col("n_bad") == 0))
 
 

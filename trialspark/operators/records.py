@@ -34,6 +34,8 @@ def row_digest(df: DataFrame):
     """
     def canonical(field):
         c = F.col(field.name)
+        if isinstance(field.dataType, T.TimestampType):  # JSON would cut it to milliseconds
+            return F.unix_micros(c).alias(field.name)
         return (c + F.lit(0.0)).alias(field.name) if isinstance(field.dataType, (T.FloatType, T.DoubleType)) else c
 
     return F.sha2(F.to_json(F.struct(*[canonical(f) for f in df.schema.fields])), 256)
@@ -46,7 +48,7 @@ def duplicate_stats(df: DataFrame) -> DataFrame:
     whole rows (long free-text columns included).
     """
     per_row = df.groupBy(row_digest(df).alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(F.sum("_n").cast("bigint").alias("n_rows"),
+    return per_row.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
                        F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
 
 
@@ -54,21 +56,3 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact duplicate rows collapsed to one."""
     return df.distinct()
 
-
-def ensure_parallel(df: DataFrame, max_fan_out: int = 16) -> DataFrame:
-    """Spread a scan over more tasks when it yields fewer splits than the session has cores.
-
-    Small inputs (one Parquet row group) arrive as a single task, which would run every
-    per-row mask on one core.  The scan is then rebalanced into
-    ``min(cores, splits * max_fan_out)`` partitions, so a medium table on a large cluster
-    is not cut into thousands of tiny tasks.  Large inputs already have more splits than
-    cores; for them this returns ``df`` unchanged and adds no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): keep the scan as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(min(cores, max(1, splits) * max_fan_out))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import code_check, enforce, layout_profile, text_date_check
-from ..operators.records import duplicate_stats, ensure_parallel
+from ..operators.records import duplicate_stats
 from .masking import _duck_date, _duck_layout
 from .study import DATA_TABLES, DEMOGRAPHICS, Study
 
@@ -94,7 +94,7 @@ def strict_recode_check(spark: SparkSession, source_dir: str, fail: bool = False
 def strict_text_date_check(spark: SparkSession, source_dir: str, fail: bool = False) -> DataFrame:
     """Text dates the shift cannot read, per column; with ``fail`` any such value stops the run."""
     study = Study(spark, source_dir)
-    parts = [text_date_check(ensure_parallel(study.table(t).select(*cols)), t, list(cols))
+    parts = [text_date_check(study.table(t).select(*cols), t, list(cols))
              for t, cols in TEXT_DATE_COLUMNS.items()]
     report = parts[0]
     for p in parts[1:]:
@@ -105,7 +105,7 @@ def strict_text_date_check(spark: SparkSession, source_dir: str, fail: bool = Fa
 def text_date_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per layout of each text-date column (one scan per table)."""
     study = Study(spark, source_dir)
-    parts = [layout_profile(ensure_parallel(study.table(t).select(*cols)), t, list(cols))
+    parts = [layout_profile(study.table(t).select(*cols), t, list(cols))
              for t, cols in PROFILED_DATE_COLUMNS.items()]
     out = parts[0]
     for p in parts[1:]:

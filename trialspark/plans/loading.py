@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from ..session import path_join, run_dir
 from ..sources.files import read_if_exists, write_table
 from .study import DATA_TABLES, SUBJECT_ID, Study
 
+log = logging.getLogger(__name__)
+
 INGEST_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint"
 
 
@@ -23,31 +26,32 @@ def schemas_match(declared: T.StructType, actual: T.StructType) -> bool:
     return ([(f.name, f.dataType) for f in declared.fields] == [(f.name, f.dataType) for f in actual.fields])
 
 
-def ingest_table(study: Study, table: str, staging_dir: str) -> tuple[int, int, int]:
+def ingest_table(study: Study, table: str, staging_dir: str) -> tuple[int | None, int | None, int | None]:
     """Load one extract with its declared schema; returns (rows_read, rows_loaded, rows_quarantined).
 
-    A file whose schema differs from the declaration is rejected whole (nothing read).  The
-    rest is written in a single pass, partitioned by ``quarantined``: rows without a subject
-    id land in ``<staging>/<table>/quarantined=true``, the others in ``quarantined=false``.
+    Rows without a subject id go to ``<staging>/quarantine/<table>``, the others to
+    ``<staging>/<table>``, both with the extract's own columns.  A file whose schema differs
+    from the declaration is rejected whole: both tables are left empty and the counts are None.
     """
     spark = study.spark
     declared = study.declared_schema(table)
-    if not schemas_match(declared, study.namespace.schema(spark, table)):
-        return 0, 0, 0
-    df = spark.read.schema(declared).parquet(study.path(table))
+    rejected = not schemas_match(declared, study.namespace.schema(spark, table))
+    df = spark.createDataFrame([], declared) if rejected else spark.read.schema(declared).parquet(study.path(table))
     sid = F.col(SUBJECT_ID[table])
-    flagged = df.withColumn("quarantined", sid.isNull() | (strip_ws(sid) == ""))
-    target = path_join(staging_dir, table)
-    write_table(flagged, target, partition_by=["quarantined"])
-    written = spark.read.parquet(target)
-    counts = {r["q"]: r["n"] for r in written.groupBy(F.col("quarantined").cast("string").alias("q"))
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    loaded, quarantined = counts.get("false", 0), counts.get("true", 0)
-    return loaded + quarantined, loaded, quarantined
+    missing = sid.isNull() | (strip_ws(sid) == "")
+    counts = []
+    for rows, target in ((df.where(~missing), path_join(staging_dir, table)),
+                         (df.where(missing), path_join(staging_dir, "quarantine", table))):
+        write_table(rows, target)
+        counts.append(spark.read.schema(declared).parquet(target).count())
+    if rejected:
+        log.warning("rejected %s: its columns are not the declared ones", table)
+        return None, None, None
+    return sum(counts), counts[0], counts[1]
 
 
 def ingest_raw_extracts(spark: SparkSession, source_dir: str, staging_dir: str | None = None) -> DataFrame:
-    """Load the six extracts into a staging namespace; one row per table with read, loaded and quarantined rows."""
+    """Load the six extracts into a staging namespace; one row per table with read, loaded and quarantined rows (NULL if rejected)."""
     study = Study(spark, source_dir)
     staging = staging_dir or run_dir(spark, "staging")
     study.catalog_rows  # collect the catalog once, before the tables are loaded concurrently

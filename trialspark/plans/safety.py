@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.masks import band, recode
 from ..functions.terms import normalize_term
 from ..functions.textdates import iso_prefix_date, parse_text_date
-from ..operators.joins import lookup_join
 from ..operators.records import latest_by
 from .study import ADVERSE_EVENTS, DEMOGRAPHICS, Study
 
@@ -129,8 +128,10 @@ def ae_terms_by_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in ADVERSE_EVENTS:
         part = study.table(t).select("aeterm", "usubjid")
         terms = part if terms is None else terms.unionByName(part)
-    return (terms.groupBy(normalize_term(F.col("aeterm")).alias("term"))
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("usubjid").alias("n_subjects")))
+    # Each spelling is normalised once for each subject that uses it, not once for each row.
+    spellings = terms.groupBy("aeterm", "usubjid").agg(F.count(F.lit(1)).alias("_n"))
+    return (spellings.groupBy(normalize_term(F.col("aeterm")).alias("term"))
+            .agg(F.sum("_n").alias("n_rows"), F.count_distinct("usubjid").alias("n_subjects")))
 
 
 def ae_counts_by_age_band_and_sex(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,8 +225,7 @@ def ae_before_participation_start(spark: SparkSession, source_dir: str) -> DataF
     study = Study(spark, source_dir)
     events = current_site_events(study, ["usubjid", "aeseq", "aestdt"])
     starts = study.latest_dm_a(["rfstdtc"]).withColumn("_start", iso_prefix_date(F.col("rfstdtc")))
-    bound = study.table("dm_a").count()
-    joined = lookup_join(events, starts, ["usubjid"], "inner", row_bound=bound)
+    joined = events.join(starts, "usubjid")
     early = joined.where(F.col("aestdt") < F.col("_start"))
     return early.select("usubjid", "aeseq", "aestdt", "rfstdtc",
                         F.datediff(F.col("_start"), F.col("aestdt")).alias("days_before"))
@@ -262,10 +262,11 @@ def orphan_adverse_events(spark: SparkSession, source_dir: str) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("_n")))
     flagged = per_subject.join(known, "usubjid", "left")
     orphan = F.col("_known").isNull()
-    return flagged.groupBy("table_name").agg(
-        F.sum("_n").cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_orphan_rows"),
-        F.count(F.when(orphan, F.col("usubjid"))).alias("n_orphan_subjects"))
+    feeds = spark.createDataFrame([(t,) for t in ADVERSE_EVENTS], "table_name string")
+    return feeds.join(flagged.withColumn("_orphan", orphan), "table_name", "left").groupBy("table_name").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("_orphan"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_orphan_rows"),
+        F.count(F.when(F.col("_orphan"), F.col("usubjid"))).alias("n_orphan_subjects"))
 
 
 def approx_top_ae_terms(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:

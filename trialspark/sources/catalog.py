@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from .files import Namespace
 
-# Catalogs are metadata; refuse to pull anything larger than this to the driver.
-MAX_CATALOG_ROWS = 1_000_000
-
 # Database type names (as an information schema spells them) and the Spark types they load as.
 DATABASE_TYPES = {
     "text": T.StringType(),
@@ -53,12 +50,9 @@ def table_columns(catalog: DataFrame, tables: Sequence[str] | None = None,
     return rows.select("table_name", "column_name", "data_type", "ordinal_position")
 
 
-def collect_metadata(df: DataFrame, limit: int = MAX_CATALOG_ROWS) -> list:
-    """Collect a metadata table to the driver, refusing one that is not metadata-sized."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"metadata table has more than {limit} rows; refusing to collect it")
-    return rows
+def collect_metadata(df: DataFrame) -> list:
+    """Rules or catalog rows on the driver, which plans a job from them; their number follows the columns, not the data."""
+    return df.collect()
 
 
 def declared_schema(catalog: DataFrame | list, table: str, schema: str = "newdata") -> T.StructType:

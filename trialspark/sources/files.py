@@ -39,26 +39,37 @@ class Namespace:
         return spark.read.parquet(self.path(name)).schema
 
 
-def _inside(path: str, folder: str) -> bool:
-    a = path[len("file:"):] if path.startswith("file:") else path
-    b = folder[len("file:"):] if folder.startswith("file:") else folder
-    a, b = a.replace("///", "/"), b.replace("///", "/").rstrip("/")
-    return a == b or a.startswith(b + "/")
-
-
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def _resolved(spark: SparkSession, path: str) -> str:
+    """The path as its file system names it: absolute, decoded and without ``..``."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    whole = system.makeQualified(made).toUri().normalize()
+    return f"{whole.getScheme()}://{whole.getAuthority() or ''}{whole.getPath().rstrip('/')}"
+
+
+def source_roots(df: DataFrame) -> set[str]:
+    """The files and folders that ``df`` was told to read; their contents are not listed."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = set()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            found |= {_resolved(df.sparkSession, roots.apply(j).toString()) for j in range(roots.size())}
+    return found
+
+
+def write_table(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet at ``path``, replacing any previous table there.
 
     Overwriting a table that the DataFrame itself reads would delete the input before it is
-    read, so a target equal to (or containing) any input file is rejected up front.
+    read, so a target equal to, inside or around a source is rejected up front.
     """
-    for src in df.inputFiles():
-        if _inside(src, path):
+    target = _resolved(df.sparkSession, path)
+    for source in source_roots(df):
+        if source == target or source.startswith(target + "/") or target.startswith(source + "/"):
             raise ValueError(f"target {path} is also a source of the data being written")
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode(mode).parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
@@ -117,9 +128,14 @@ def write_committed(df: DataFrame, target_root: str, table: str, fingerprint: st
     return path
 
 
-def count_tables(spark: SparkSession, paths: dict[str, str], label: str = "table_name") -> DataFrame:
-    """One row per written table: its name and row count, computed by Spark from the files."""
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
+def count_tables(spark: SparkSession, paths: dict[str, str], label: str = "table_name",
+                 schema: StructType | None = None) -> DataFrame:
+    """One row per written table: its name and row count, computed by Spark from the files.
+
+    Give ``schema`` where a table may have no files yet.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    parts = [reader.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias(label), "rows") for name, p in paths.items()]
     if not parts:
         return spark.createDataFrame([], f"{label} string, rows bigint")

@@ -31,39 +31,32 @@ from ..session import path_join
 
 @dataclass(frozen=True)
 class Feed:
-    """A streamed table: a folder of Parquet files, optionally only the files matching ``glob``.
+    """A streamed Parquet table: one file, or a folder to which files are added.
 
     Give ``declared`` (the table's declared schema) for production feeds; without it the
     schema is inferred from the files present, which lists the whole folder.
     """
 
-    folder: str
-    glob: str | None = None
+    path: str
     max_files_per_trigger: int | None = None
     declared: StructType | None = None
 
     def schema(self, spark: SparkSession) -> StructType:
-        if self.declared is not None:
-            return self.declared
-        path = path_join(self.folder, self.glob) if self.glob else self.folder
-        return spark.read.parquet(path).schema
+        return self.declared if self.declared is not None else spark.read.parquet(self.path).schema
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         reader = spark.readStream.schema(schema or self.schema(spark))
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.folder)
+        # A stream takes a plain path for a folder; a pattern may also name a single file.
+        path = self.path.rstrip("/")
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def start_append(df: DataFrame, target: str, checkpoint: str, trigger: Mapping | None = None,
-                 partition_by: list[str] | None = None) -> StreamingQuery:
+def start_append(df: DataFrame, target: str, checkpoint: str, trigger: Mapping | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table through the exactly-once file sink."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start(target)
 
@@ -156,22 +149,15 @@ def late_condition(lag_days: int = 30):
     return F.coalesce(late, F.lit(False))
 
 
-def stream_quarantine(spark: SparkSession, feed: Feed, target: str, checkpoint: str, lag_days: int = 30,
-                      trigger: Mapping | None = None) -> str:
-    """Route late rows to ``quarantine`` and the rest to ``clean``; every row lands in exactly one.
-
-    One query reads the feed once and writes one file sink partitioned by ``route``; each
-    route is read back as its own table with :func:`read_route`.
-    """
-    routed = feed.read(spark).withColumn(
-        "route", F.when(late_condition(lag_days), F.lit("quarantine")).otherwise(F.lit("clean")))
-    await_all([start_append(routed, target, checkpoint, trigger, partition_by=["route"])], trigger)
-    return target
-
-
-def read_route(spark: SparkSession, target: str, route: str) -> DataFrame:
-    """One route of a routed sink, read through the sink's commit log (partition-pruned)."""
-    return spark.read.parquet(target).where(F.col("route") == route).drop("route")
+def stream_quarantine(spark: SparkSession, feed: Feed, target_dir: str, checkpoint_dir: str, lag_days: int = 30,
+                      trigger: Mapping | None = None) -> dict[str, str]:
+    """Append late rows to ``target_dir/quarantine`` and the rest to ``target_dir/clean``; returns both paths."""
+    late = late_condition(lag_days)
+    paths = {name: path_join(target_dir, name) for name in ("quarantine", "clean")}
+    routes = {"quarantine": late, "clean": ~late}
+    await_all([start_append(feed.read(spark).where(routes[name]), path, path_join(checkpoint_dir, name), trigger)
+               for name, path in paths.items()], trigger)
+    return paths
 
 
 def stream_dedup(spark: SparkSession, feed: Feed, key: str, target: str, checkpoint: str,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..plans.deidentify import plan_masking
 from ..plans.harmonize import ae_schema
@@ -15,8 +15,7 @@ from . import jobs
 
 def study_feed(study: Study, table: str) -> jobs.Feed:
     """A table of the namespace as a streamed feed, with the schema the catalog declares for it."""
-    return jobs.Feed(study.source_dir, glob=f"{table}{study.namespace.suffix}",
-                     declared=study.declared_schema(table))
+    return jobs.Feed(study.path(table), declared=study.declared_schema(table))
 
 
 def stream_deidentify_adverse_events(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def stream_deidentify_adverse_events(spark: SparkSession, source_dir: str, work_
     steps = {t: s for t, s in plan.steps.items() if t in ADVERSE_EVENTS}
     feeds = {t: study_feed(study, t) for t in steps}
     paths = jobs.stream_masked(spark, feeds, steps, path_join(work, "tables"), path_join(work, "checkpoints"))
-    return count_tables(spark, paths)
+    return count_tables(spark, paths, schema=StructType())
 
 
 def stream_unify_adverse_events(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -54,10 +53,9 @@ def stream_quarantine_late_events(spark: SparkSession, source_dir: str, work_dir
     """Split the safety feed into clean and quarantined (late) rows; one row per target with its rows."""
     study = Study(spark, source_dir)
     work = work_dir or run_dir(spark, "stream_quarantine")
-    target = jobs.stream_quarantine(spark, study_feed(study, "ae_b"), path_join(work, "routed"),
-                                    path_join(work, "checkpoint"), lag_days)
-    return (spark.read.parquet(target).groupBy(F.col("route").alias("target"))
-            .agg(F.count(F.lit(1)).alias("rows")))
+    feed = study_feed(study, "ae_b")
+    paths = jobs.stream_quarantine(spark, feed, path_join(work, "tables"), path_join(work, "checkpoints"), lag_days)
+    return count_tables(spark, paths, "target", feed.schema(spark))
 
 
 def stream_dedup_vendor_events(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
