@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +27,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White
                       r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 NEVER = np.int64(1) << 40
 # Distinct words whose tokens a worker remembers between slices.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -72,7 +73,7 @@ class Vocabulary:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _build_trie(self, tokens: list[bytes]) -> None:
         edges: dict[int, int] = {}
@@ -173,8 +174,8 @@ class Vocabulary:
             offer(i)
         return [i for i in ids if i >= 0]
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Token ids of each distinct word."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each distinct word, as 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in words if w not in self.known]
@@ -186,9 +187,9 @@ class Vocabulary:
         pairs, back = np.unique(ids[same] << 32 | ids[same + 1], return_inverse=True)
         fine = self.separate(pairs >> 32, pairs & 0xFFFFFFFF)[back]
         wrong[of[same[~fine]]] = True
-        parts = np.split(ids.astype(np.uint32), np.searchsorted(of, np.arange(1, len(new))))
-        for i, word in enumerate(new):
-            self.known[word] = np.array(self.merge(raw[i]), np.uint32) if wrong[i] else parts[i].copy()
+        data, stops = ids.astype(np.uint32).tobytes(), (4 * np.searchsorted(of, np.arange(len(new) + 1))).tolist()
+        for i, (word, failed) in enumerate(zip(new, wrong.tolist(), strict=True)):
+            self.known[word] = array("I", self.merge(raw[i])).tobytes() if failed else data[stops[i]: stops[i + 1]]
         return [self.known[w] for w in words]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -206,11 +207,11 @@ class Vocabulary:
         coded = pa.array(words, pa.string()).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         plain = [w for w in distinct if w not in self.special]
-        ids_of = dict(zip(plain, self.encode_words(plain), strict=True)) | {w: np.array([i], np.uint32) for w, i in self.special.items()}
+        ids_of = dict(zip(plain, self.encode_words(plain), strict=True)) | {w: array("I", [i]).tobytes() for w, i in self.special.items()}
         rows = [ids_of[w] for w in distinct]
-        sizes = np.array([len(r) for r in rows], np.int64)
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
         at = coded.indices.to_numpy()
-        ids = take_rows(np.concatenate([*rows, np.zeros(0, np.uint32)]), (np.cumsum(sizes) - sizes)[at], sizes[at])
+        ids = take_rows(np.frombuffer(b"".join(rows), np.uint32), (np.cumsum(sizes) - sizes)[at], sizes[at])
         until = np.concatenate([[0], np.cumsum(sizes[at])])
         stops = np.cumsum([0, *counts])
         return ids, np.diff(until[stops])

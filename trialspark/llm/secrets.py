@@ -25,6 +25,8 @@ IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}"
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # About this many documents are read for training.
 SAMPLE_DOCUMENTS = 5_000
+# Weight, in pairs, of a model's overall character shares against what follows one character.
+PRIOR = 10
 # Mean log-likelihood ratio per character pair from which a string counts as random.
 LEAST_RATIO = 0.7
 
@@ -60,19 +62,20 @@ def _pairs(strings: Column) -> Column:
 def train_models(labelled: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character following each, from ``text`` labelled by ``secret``.
 
-    Returns one value per ordered pair of ``LETTERS``. Counts start from one half, so
-    without samples both models are uniform and every ratio is zero. Only the pair counts,
+    Returns one value per ordered pair of ``LETTERS``. A character seldom seen before
+    others takes their overall shares; without samples both models are uniform and every
+    ratio is zero. Only the pair counts,
     as many as there are pairs of letters, come to the driver.
     """
     pairs = labelled.where(F.length("text") > 1).select("secret", F.explode(_pairs(F.array("text"))).alias("pair"))
     counts = {(r["secret"], r["pair"]): r["count"] for r in pairs.groupBy("secret", "pair").count().collect()}
-    ratios = []
-    for a in LETTERS:
-        totals = [sum(counts.get((label, a + b), 0) + 0.5 for b in LETTERS) for label in (True, False)]
-        for b in LETTERS:
-            random, plain = ((counts.get((label, a + b), 0) + 0.5) / total for label, total in zip((True, False), totals, strict=True))
-            ratios.append(math.log(random / plain))
-    return ratios
+    models = []
+    for label in (True, False):
+        times = {b: sum(counts.get((label, a + b), 0) for a in LETTERS) + 0.5 for b in LETTERS}
+        share = {b: n / sum(times.values()) for b, n in times.items()}
+        after = {a: sum(counts.get((label, a + b), 0) for b in LETTERS) for a in LETTERS}
+        models.append([(counts.get((label, a + b), 0) + PRIOR * share[b]) / (after[a] + PRIOR) for a in LETTERS for b in LETTERS])
+    return [math.log(random / plain) for random, plain in zip(*models, strict=True)]
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:

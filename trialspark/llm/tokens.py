@@ -16,7 +16,7 @@ from trialspark.llm.corpus import take_rows
 # How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct chunks whose ids a worker remembers, and chunks encoded by one call.
-REMEMBERED, TOGETHER = 400_000, 2_000
+REMEMBERED, TOGETHER = 1_000_000, 2_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -61,22 +61,23 @@ class ChunkTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.divider, self.divider_id = divider, self.tokenizer.token_to_id(divider)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _learn(self, chunks: list[str]) -> None:
         plain = [c for c in chunks if self.divider not in c]
         groups = [plain[i: i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
         for group, done in zip(groups, self.tokenizer.encode_batch_fast([self.divider.join(g) for g in groups], add_special_tokens=False), strict=True):
             ids = np.array(done.ids, np.uint32)
-            stops = np.flatnonzero(ids == self.divider_id).tolist()
-            for chunk, a, b in zip(group, [-1, *stops], [*stops, len(ids)], strict=True):
-                self.known[chunk] = ids[a + 1: b].copy()
+            stops, data = (4 * np.flatnonzero(ids == self.divider_id)).tolist(), ids.tobytes()
+            for chunk, a, b in zip(group, [-4, *stops], [*stops, len(data)], strict=True):
+                self.known[chunk] = data[a + 4: b]
         for chunk in set(chunks).difference(plain):
-            self.known[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.uint32)
+            self.known[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and their number in each text."""
-        parts = pc.ascii_split_whitespace(texts)
+        # A mark that ends a word is a token of its own; set apart, fewer chunks differ.
+        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z])([.,!]+)(\s|$)", r"\1 \2\3"))
         stops = parts.offsets.to_numpy() - parts.offsets[0].as_py()
         coded = parts.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -84,9 +85,9 @@ class ChunkTokenizer:
             self.known.clear()
         self._learn([c for c in distinct if c not in self.known])
         rows = [self.known[c] for c in distinct]
-        sizes = np.array([len(r) for r in rows], np.int64)
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
         at = coded.indices.to_numpy()
-        ids = take_rows(np.concatenate([*rows, np.zeros(0, np.uint32)]), (np.cumsum(sizes) - sizes)[at], sizes[at])
+        ids = take_rows(np.frombuffer(b"".join(rows), np.uint32), (np.cumsum(sizes) - sizes)[at], sizes[at])
         return ids, np.diff(np.concatenate([[0], np.cumsum(sizes[at])])[stops])
 
 
