@@ -13,7 +13,7 @@ from trialspark.llm.tokens import byte_tokenizer, chunk_tokenizer, tokenizer_pat
 
 BYTE, WORD = "byte_bpe_50k.json", "word_bpe_49k.json"
 PIECES = ["a", "th", "ing", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "é", "é", "Σ", "İ", "中", "😀", "!", "...", "'s", "'ll", "1", "²",
-          "<|endoftext|>", "<|ENDOFTEXT|>", "<|endof", "​", "　", "A", "\x00"]
+          "<|endoftext|>", "<|ENDOFTEXT|>", "<|endof", "​", "　", "A", "\x00", "\x01", "\x02", "\u1c89", "ς"]
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,11 @@ def test_fast_encoders(texts):
     assert rows(*chunk_tokenizer(tokenizer_path(WORD)).encode_all(pa.array(texts))) == expected(WORD, texts)
 
 
+def test_chunk_encoder_on_every_character():
+    texts = [f"a{chr(c)}b {chr(c)}" for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    assert rows(*chunk_tokenizer(tokenizer_path(WORD)).encode_all(pa.array(texts))) == expected(WORD, texts)
+
+
 def test_encode_and_decode_as_dataframes(spark):
     docs = spark.createDataFrame([(1, "Hello  world", "x"), (2, None, "y"), (None, "", "z")], "doc_id long, text string, token_ids string")
     out = bpe.decode(bpe.encode(docs, bpe.byte_vocabulary_path()), bpe.byte_vocabulary_path()).collect()

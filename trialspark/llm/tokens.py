@@ -9,14 +9,23 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from trialspark.llm.bpe import byte_letters
 from trialspark.llm.corpus import take_rows
 
 # How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Distinct chunks whose ids a worker remembers, and chunks encoded by one call.
-REMEMBERED, TOGETHER = 1_000_000, 2_000
+# How vocabularies with word ends split a text, as Arrow's regular expressions write it.
+CHUNK_WORDS = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)"
+# Control characters that close a word and a chunk while chunks are encoded together.
+WORD_END, CHUNK_END = "\x01", "\x02"
+# Letters and digits new in Unicode 16: Arrow knows them as such, the tokenizers library does not.
+NEW_LETTERS = (
+    r"\u1c89\u1c8a\ua7cc\ua7cd\ua7da\ua7db\U000105c0-\U000105f3\U00010d4a-\U00010d65\U00010d6f-\U00010d85\U00010ec2-\U00010ec4"
+    r"\U00011380-\U000113d3\U00011bc0-\U00011be0\U00013460-\U000143fa\U00016100-\U0001611d\U00016d40-\U00016d6c\U00018cff\U0001e5d0-\U0001e5f0")
+# Distinct chunks whose ids a worker remembers.
+REMEMBERED = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -48,31 +57,48 @@ class ByteTokenizer:
 
 
 class ChunkTokenizer:
-    """A tokenizer file (JSON) that drops white space, run by the tokenizers library.
+    """A tokenizer file (JSON) with word ends that drops white space.
 
-    No token spans white space, so each distinct chunk between blanks is encoded once.
+    No token spans white space, so each distinct chunk between blanks is encoded once. The
+    tokenizers library normalises new chunks; a mark then closes each word, and tiktoken
+    merges, with a byte and the mark behind it as the first merges of all. Chunks with a
+    special token, a mark or a letter of ``NEW_LETTERS`` are left to the library.
     """
 
-    def __init__(self, path: str, divider: str = "<|endoftext|>"):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.divider, self.divider_id = divider, self.tokenizer.token_to_id(divider)
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        letters, ids, end = byte_letters(), spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in spec["model"]["merges"]]
+        ranked = list(dict.fromkeys([*letters, *(letter + end for letter in letters), *merged]))
+        self.ids = np.array([ids[t] for t in ranked], np.uint32)
+        self.ends_word = np.array([t.endswith(end) for t in ranked])
+        self.encoding = tiktoken.Encoding(
+            os.path.basename(path), pat_str=f"[^{WORD_END} ]+{WORD_END}", special_tokens={},
+            mergeable_ranks={bytes(letters[c] for c in t.removesuffix(end)) + WORD_END.encode() * t.endswith(end): rank for rank, t in enumerate(ranked)})
+        self.apart = regex.compile("|".join([f"[{WORD_END}{CHUNK_END}{NEW_LETTERS}]", *(regex.escape(t["content"]) for t in spec["added_tokens"])]))
         self.known: dict[str, bytes] = {}
 
     def _learn(self, chunks: list[str]) -> None:
-        plain = [c for c in chunks if self.divider not in c]
-        groups = [plain[i: i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
-        for group, done in zip(groups, self.tokenizer.encode_batch_fast([self.divider.join(g) for g in groups], add_special_tokens=False), strict=True):
-            ids = np.array(done.ids, np.uint32)
-            stops, data = (4 * np.flatnonzero(ids == self.divider_id)).tolist(), ids.tobytes()
-            for chunk, a, b in zip(group, [-4, *stops], [*stops, len(data)], strict=True):
-                self.known[chunk] = data[a + 4: b]
-        for chunk in set(chunks).difference(plain):
-            self.known[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.uint32).tobytes()
+        if self.apart.search(" ".join(chunks)):
+            for chunk in filter(self.apart.search, chunks):
+                self.known[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.uint32).tobytes()
+            chunks = [c for c in chunks if c not in self.known]
+        if not chunks:
+            return
+        plain = pa.array(self.tokenizer.normalizer.normalize_str(CHUNK_END.join(chunks)).split(CHUNK_END), pa.large_string())
+        words = pc.replace_substring_regex(plain, CHUNK_WORDS, rf"\1{WORD_END}")
+        ranks = self.encoding.encode_to_numpy("".join(words.to_pylist()), disallowed_special=())
+        word_stops = np.concatenate([[0], np.flatnonzero(self.ends_word[ranks]) + 1])
+        stops = (4 * word_stops[np.concatenate([[0], np.cumsum(pc.count_substring(words, WORD_END))])]).tolist()
+        data = self.ids[ranks].tobytes()
+        self.known.update((chunk, data[a:b]) for chunk, a, b in zip(chunks, stops[:-1], stops[1:], strict=True))
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and their number in each text."""
