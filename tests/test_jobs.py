@@ -11,7 +11,7 @@ from trialspark.plans import deidentify as D
 from trialspark.plans import loading as L
 from trialspark.plans import masking, report
 from trialspark.plans.study import Study
-from trialspark.sources.files import write_marker
+from trialspark.sources.files import Namespace, write_marker
 
 from .conftest import data_dir
 from .oracle_util import rows
@@ -229,6 +229,9 @@ class _TablesInMemory:
     def schema(self, spark, name):
         return self.tables[name].schema
 
+    def write(self, df, name):
+        self.tables[name] = df
+
 
 def test_masking_runs_over_any_namespace(spark, scratch):
     src = f"{scratch}/src"
@@ -252,6 +255,47 @@ def test_masking_runs_over_any_namespace(spark, scratch):
         Study(spark)
 
 
+def test_report_runs_on_masked_tables(spark, scratch):
+    source = data_dir("sf0.001")
+    D.deidentify_study_tables(spark, source, f"{scratch}/masked")
+    masked = Study(spark, namespace=Namespace(f"{scratch}/masked", suffix=""))
+    target = _TablesInMemory({})
+    report.write_report(masked.table("dm_a"), target)
+    assert set(target.tables) == set(report.REPORT_OUTPUTS)
+    # Ages are bands now, so nobody is known to be over 70, but every race keeps its row.
+    races = {r["race"]: r["avg_age"] for r in target.tables["age_by_race"].collect()}
+    assert set(races) == {r["race"] for r in report.mean_age_by_race(spark, source).collect()} and set(races.values()) == {None}
+    assert target.tables["cohort"].count() == 0
+    assert target.tables["durations"].count() == masked.table("dm_a").count()
+
+
+def test_masking_into_another_namespace(spark, scratch):
+    _clean_namespace(spark, f"{scratch}/src")
+    target = _TablesInMemory({})
+    assert D.deidentify_into(Study(spark, f"{scratch}/src"), target) == ["dm"]
+    paths = D.deidentify(Study(spark, f"{scratch}/src"), f"{scratch}/files")
+    assert rows(target.tables["dm"].collect()) == rows(spark.read.parquet(paths["dm"]).collect())
+
+
+def test_preview_masks_other_columns_after_the_top_rows(spark):
+    done = masking.preview_masked_rows(spark, data_dir("sf0.001"))._jdf.queryExecution()
+    masks, scan = done.optimizedPlan().toString().split("Sort [", 1)
+    assert "Male" in masks and "Male" not in scan and "sha2" in scan
+    assert "TakeOrderedAndProject" in done.executedPlan().toString()
+
+
+def test_columns_that_differ_in_case_are_unified(spark):
+    from trialspark.operators.harmonize import inferred_schema
+    from trialspark.plans.harmonize import ae_schema
+    # A made-up catalog that spells one column in two ways.
+    catalog = spark.createDataFrame([("newdata", "ae_a", "AETERM", "text", 1), ("newdata", "ae_b", "aeterm", "text", 2),
+                                     ("newdata", "ae_b", "aeseq", "integer", 1)],
+                                    "table_schema string, table_name string, column_name string, data_type string, ordinal_position int")
+    study = Study(spark, data_dir("sf0.001"), catalog=catalog)
+    assert ae_schema(study).names == ["AETERM", "aeseq"]
+    assert inferred_schema(study.columns(), ("ae_a", "ae_b")) == ae_schema(study)
+
+
 def test_command_line_strict_masking_refuses_and_writes_nothing(scratch):
     import subprocess
     import sys

@@ -34,10 +34,12 @@ nfc = _make_nfc()
 def nfc_jvm(c: Column) -> Column:
     """Unicode NFC composition inside the JVM, through the ICU4J library that ships with Spark.
 
-    ASCII text is already composed and skips the call.
+    Spark makes the call for every row, whatever condition stands around it, so count or
+    group by the raw term first where that leaves fewer rows.
     """
-    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
-    return F.when(c.rlike(r"^[\x00-\x7F]*$"), c).when(c.isNotNull(), composed)
+    text = F.coalesce(c, F.lit(""))
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(c.isNotNull(), composed)
 
 
 def normalize_term(c: Column, jvm: bool = True) -> Column:

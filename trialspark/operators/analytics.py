@@ -12,16 +12,22 @@ from ..functions.masks import SHIFT_DAYS
 from ..functions.textdates import iso_prefix_date
 
 
+def as_number(df: DataFrame, column: str):
+    """The column itself, or for text the number it holds; other text, such as an age band, gives NULL."""
+    c = F.col(column)
+    return c.try_cast("double") if isinstance(df.schema[column].dataType, T.StringType) else c
+
+
 def mean_by(df: DataFrame, by: str | Sequence[str] = "race", value: str = "age",
             alias: str = "avg_age") -> DataFrame:
     """Mean of ``value`` per group; NULL values are ignored and a NULL key is its own group."""
     keys = [by] if isinstance(by, str) else list(by)
-    return df.groupBy(*keys).agg(F.avg(value).alias(alias))
+    return df.groupBy(*keys).agg(F.avg(as_number(df, value)).alias(alias))
 
 
 def total(df: DataFrame, value: str = "age", alias: str = "total_age") -> DataFrame:
     """Global sum as one row; an empty input gives one NULL row."""
-    return df.agg(F.sum(value).cast("bigint").alias(alias))
+    return df.agg(F.sum(as_number(df, value)).cast("bigint").alias(alias))
 
 
 def cohort(df: DataFrame, older_than: int = 70, race: str = "Asian",
@@ -30,7 +36,7 @@ def cohort(df: DataFrame, older_than: int = 70, race: str = "Asian",
 
     A plain conjunction of comparisons, so both predicates reach the Parquet scan.
     """
-    return df.where((F.col(age_col) > older_than) & (F.col(race_col) == race))
+    return df.where((as_number(df, age_col) > older_than) & (F.col(race_col) == race))
 
 
 def shift_dates(df: DataFrame, column: str, days: int = SHIFT_DAYS) -> DataFrame:

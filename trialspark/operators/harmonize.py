@@ -146,15 +146,16 @@ def inferred_schema(columns: DataFrame, tables: Sequence[str], aliases: bool = T
     """Unified schema of ``tables``: every column in order of first appearance, typed by the ladder.
 
     ``columns`` holds catalog rows (table_name, column_name, data_type, ordinal_position)
-    of one schema.  Order is by table (as listed) and then ordinal position.
+    of one schema.  Order is by table (as listed) and then ordinal position.  Names that
+    differ only in case are one column, spelled as where it appears first.
     """
     order = F.array_position(F.array(*[F.lit(t) for t in tables]), F.col("table_name"))
     rows = columns.where(F.col("table_name").isin(list(tables))).select(
         "column_name", "data_type", (order * 1_000_000 + F.col("ordinal_position")).alias("_pos"))
     dtype = alias_type(F.col("data_type")) if aliases else F.col("data_type")
-    per_col = (rows.groupBy("column_name")
-               .agg(F.min("_pos").alias("_pos"), F.collect_set(dtype).alias("types"))
-               .select("column_name", "_pos", resolve_type(F.col("types")).alias("spark_type")))
+    per_col = (rows.groupBy(F.lower("column_name").alias("_name"))
+               .agg(F.min(F.struct("_pos", "column_name")).alias("_first"), F.collect_set(dtype).alias("types"))
+               .select("_first.column_name", "_first._pos", resolve_type(F.col("types")).alias("spark_type")))
     collected = collect_metadata(per_col.orderBy("_pos"))
     return T.StructType([T.StructField(r["column_name"], SPARK_TYPES[r["spark_type"]]) for r in collected])
 

@@ -210,17 +210,19 @@ def unify_demographics(spark: SparkSession, source_dir: str, target_dir: str | N
 def ae_schema(study: Study):
     """Unified adverse-event schema from the source catalog (aliased ladder, first-appearance order).
 
-    Resolved on the driver from the study's catalog rows, which are collected once.
+    Resolved on the driver from the study's catalog rows, which are collected once.  Names
+    that differ only in case are one column, spelled as where it appears first.
     """
     tables = list(ADVERSE_EVENTS)
-    order, types = {}, {}
+    first, types = {}, {}
     for r in study.catalog_rows:
         if r["table_name"] in tables:
-            pos = (tables.index(r["table_name"]), r["ordinal_position"])
-            order[r["column_name"]] = min(order.get(r["column_name"], pos), pos)
-            types.setdefault(r["column_name"], set()).add(r["data_type"])
-    return T.StructType([T.StructField(c, SPARK_TYPES[resolve_type_name(types[c], aliases=True)])
-                         for c in sorted(order, key=order.get)])
+            name = r["column_name"].lower()
+            place = (tables.index(r["table_name"]), r["ordinal_position"], r["column_name"])
+            first[name] = min(first.get(name, place), place)
+            types.setdefault(name, set()).add(r["data_type"])
+    return T.StructType([T.StructField(first[name][-1], SPARK_TYPES[resolve_type_name(types[name], aliases=True)])
+                         for name in sorted(first, key=first.get)])
 
 
 def unified_adverse_events(study: Study) -> DataFrame:

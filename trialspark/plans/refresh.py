@@ -9,7 +9,7 @@ from ..session import path_join, run_dir
 from ..sources.files import count_tables, write_table
 from .deidentify import deidentify, plan_masking
 from .harmonize import unified_adverse_events, unified_demographics
-from .report import write_report
+from .report import write_report_files
 from .study import Study
 
 
@@ -34,7 +34,7 @@ def nightly_trial_refresh(spark: SparkSession, source_dir: str, target_dir: str
     written.append(count_tables(spark, {"dm": dm_path}).select(F.lit("unify_demographics").alias("job"), "*"))
     write_table(unified_ae, ae_path)
     written.append(count_tables(spark, {"ae": ae_path}).select(F.lit("unify_adverse_events").alias("job"), "*"))
-    report = write_report(report_input, path_join(target, "report"))
+    report = write_report_files(report_input, path_join(target, "report"))
     written.append(count_tables(spark, report).select(F.lit("demographics_report").alias("job"), "*"))
     out = written[0]
     for part in written[1:]:

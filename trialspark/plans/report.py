@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.casts import strip_ws
 from ..functions.masks import band, recode
 from ..operators.analytics import cohort, days_between, mean_by, shift_dates, total
-from ..session import path_join, run_dir
-from ..sources.files import count_tables, write_table
+from ..session import run_dir
+from ..sources.files import Namespace, count_tables
 from .study import Study
 
 MEAN_AGE_BY_RACE_SQL = """
@@ -153,28 +153,32 @@ def reidentification_risk_small_groups(spark: SparkSession, source_dir: str, k:
 REPORT_OUTPUTS = ("age_by_race", "cohort", "durations", "cohort_age_total")
 
 
-def write_report(dm: DataFrame, target_dir: str) -> dict[str, str]:
-    """Write the four report tables under ``target_dir``, each replacing its previous version.
+def write_report(dm: DataFrame, target) -> None:
+    """Write the four report tables to the namespace ``target``, each replacing its previous version.
 
     The total is computed from the written cohort, so the source is scanned three times
     (not five), and the shifted full table is never kept.
     """
-    spark = dm.sparkSession
-    paths = {name: path_join(target_dir, name) for name in REPORT_OUTPUTS}
     durations = days_between(dm.select("usubjid", "updated_at", "rfstdtc", "rfendtc"), "rfstdtc", "rfendtc")
     first = {"age_by_race": mean_by(dm, "race", "age", "avg_age"),
              "cohort": shift_dates(cohort(dm), "brthdt"), "durations": durations}
     # The three tables read the source independently; write them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(first)) as pool:
-        list(pool.map(lambda name: write_table(first[name], paths[name]), first))
-    write_table(total(spark.read.parquet(paths["cohort"]), "age", "total_age").coalesce(1), paths["cohort_age_total"])
-    return paths
+        list(pool.map(lambda name: target.write(first[name], name), first))
+    target.write(total(target.read(dm.sparkSession, "cohort"), "age", "total_age").coalesce(1), "cohort_age_total")
+
+
+def write_report_files(dm: DataFrame, target_dir: str) -> dict[str, str]:
+    """Write the report tables under ``target_dir``; returns output -> written path."""
+    target = Namespace(target_dir, suffix="")
+    write_report(dm, target)
+    return {name: target.path(name) for name in REPORT_OUTPUTS}
 
 
 def demographics_report(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write the study A report tables and return one row per output with its row count."""
     target_dir = target_dir or run_dir(spark, "demographics_report")
-    paths = write_report(Study(spark, source_dir).table("dm_a"), target_dir)
+    paths = write_report_files(Study(spark, source_dir).table("dm_a"), target_dir)
     return count_tables(spark, paths, label="output")
 
 

@@ -19,7 +19,11 @@ from ..session import path_join
 
 @dataclass(frozen=True)
 class Namespace:
-    """A folder of Parquet tables addressed by name (``<root>/<name>.parquet`` or ``<root>/<name>``)."""
+    """A folder of Parquet tables addressed by name.
+
+    Deliveries are named ``<name>.parquet``; what the jobs write has no suffix, so read a
+    job's target with ``suffix=""``.
+    """
 
     root: str
     suffix: str = ".parquet"
@@ -28,6 +32,10 @@ class Namespace:
     def path(self, name: str) -> str:
         return path_join(self.root, f"{name}{self.suffix}")
 
+    def write(self, df: DataFrame, name: str) -> None:
+        """Replace the table ``name`` with ``df``."""
+        write_table(df, self.path(name))
+
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         reader = spark.read
         if schema is not None:

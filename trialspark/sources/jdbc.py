@@ -78,7 +78,7 @@ def write_table(df: DataFrame, conn: Mapping[str, str], table: str, *, source_ta
 
 
 class JdbcNamespace:
-    """A database schema read as a namespace of tables, for the jobs in ``trialspark.plans``.
+    """A database schema as a namespace of tables to read and write, for the jobs in ``trialspark.plans``.
 
     ``partitions`` optionally maps a table name to ``(column, lower, upper, n)`` for a
     parallel read; other tables are read by one task.  The column catalog comes from the
@@ -103,6 +103,10 @@ class JdbcNamespace:
             options = {"partition_column": column, "lower_bound": lower, "upper_bound": upper, "num_partitions": n}
         return read_table(spark, self.conn, f"{self.db_schema}.{name}", fetch_size=self.fetch_size, **options)
 
+    def write(self, df: DataFrame, name: str) -> None:
+        """Replace the table ``name`` of this schema, which ``df`` must not read."""
+        write_table(df, self.conn, f"{self.db_schema}.{name}")
+
     def schema(self, spark: SparkSession, name: str):
         return self.read(spark, name).schema
 

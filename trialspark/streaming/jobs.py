@@ -6,22 +6,21 @@ row land in the target exactly once across stops and restarts.  Jobs run with th
 ``availableNow`` trigger (consume what has arrived, then stop), which suits scheduled
 runs; pass ``trigger={"processingTime": "1 minute"}`` for a continuously running job.
 
-Stateful jobs keep their state in the checkpoint, in the RocksDB state store unless the
-session names another provider: RocksDB keeps large state (every vendor event id ever
-seen) on local disk instead of executor memory.  A checkpoint keeps the provider it was
-created with.
+The one stateful job, de-duplication, keeps its state in the checkpoint, in the RocksDB
+state store unless the session names another provider: RocksDB keeps large state (every
+vendor event id ever seen) on local disk instead of executor memory.  A checkpoint keeps
+the provider it was created with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ..operators.harmonize import pad_to_schema
@@ -75,10 +74,21 @@ STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Choose the RocksDB state store for new checkpoints, unless the session already chose one."""
-    if spark.conf.get(STATE_STORE_KEY, None) is None:
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside use the RocksDB state store, unless the session chose another.
+
+    A stream copies the session's settings when it starts, so the caller's other streams
+    are not affected.
+    """
+    chosen = spark.conf.get(STATE_STORE_KEY, None) is not None
+    if not chosen:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE_KEY)
 
 
 # ---------------------------------------------------------------- masking and unification
@@ -108,39 +118,31 @@ def stream_unified(spark: SparkSession, feeds: Mapping[str, Feed], schema, targe
 
 # ---------------------------------------------------------------- feed monitors
 
-def _running_count():
-    # A closure, so the function reaches Python workers by value.
-    def update(key, batches, state):
-        n = state.get[0] if state.exists else 0
-        for pdf in batches:
-            n += len(pdf)
-        state.update((n,))
-        yield pd.DataFrame({"onset_date": [key[0]], "aedecod": [key[1]], "n_events": [n]})
-
-    return update
+DAILY_COUNTS = "onset_date date, aedecod string, n_events long"
 
 
 def stream_daily_counts(spark: SparkSession, feed: Feed, target: str, checkpoint: str,
                         trigger: Mapping | None = None) -> str:
-    """Keep a running event count per (onset date, coded term), late rows included.
+    """Count events per (onset date, coded term) as they arrive, late rows included.
 
-    No watermark is set, so no row is ever dropped for lateness; the state holds one
-    counter per (day, term), which stays small.  Each micro-batch appends the new totals
-    of the groups it touched; :func:`read_daily_counts` takes the latest total per group.
+    Each micro-batch is counted on its own and written under its number, so a batch that
+    is run again after a stop replaces its counts instead of adding to them.  No state is
+    kept and no row is ever too late; :func:`read_daily_counts` adds the batches up.
     """
-    use_rocksdb_state(spark)
+    def write_counts(batch: DataFrame, number: int) -> None:
+        counts = batch.groupBy("onset_date", "aedecod").agg(F.count(F.lit(1)).alias("n_events"))
+        counts.write.mode("overwrite").parquet(path_join(target, f"batch={number}"))
+
     events = feed.read(spark).select(F.col("aestdt").alias("onset_date"), "aedecod")
-    counts = events.groupBy("onset_date", "aedecod").applyInPandasWithState(
-        _running_count(), "onset_date date, aedecod string, n_events long", "n long", "append",
-        GroupStateTimeout.NoTimeout)
-    await_all([start_append(counts, target, checkpoint, trigger)], trigger)
+    writer = events.writeStream.foreachBatch(write_counts).option("checkpointLocation", checkpoint)
+    await_all([writer.trigger(**(trigger or {"availableNow": True})).start()], trigger)
     return target
 
 
 def read_daily_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Current count per (onset date, coded term): the largest running total appended."""
-    return (spark.read.parquet(target).groupBy("onset_date", "aedecod")
-            .agg(F.max("n_events").alias("n_events")))
+    """Current count per (onset date, coded term), over all batches written so far."""
+    return (spark.read.schema(DAILY_COUNTS).parquet(target).groupBy("onset_date", "aedecod")
+            .agg(F.sum("n_events").alias("n_events")))
 
 
 def late_condition(lag_days: int = 30):
@@ -163,7 +165,8 @@ def stream_quarantine(spark: SparkSession, feed: Feed, target_dir: str, checkpoi
 def stream_dedup(spark: SparkSession, feed: Feed, key: str, target: str, checkpoint: str,
                  trigger: Mapping | None = None) -> str:
     """Append each key's first-seen row only; seen keys are remembered in the checkpoint's state."""
-    use_rocksdb_state(spark)
     first_seen = feed.read(spark).dropDuplicates([key])
-    await_all([start_append(first_seen, target, checkpoint, trigger)], trigger)
+    with rocksdb_state(spark):
+        query = start_append(first_seen, target, checkpoint, trigger)
+    await_all([query], trigger)
     return target
