@@ -34,14 +34,14 @@ SELECT CAST(sum(age) AS BIGINT) AS total_age FROM dm_a WHERE age > 70 AND race =
 """
 
 # Text read as a date: yyyy-mm-dd prefix (time ignored) or exactly yyyy-mm (1st of the month).
-_ISO_DATE = """CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+ISO_DATE_SQL = """CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
        THEN CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') AS DATE)
      WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}$')
        THEN CAST(try_strptime({c} || '-01', '%Y-%m-%d') AS DATE) END"""
 
 PARTICIPATION_DAYS_SQL = f"""
 SELECT usubjid, updated_at, rfstdtc, rfendtc,
-       CAST(date_diff('day', {_ISO_DATE.format(c='rfstdtc')}, {_ISO_DATE.format(c='rfendtc')}) AS INTEGER) AS date_diff
+       CAST(date_diff('day', {ISO_DATE_SQL.format(c='rfstdtc')}, {ISO_DATE_SQL.format(c='rfendtc')}) AS INTEGER) AS date_diff
 FROM dm_a
 """
 
@@ -58,7 +58,7 @@ NEGATIVE_PARTICIPATION_DAYS_SQL = f"""
 WITH {LATEST_DM_A_CTE}
 SELECT * FROM (
   SELECT usubjid, siteid, rfstdtc, rfendtc,
-         CAST(date_diff('day', {_ISO_DATE.format(c='rfstdtc')}, {_ISO_DATE.format(c='rfendtc')}) AS INTEGER) AS date_diff
+         CAST(date_diff('day', {ISO_DATE_SQL.format(c='rfstdtc')}, {ISO_DATE_SQL.format(c='rfendtc')}) AS INTEGER) AS date_diff
   FROM latest) WHERE date_diff < 0
 """
 
