@@ -1,6 +1,7 @@
 """Languages, personal data, licences and secrets on texts made up for the tests."""
 
 import random
+import re
 
 import pytest
 
@@ -56,3 +57,19 @@ def test_secrets(spark):
     texts = table(spark, {1: f"é password: hunter22 and {made_up()}", 2: "read customer_order_total_2 now", 3: None, 4: "token=abc:abcdefgh"})
     found = {r["doc_id"]: [(s["kind"], s["start"]) for s in r["secrets"]] for r in secrets.find_secrets(texts, ratios).collect()}
     assert found == {1: [("assign", 2), ("random", 25)], 2: [], 3: [], 4: []}
+
+
+def test_secrets_in_long_texts(spark):
+    # Made-up credentials, in lines that fill several pieces, and one line longer than a piece.
+    lines = [f"é filler {i} token = value{i:06d}" for i in range(2000)] + ["x " * 9000 + "password: hunter22"]
+    text = "\n".join(lines)
+    found = secrets.find_secrets(table(spark, {1: text}), [0.0] * len(secrets.LETTERS) ** 2).first()["secrets"]
+    assert [(s["start"], s["end"]) for s in found] == [m.span() for m in re.finditer(r"token = value[0-9]+|password: hunter22", text)]
+
+
+def test_many_licence_notices_in_one_text():
+    text = b"filler licensed under the mit license or gpl 2 " * 20_000
+    found = licenses.scan(text)
+    assert [w for w, _ in found["phrases"]] == [9 * i + 4 for i in range(20_000)]
+    assert [(n["label"], n["first"]) for n in found["licenses"][:2]] == [("mit", 1), ("gpl-2.0", 7)]
+    assert len(found["licenses"]) == 40_000

@@ -8,6 +8,7 @@ the two is high enough. Training and scanning are DataFrame operations throughou
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ KINDS = ["assign", "access", "hex", "random"]
 # Strings that the character models judge, and the plain identifiers they are compared with.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}"
+# Whole lines of together some thousand characters, or one longer line.
+PIECE = r"(?s:.{1,8192})[^\n]*\n?"
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # About this many documents are read for training.
 SAMPLE_DOCUMENTS = 5_000
@@ -49,9 +52,14 @@ def _located(text: Column, matches: Column) -> Column:
     return F.aggregate(matches, first, step, lambda state: state["starts"])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _spans(kind: str, text: Column, pattern: str) -> Column:
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.zip_with(matches, _located(text, matches), lambda match, start: _entry(kind, start, match, F.lit(1.0)))
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                 lambda matches: F.zip_with(matches, _located(text, matches), lambda match, start: _entry(kind, start, match, F.lit(1.0))))
 
 
 def _pairs(strings: Column) -> Column:
@@ -92,22 +100,20 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     return secrets.unionByName(plain)
 
 
-def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """Add ``secrets``: spans (``kind``, ``start``, ``end``, ``score``) by start, then kind.
+def _fixed(text: Column) -> Column:
+    """Spans of the fixed patterns."""
+    def assigned(matches: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))
+        found = F.zip_with(F.arrays_zip(matches.alias("match"), values.alias("value")), _located(text, matches),
+                           lambda m, start: F.when(F.length(m["value"]) >= 6, _entry("assign", start, m["match"], F.lit(1.0))))
+        return F.filter(found, lambda s: s.isNotNull())
+
+    return F.concat(_once(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(0)), assigned), _spans("access", text, ACCESS), _spans("hex", text, HEX))
 
-    Offsets are code points, ends exclusive. Fixed patterns score 1; a string found by the
-    character models scores between 0.5 and 1 and is left out where a fixed pattern already
-    covers it. A null or empty text has no spans.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    matches = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))
-    assigned = F.zip_with(F.arrays_zip(matches.alias("match"), values.alias("value")), _located(text, matches),
-                          lambda m, start: F.when(F.length(m["value"]) >= 6, _entry("assign", start, m["match"], F.lit(1.0))))
-    fixed = F.concat(F.filter(assigned, lambda s: s.isNotNull()), _spans("access", text, ACCESS), _spans("hex", text, HEX))
 
+def _judged(text: Column, ratios: list[float]) -> Column:
+    """Spans that look random to the character models."""
     table, size = F.lit(ratios), len(LETTERS)
-    candidates = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
 
     def ratio(string: Column) -> Column:
         code = lambda i: F.call_function("locate", F.substring(string, i, F.lit(1)), F.lit(LETTERS))
@@ -115,13 +121,36 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
         total = F.aggregate(steps, F.lit(0.0), lambda sum_, i: sum_ + F.element_at(table, (code(i) - 1) * size + code(i + 1)))
         return total / (F.length(string) - 1)
 
-    judged = F.zip_with(candidates, _located(text, candidates),
-                        lambda s, start: F.when(s.rlike("[0-9]") & s.rlike("[A-Za-z]"), _entry("random", start, s, 1 / (1 + F.exp(F.lit(LEAST_RATIO) - ratio(s))))))
-    docs = docs.withColumns({"__fixed": fixed, "__judged": F.filter(judged, lambda s: s["score"] >= 0.5)})
-    free = F.filter("__judged", lambda s: ~F.exists("__fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
+    def scored(candidates: Column) -> Column:
+        return F.zip_with(candidates, _located(text, candidates),
+                          lambda s, start: F.when(s.rlike("[0-9]") & s.rlike("[A-Za-z]"), _entry("random", start, s, 1 / (1 + F.exp(F.lit(LEAST_RATIO) - ratio(s))))))
+
+    return F.filter(_once(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), scored), lambda s: s["score"] >= 0.5)
+
+
+def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """Add ``secrets``: spans (``kind``, ``start``, ``end``, ``score``) by start, then kind.
+
+    Offsets are code points, ends exclusive. Fixed patterns score 1; a string found by the
+    character models scores between 0.5 and 1 and is left out where a fixed pattern already
+    covers it. A null or empty text has no spans. Texts are searched in pieces of whole
+    lines, which no match crosses, so that the time taken grows with a text's length only.
+    """
+    def of_piece(piece: Column) -> Column:
+        free = lambda fixed: F.filter(_judged(piece, ratios), lambda s: ~F.exists(fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
+        return F.array_sort(_once(_fixed(piece), lambda fixed: F.concat(fixed, free(fixed))))
+
     kinds = F.array(*map(F.lit, KINDS))
-    named = F.transform(F.array_sort(F.concat("__fixed", free)), lambda s: F.struct(kinds[s["place"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))
-    return docs.withColumn("secrets", named).drop("__fixed", "__judged")
+    named = lambda s, before: F.struct(kinds[s["place"]].alias("kind"), (s["start"] + before).alias("start"), (s["end"] + before).alias("end"), s["score"].alias("score"))
+    none = F.array().cast("array<struct<kind: string, start: bigint, end: bigint, score: double>>")
+
+    def step(state: Column, piece: Column) -> Column:
+        found = F.transform(of_piece(piece), lambda s: named(s, state["before"]))
+        return F.struct((state["before"] + F.length(piece)).alias("before"), F.concat(state["spans"], found).alias("spans"))
+
+    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PIECE), F.lit(0))
+    first = F.struct(F.lit(0).cast("long").alias("before"), none.alias("spans"))
+    return docs.withColumn("secrets", F.aggregate(pieces, first, step, lambda state: state["spans"]))
 
 
 def spans_text(spans: Column) -> Column:
