@@ -9,7 +9,9 @@ dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -99,26 +101,33 @@ FIXED = {label: re.compile(f"(?<![^ ]){phrase}(?![^ ])".encode()) for phrase, la
 
 
 def detect(words: bytes, present: set[bytes]) -> list[tuple[int, int, str, float]]:
-    """Start, end, label and score of each licence in ``words``, by priority; ``present`` are its keywords."""
+    """Start, end, label and score of each licence in ``words``, by place; ``present`` are its keywords."""
     kept: list[tuple[int, int, str, float]] = []
+    starts: list[int] = []
+    reach: list[int] = []  # the furthest end of the matches up to each start
     for rule in RULES:
         if rule.keyword in present:
-            for match in rule.pattern.finditer(words):
-                if not any(a <= match.start() and match.end() <= b for a, b, _, _ in kept):
-                    kept.append((*match.span(), rule.label, rule.score))
+            spans = [m.span() for m in rule.pattern.finditer(words)]
+            new = [(a, b, rule.label, rule.score) for a, b in spans if not (i := bisect_right(starts, a)) or reach[i - 1] < b]
+            if new:
+                kept = sorted(kept + new)
+                starts, reach = [k[0] for k in kept], list(accumulate((k[1] for k in kept), max))
     return kept
 
 
 def scan(text: bytes) -> dict:
     """Licences in a lower-cased UTF-8 text; places are numbers of words from 0."""
     present = set(ANY_KEYWORD.findall(text))
-    if not present:
+    words = BETWEEN.sub(b" ", text).strip() if present else b""
+    phrases = [(m.start(), label) for label, pattern in FIXED.items() for m in pattern.finditer(words)]
+    notices = detect(words, present)
+    if not phrases and not notices:
         return {"phrases": [], "licenses": []}
-    words = BETWEEN.sub(b" ", text).strip()
-    at = lambda place: words.count(b" ", 0, place)
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+    at = lambda place: int(np.searchsorted(spaces, place))
     return {
-        "phrases": sorted((at(m.start()), label) for label, pattern in FIXED.items() for m in pattern.finditer(words)),
-        "licenses": [{"label": label, "first": at(a), "last": at(b), "score": score} for a, b, label, score in detect(words, present)],
+        "phrases": sorted((at(start), label) for start, label in phrases),
+        "licenses": [{"label": label, "first": at(a), "last": at(b), "score": score} for a, b, label, score in notices],
     }
 
 
