@@ -78,6 +78,13 @@ def test_boilerplate_lines_go_and_depleted_documents_with_them(spark):
     assert all(notice not in text for text in out.values())
 
 
+def test_pages_full_of_boilerplate_go(spark):
+    common = [prose(6) for _ in range(30)]
+    hollow = [(i, "\n".join([*RANDOM.sample(common, 30), prose(5)])) for i in range(60)]
+    good = [(100 + i, prose(30)) for i in range(5)]
+    assert {r["doc_id"]: r["text"] for r in quality.clean(table(spark, hollow + good)).collect()} == dict(good)
+
+
 def test_quality_counts_by_brute_force(spark):
     text = "a b c d e f g h x a b c d e f g h\n#tag 50% é\n \n#tag 50% é\n"
     row = quality.judged(quality.profiled(table(spark, [(1, text)]))).collect()[0]

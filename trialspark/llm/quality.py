@@ -2,8 +2,8 @@
 
 Every line is normalised and coded. Lines that more documents of a host share than the
 limits allow are boilerplate and are removed; a document that loses most of its words this
-way is rejected. Documents count as different only if they differ around the line, so that
-copies of one good document do not make its lines boilerplate.
+way is rejected. Whole copies are one document, so that copies of a good document do not
+make its lines boilerplate.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from trialspark.llm.corpus import map_texts, read_documents, run_codes, runs, sc
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # per cent of words in windows that occur again
 WINDOW_WORDS = 8
-# A line is boilerplate if more than this many documents of a host, and this share of them, have it.
+# A line is boilerplate if more than this many different documents of a host, and this share of all, have it.
 LINE_DOCUMENTS, LINE_SHARE = 20, 0.05
 # A document is depleted if fewer than LEAST_WORDS, and at most this share of its words, remain.
 LEAST_REMAINING = 0.5
@@ -28,8 +28,8 @@ NEWLINE = np.arange(256) == 10
 CHARACTER = np.arange(256) & 0xC0 != 0x80  # first bytes of code points
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-          "lines array<struct<number: int, code: bigint, words: int, context: bigint>>")
+FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, digest long, "
+          "lines array<struct<number: int, code: bigint, words: int>>")
 
 
 def _repeats(codes: np.ndarray, of: np.ndarray, earlier: bool) -> np.ndarray:
@@ -67,17 +67,11 @@ def profile(texts: pa.Array) -> list[pa.Array]:
     breaks = np.concatenate([[0], np.cumsum(NEWLINE[data])]) if len(data) else np.zeros(1, np.int64)
     per_text = np.bincount(line_of, minlength=len(texts))
     list_offsets = np.concatenate([[0], np.cumsum(per_text)])
-    context = codes
-    if len(codes):
-        begin = list_offsets[:-1][per_text > 0]
-        spread = lambda least: np.repeat(least, per_text[per_text > 0])
-        least = spread(np.minimum.reduceat(codes, begin))
-        second = spread(np.minimum.reduceat(np.where(codes == least, np.uint64(1) << np.uint64(63), codes), begin))
-        context = np.where(codes == least, second, least)
+    digests = run_codes(codes, list_offsets[:-1], list_offsets[1:])
     lines = pa.StructArray.from_arrays(
         [pa.array((breaks[line_start] - breaks[offsets[line_of]]).astype(np.int32)), pa.array(codes.astype(np.int64)),
-         pa.array((stop - first).astype(np.int32)), pa.array(context.view(np.int64))], names=["number", "code", "words", "context"])
-    return [*map(pa.array, (n_words, sums((CHARACTER & ~BLANK)[data]), sums(SYMBOL[data]), n_dup, n_repeat)),
+         pa.array((stop - first).astype(np.int32))], names=["number", "code", "words"])
+    return [*map(pa.array, (n_words, sums((CHARACTER & ~BLANK)[data]), sums(SYMBOL[data]), n_dup, n_repeat, digests.view(np.int64))),
             pa.ListArray.from_arrays(pa.array(list_offsets.astype(np.int32)), lines)]
 
 
@@ -88,10 +82,12 @@ def judged(profiles: DataFrame) -> DataFrame:
     and the columns of ``profile``.
     """
     host = F.coalesce("source", F.lit(""))
-    lines = profiles.select("row_id", host.alias("host"), F.inline("lines"))
-    shared = lines.select("host", "code", "context").distinct().groupBy("host", "code").count().where(F.col("count") > LINE_DOCUMENTS)
+    different = profiles.groupBy(host.alias("host"), "digest").agg(F.min("row_id").alias("row_id")).select("row_id")
+    codes = profiles.select("row_id", host.alias("host"), F.array_distinct("lines.code").alias("codes")).join(different, "row_id", "left_semi")
+    shared = codes.select("host", F.explode("codes").alias("code")).groupBy("host", "code").count().where(F.col("count") > LINE_DOCUMENTS)
     hosts = profiles.groupBy(host.alias("host")).agg(F.count("*").alias("documents"))
     boilerplate = shared.join(hosts, "host").where(F.col("count") > LINE_SHARE * F.col("documents")).select("host", "code")
+    lines = profiles.select("row_id", host.alias("host"), F.inline("lines"))
     losses = lines.join(boilerplate, ["host", "code"]).groupBy("row_id").agg(F.sum("words").alias("lost"), F.collect_list("number").alias("removed"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
