@@ -78,11 +78,12 @@ def test_boilerplate_lines_go_and_depleted_documents_with_them(spark):
     assert all(notice not in text for text in out.values())
 
 
-def test_pages_full_of_boilerplate_go(spark):
+def test_boilerplate_is_found_on_pages_full_of_it_and_on_large_hosts(spark):
     common = [prose(6) for _ in range(30)]
     hollow = [(i, "\n".join([*RANDOM.sample(common, 30), prose(5)])) for i in range(60)]
-    good = [(100 + i, prose(30)) for i in range(5)]
-    assert {r["doc_id"]: r["text"] for r in quality.clean(table(spark, hollow + good)).collect()} == dict(good)
+    good = [(100 + i, f"{prose(30)}\nReferences\n{prose(5)}") for i in range(1500)]
+    out = {r["doc_id"]: r["text"] for r in quality.clean(table(spark, hollow + good)).collect()}
+    assert out == dict(good)
 
 
 def test_quality_counts_by_brute_force(spark):

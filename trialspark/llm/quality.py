@@ -1,9 +1,10 @@
 """Quality rules: repetition within a text, and lines that a host repeats across documents.
 
-Every line is normalised and coded. Lines that more documents of a host share than the
-limits allow are boilerplate and are removed; a document that loses most of its words this
-way is rejected. Whole copies are one document, so that copies of a good document do not
-make its lines boilerplate.
+Every line is normalised and coded. A line that more than ``LINE_DOCUMENTS`` different
+documents of a host have is boilerplate, however large the host is; a document with little
+besides such lines is rejected, and the others lose them. Short lines, which also recur by
+chance ("References", "Thank you."), count in that verdict but stay in the text. Whole copies
+are one document, so that copies of a good document do not make its lines boilerplate.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from trialspark.llm.corpus import map_texts, read_documents, run_codes, runs, sc
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # per cent of words in windows that occur again
 WINDOW_WORDS = 8
-# A line is boilerplate if more than this many different documents of a host, and this share of all, have it.
-LINE_DOCUMENTS, LINE_SHARE = 20, 0.05
+# A line is boilerplate if more than this many different documents of a host have it.
+LINE_DOCUMENTS = 20
+# Boilerplate with fewer bytes than this, blanks aside, is left in the texts that are kept.
+LEAST_LINE = 20
 # A document is depleted if fewer than LEAST_WORDS, and at most this share of its words, remain.
 LEAST_REMAINING = 0.5
 
@@ -29,7 +32,7 @@ CHARACTER = np.arange(256) & 0xC0 != 0x80  # first bytes of code points
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, digest long, "
-          "lines array<struct<number: int, code: bigint, words: int>>")
+          "lines array<struct<number: int, code: bigint, words: int, size: int>>")
 
 
 def _repeats(codes: np.ndarray, of: np.ndarray, earlier: bool) -> np.ndarray:
@@ -68,15 +71,16 @@ def profile(texts: pa.Array) -> list[pa.Array]:
     per_text = np.bincount(line_of, minlength=len(texts))
     list_offsets = np.concatenate([[0], np.cumsum(per_text)])
     digests = run_codes(codes, list_offsets[:-1], list_offsets[1:])
+    size = np.concatenate([[0], np.cumsum(ends - starts)])
     lines = pa.StructArray.from_arrays(
         [pa.array((breaks[line_start] - breaks[offsets[line_of]]).astype(np.int32)), pa.array(codes.astype(np.int64)),
-         pa.array((stop - first).astype(np.int32))], names=["number", "code", "words"])
+         pa.array((stop - first).astype(np.int32)), pa.array((size[stop] - size[first]).astype(np.int32))], names=["number", "code", "words", "size"])
     return [*map(pa.array, (n_words, sums((CHARACTER & ~BLANK)[data]), sums(SYMBOL[data]), n_dup, n_repeat, digests.view(np.int64))),
             pa.ListArray.from_arrays(pa.array(list_offsets.astype(np.int32)), lines)]
 
 
 def judged(profiles: DataFrame) -> DataFrame:
-    """Add ``base_failed``, ``kept`` and ``removed`` (numbers of boilerplate lines, null if none).
+    """Add ``base_failed``, ``kept`` and ``removed`` (numbers of the lines to take out, null or empty if none).
 
     ``profiles`` has a unique ``row_id``, the host in ``source`` (null is a host of its own)
     and the columns of ``profile``.
@@ -84,11 +88,10 @@ def judged(profiles: DataFrame) -> DataFrame:
     host = F.coalesce("source", F.lit(""))
     different = profiles.groupBy(host.alias("host"), "digest").agg(F.min("row_id").alias("row_id")).select("row_id")
     codes = profiles.select("row_id", host.alias("host"), F.array_distinct("lines.code").alias("codes")).join(different, "row_id", "left_semi")
-    shared = codes.select("host", F.explode("codes").alias("code")).groupBy("host", "code").count().where(F.col("count") > LINE_DOCUMENTS)
-    hosts = profiles.groupBy(host.alias("host")).agg(F.count("*").alias("documents"))
-    boilerplate = shared.join(hosts, "host").where(F.col("count") > LINE_SHARE * F.col("documents")).select("host", "code")
+    boilerplate = codes.select("host", F.explode("codes").alias("code")).groupBy("host", "code").count().where(F.col("count") > LINE_DOCUMENTS).select("host", "code")
     lines = profiles.select("row_id", host.alias("host"), F.inline("lines"))
-    losses = lines.join(boilerplate, ["host", "code"]).groupBy("row_id").agg(F.sum("words").alias("lost"), F.collect_list("number").alias("removed"))
+    long = F.when(F.col("size") >= LEAST_LINE, F.col("number"))
+    losses = lines.join(boilerplate, ["host", "code"]).groupBy("row_id").agg(F.sum("words").alias("lost"), F.collect_list(long).alias("removed"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     depleted = (left < LEAST_WORDS) & (left <= LEAST_REMAINING * F.col("n_words"))
