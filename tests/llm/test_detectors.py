@@ -25,6 +25,16 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in languages.identify(texts, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize(("before", "account", "after"), [  # published sample accounts, which belong to nobody
+    ("", "AT61 1904 3002 3457 3201", " BIC OPSKATWW"),
+    ("to ", "ES91 2100 0418 4502 0005 1332", " BIC: CAIXESBB"),
+    ("REF AB12 3456 ", "DE89370400440532013000", " 2024 EUR"),
+    ("", "NO93 8601 1117 947", " OSLO"),
+])
+def test_accounts_end_where_their_country_says(before, account, after):
+    assert pii.ibans(before + account + after) == [(len(before), len(before) + len(account))]
+
+
 @pytest.mark.parametrize(("text", "kinds"), [
     ("write to ann@example.org or 10.0.0.255", ["email", "ip"]),  # made-up addresses and numbers
     ("card 4111 1111 1111 1111, phone +44 20 7946 0958", ["card", "phone"]),

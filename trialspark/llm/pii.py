@@ -19,7 +19,17 @@ NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})")
+# An account of each length, in groups of four.
+IBAN = {n: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + r"\b") for n in range(35, 11, -1)}
+# Countries by the length of their accounts.
+COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD FK", 19: "MK SI", 20: "AT BA EE KZ LT LU XK MN", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL OM SO", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+LENGTH = {country: n for n, countries in COUNTRIES.items() for country in countries.split()}
 SSN = re.compile(r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b")
 # Words near a span that make its kind likelier.
 CONTEXT = {
@@ -62,6 +72,23 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def ibans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every account with a valid checksum.
+
+    Its country tells where an account ends, as capitals or digits may follow it; for a
+    country that is not listed, the longest valid account counts.
+    """
+    found, free = [], 0
+    for match in ACCOUNT.finditer(text):
+        start = match.start()
+        lengths = [LENGTH[match[0][:2]]] if match[0][:2] in LENGTH else IBAN
+        ends = (m.end() for n in lengths if start >= free and (m := IBAN[n].match(text, start)) and mod_97(m[0].replace(" ", "")))
+        if end := next(ends, None):
+            found.append((start, end))
+            free = end
+    return found
+
+
 def spans(text: str) -> list[Span]:
     """All spans of personal data in ``text`` by start, then kind; offsets are code points."""
     digits = lambda s: re.sub("[^0-9]", "", s)
@@ -70,7 +97,7 @@ def spans(text: str) -> list[Span]:
     proposed += [("card", *m.span()) for m in CARD.finditer(text) if 14 <= len(d := digits(m[0])) <= 19 and luhn(d)]
     if "+" in text:
         proposed += [("phone", *m.span()) for m in PHONE.finditer(text) if 10 <= len(digits(m[0])) <= 15]
-    proposed += [("iban", *m.span()) for m in IBAN.finditer(text) if mod_97(m[0].replace(" ", ""))]
+    proposed += [("iban", *span) for span in ibans(text)]
     proposed += [("ssn", *m.span()) for m in SSN.finditer(text)]
     found = []
     for kind, start, end in proposed:
