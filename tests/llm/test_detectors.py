@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from trialspark.llm import languages, licenses, pii, secrets
+from trialspark.llm import languages, license_wordings, licenses, pii, secrets
 
 COLUMNS = "doc_id long, text string, lang string, score string"
 
@@ -77,6 +77,32 @@ def test_secrets_in_long_texts(spark):
     assert [(s["start"], s["end"]) for s in found] == [m.span() for m in re.finditer(r"token = value[0-9]+|password: hunter22", text)]
 
 
+BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+
+
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Permission is hereby granted, free of charge", {"mit"}),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation", {"bsl-1.0"}),
+    (BSD, {"bsd"}),
+    (BSD + "... Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived from this software", {"bsd-3-clause"}),
+    ("the GNU Lesser General Public License as published by the Free Software Foundation; either\n# version 2.1 of the License", {"lgpl-2.1"}),
+    ("GNU Lesser General Public License as published by", {"lgpl"}),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above\n"
+     " * copyright notice and this permission notice appear in all copies.", {"isc"}),
+    ("SPDX-License-Identifier: MIT", {"mit"}),
+    ("SPDX-License-Identifier: MIT-0", {"mit-0"}),
+    ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR Apache-2.0\n", {"gpl-2.0", "apache-2.0"}),
+    ('"license": "ISC",', {"isc"}),
+    ("They had permission to hold a license with conditions.", set()),
+])
+def test_licences_are_known_by_their_words(text, labels):
+    assert {n["label"] for n in licenses.scan(text.lower().encode())["licenses"]} == labels
+
+
+def test_licence_sentences_contain_their_keyword():
+    assert not [sentence for _, _, keyword, sentence in license_wordings.SENTENCES if keyword not in re.findall("[a-z0-9]+", sentence)]
+
+
 def test_many_licence_notices_in_one_text():
     text = b"filler licensed under the mit license or gpl 2 " * 20_000
     found = licenses.scan(text)

@@ -1,8 +1,8 @@
 """Licence notices by ordered signature rules.
 
-Each licence has a few names; with the ways in which notices mention a licence they make
-some hundred patterns, ordered by how sure a match is. A pattern runs only where its keyword
-occurs. Of overlapping matches, one that lies within a match of higher or equal priority is
+Licences are known by SPDX identifiers, by sentences of their own texts and notices, and by
+names with the ways in which notices mention them. The patterns are ordered by how sure a
+match is, and one runs only where its keyword occurs. Of overlapping matches, one that lies within a match of higher or equal priority is
 dropped.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialspark.llm.corpus import map_texts, read_documents, runs, text_bytes
+from trialspark.llm.license_wordings import SENTENCES, SPDX
 
 # Phrases that always count, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -76,7 +78,10 @@ GENERIC = {"all-rights-reserved": ("all rights reserved", 0.5), "proprietary": (
 
 INSIDE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 BETWEEN = re.compile(rb"[^0-9a-z\x80-\xff]+")
-KEYWORDS = sorted({re.match("[a-z0-9]+", n)[0] for names in [*NAMES.values(), PHRASES, [g[0] for g in GENERIC.values()]] for n in names})
+# Words before an identifier, as in source files and package descriptions.
+DECLARING = {"license", "licence", "licenses"}
+KEYWORDS = sorted({re.match("[a-z0-9]+", n)[0] for names in [*NAMES.values(), PHRASES] for n in names} | {re.match("[a-z0-9]+", g[0])[0] for g in GENERIC.values()}
+                  | {keyword for _, _, keyword, _ in SENTENCES} | DECLARING)
 ANY_KEYWORD = re.compile(rb"(?<![0-9a-z\x80-\xff])(?:" + "|".join(KEYWORDS).encode() + rb")(?![0-9a-z\x80-\xff])")
 
 
@@ -90,28 +95,52 @@ class Rule:
     score: float
 
 
-def _rule(label: str, name: str, mention: str, score: float) -> Rule:
+def _rule(label: str, name: str, mention: str, score: float, keyword: str | None = None) -> Rule:
     whole = "(?<![^ ])" + mention.replace("{}", f"(?:{name})") + "(?![^ ])"
-    return Rule(label, re.match("[a-z0-9]+", name)[0].encode(), re.compile(whole.encode()), score)
+    return Rule(label, (keyword or re.match("[a-z0-9]+", name)[0]).encode(), re.compile(whole.encode()), score)
 
 
 RULES = [_rule(label, name, mention, score) for mention, score in MENTIONS.items() for label, names in NAMES.items() for name in names]
 RULES += [_rule(label, phrase, "{}", score) for label, (phrase, score) in GENERIC.items()]
+RULES += [_rule(label, sentence, "{}", score, keyword) for score, label, keyword, sentence in SENTENCES]
+RULES.sort(key=lambda rule: -rule.score)
+IDENTIFIERS = {BETWEEN.sub(b" ", name.lower().encode()): label for name, label in SPDX.items()}
+_ANY = b"(?:" + b"|".join(sorted(IDENTIFIERS, key=len, reverse=True)) + b")(?![^ ])"
+IDENTIFIER = re.compile(b"(?<![^ ])" + _ANY)
+# One identifier or several, joined by operators or only listed; an exception may follow each.
+DECLARED = re.compile(b"(?<![^ ])(spdx license identifier|licen[cs]es?) (" + _ANY + b"(?:(?: with(?: [a-z0-9]+){1,6}?)?(?: or| and)? " + _ANY + b")*)")
 FIXED = {label: re.compile(f"(?<![^ ]){phrase}(?![^ ])".encode()) for phrase, label in PHRASES.items()}
 
 
+def declared(words: bytes) -> list[tuple[int, int, str, float]]:
+    """Start, end, label and score of each licence that is named by its identifier."""
+    found = []
+    for match in DECLARED.finditer(words):
+        names = list(IDENTIFIER.finditer(words, match.start(2), match.end(2)))
+        score = 1.0 if match[1].startswith(b"spdx") else 0.9
+        found += [(name.start() if i else match.start(), name.end(), IDENTIFIERS[name[0]], score) for i, name in enumerate(names)]
+    return found
+
+
+def matches(words: bytes, present: set[bytes]) -> Iterator[list[tuple[int, int, str, float]]]:
+    """What each pattern finds, surest first."""
+    if not present.isdisjoint(word.encode() for word in DECLARING):
+        yield declared(words)
+    for rule in RULES:
+        if rule.keyword in present:
+            yield [(*m.span(), rule.label, rule.score) for m in rule.pattern.finditer(words)]
+
+
 def detect(words: bytes, present: set[bytes]) -> list[tuple[int, int, str, float]]:
     """Start, end, label and score of each licence in ``words``, by place; ``present`` are its keywords."""
     kept: list[tuple[int, int, str, float]] = []
     starts: list[int] = []
     reach: list[int] = []  # the furthest end of the matches up to each start
-    for rule in RULES:
-        if rule.keyword in present:
-            spans = [m.span() for m in rule.pattern.finditer(words)]
-            new = [(a, b, rule.label, rule.score) for a, b in spans if not (i := bisect_right(starts, a)) or reach[i - 1] < b]
-            if new:
-                kept = sorted(kept + new)
-                starts, reach = [k[0] for k in kept], list(accumulate((k[1] for k in kept), max))
+    for found in matches(words, present):
+        new = [m for m in found if not (i := bisect_right(starts, m[0])) or reach[i - 1] < m[1]]
+        if new:
+            kept = sorted(kept + new)
+            starts, reach = [k[0] for k in kept], list(accumulate((k[1] for k in kept), max))
     return kept
 
 
