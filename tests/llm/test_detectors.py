@@ -69,6 +69,16 @@ def test_secrets(spark):
     assert found == {1: [("assign", 2), ("random", 25)], 2: [], 3: [], 4: []}
 
 
+def test_random_strings_without_digits_are_secrets(spark):
+    rng = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    made_up = lambda more="": "".join(rng.choices(letters + more, k=32))  # random strings that open nothing
+    samples = [(True, made_up("0123456789")) for _ in range(300)] + [(False, w) for w in ["customer_order_total", "readNextRecord", "connection-timeout"] * 100]
+    ratios = secrets.train_models(spark.createDataFrame(samples, "secret boolean, text string"))
+    texts = table(spark, {1: f"key {made_up()}", 2: "see customer_order_connection_total"})
+    assert {r["doc_id"]: [(s["kind"], s["start"]) for s in r["secrets"]] for r in secrets.find_secrets(texts, ratios).collect()} == {1: [("random", 4)], 2: []}
+
+
 def test_secrets_in_long_texts(spark):
     # Made-up credentials, in lines that fill several pieces, and one line longer than a piece.
     lines = [f"é filler {i} token = value{i:06d}" for i in range(2000)] + ["x " * 9000 + "password: hunter22"]

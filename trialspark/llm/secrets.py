@@ -32,6 +32,8 @@ SAMPLE_DOCUMENTS = 5_000
 PRIOR = 10
 # Mean log-likelihood ratio per character pair from which a string counts as random.
 LEAST_RATIO = 0.7
+# The same for strings without digits, which are more often names.
+LEAST_RATIO_LETTERS = 2.0
 
 
 def _entry(kind: str, start: Column, text: Column, score: Column) -> Column:
@@ -121,9 +123,11 @@ def _judged(text: Column, ratios: list[float]) -> Column:
         total = F.aggregate(steps, F.lit(0.0), lambda sum_, i: sum_ + F.element_at(table, (code(i) - 1) * size + code(i + 1)))
         return total / (F.length(string) - 1)
 
+    least = lambda s: F.when(s.rlike("[0-9]"), LEAST_RATIO).otherwise(LEAST_RATIO_LETTERS)
+
     def scored(candidates: Column) -> Column:
         return F.zip_with(candidates, _located(text, candidates),
-                          lambda s, start: F.when(s.rlike("[0-9]") & s.rlike("[A-Za-z]"), _entry("random", start, s, 1 / (1 + F.exp(F.lit(LEAST_RATIO) - ratio(s))))))
+                          lambda s, start: F.when(s.rlike("[A-Za-z]"), _entry("random", start, s, 1 / (1 + F.exp(least(s) - ratio(s))))))
 
     return F.filter(_once(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), scored), lambda s: s["score"] >= 0.5)
 
