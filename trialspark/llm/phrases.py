@@ -29,7 +29,6 @@ TOP = 2_000
 SCALE = 2_000_000
 # About this many different sequences of a slice of texts meet in one hash partition.
 PARTITION_CODES = 4_000_000
-SLICE_BYTES = 8 << 20
 # Bits of the filter that keeps rare phrases from being looked up; its size does not depend on the data.
 FILTER_BITS = 1 << 26
 
@@ -116,7 +115,7 @@ def frequent_codes(docs: DataFrame, least: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text", SLICE_BYTES):
+            for piece in slices(batch, "text"):
                 found = sequences(piece.column("text"), piece.column("language"))[3]
                 codes, counts = distinct(np.concatenate([codes for _, _, codes in found]))
                 # Codes are in order, so a partition is a range of them.
@@ -156,7 +155,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
         for batch in batches:
-            for piece in slices(batch, "text", SLICE_BYTES):
+            for piece in slices(batch, "text"):
                 data, starts, ends, found = sequences(piece.column("text"), piece.column("language"))
                 text, languages = data.tobytes(), piece.column("language")
                 begins = text_bytes(piece.column("text"))[1]
