@@ -2,6 +2,7 @@
 
 import json
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -317,3 +318,48 @@ def test_nightly_refresh_fails_before_any_write(spark, scratch):
     with pytest.raises(ValueError):
         refresh.nightly_trial_refresh(spark, src, target)
     assert not os.path.exists(target)
+
+
+def test_merge_rewrites_only_parts_that_change(spark, scratch):
+    # Made-up events: a later version may move to another month.
+    def load(rows):
+        df = spark.createDataFrame(rows, "id int, month string, version int")
+        return L.merge_latest(df, scratch, ["id"], "version", part=F.col("month"))
+
+    def folders():
+        log = [json.loads(r[0]) for r in spark.read.text(f"{scratch}/_log").collect()]
+        return max(log, key=lambda entry: entry["version"])["parts"]
+
+    assert load([(1, "a", 1), (2, "a", 1), (3, "b", 1), (4, "c", 1), (None, "d", 1)]) == {"a", "b", "c", "d"}
+    before = folders()
+    assert load([(3, "b", 1), (4, "c", 0), (None, "d", 1)]) == set()
+    assert folders() == before
+    assert load([(4, "a", 2), (5, "e", 1), (5, "e", 1)]) == {"a", "c", "e"}
+    assert {p: f for p, f in folders().items() if f == before.get(p)} == {p: before[p] for p in "bd"}
+    assert "c" not in folders()
+    assert rows(L.read_merged(spark, scratch).collect()) == rows([(1, "a", 1), (2, "a", 1), (3, "b", 1), (4, "a", 2), (5, "e", 1), (None, "d", 1)])
+
+
+def test_stopped_merge_leaves_the_old_version_readable(spark, scratch, monkeypatch):
+    df = lambda v: spark.createDataFrame([(1, v)], "id int, version int")
+    L.merge_latest(df(1), scratch, ["id"], "version")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr("trialspark.sources.merged.json", SimpleNamespace(dumps=stop, loads=json.loads))
+    with pytest.raises(RuntimeError):
+        L.merge_latest(df(2), scratch, ["id"], "version")
+    assert L.read_merged(spark, scratch).first()["version"] == 1
+    monkeypatch.undo()
+    L.merge_latest(df(2), scratch, ["id"], "version")
+    assert L.read_merged(spark, scratch).first()["version"] == 2
+
+
+def test_ingest_loads_the_matching_files_of_a_mixed_delivery(spark, scratch):
+    source = spark.read.parquet(os.path.join(data_dir("sf0.001"), "dm_a.parquet"))
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "column_catalog.parquet")).write.parquet(f"{scratch}/column_catalog.parquet")
+    source.write.parquet(f"{scratch}/dm_a.parquet")
+    source.drop("usubjid").write.mode("append").parquet(f"{scratch}/dm_a.parquet")
+    read, loaded, quarantined = L.ingest_table(Study(spark, scratch), "dm_a", f"{scratch}/staging")
+    assert read == source.count() == loaded + quarantined

@@ -13,12 +13,18 @@ exposure; they do not by themselves make data anonymous.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .casts import text_to_decimal
-from .textdates import is_bad_text_date, shift_text_date
+from .textdates import is_bad_text_date, parse_text_date, shift_text_date
+
+# What a rule name does to a column of a given type, where it differs from the plain masks.
+Masks = Mapping[str, Callable[[Column, T.DataType], Column]]
 
 # The rule names a masking rules table may use, exactly as written there.
 KNOWN_MASKS = ("encrypt", "skew", "generalize", "redact", "recode")
@@ -95,8 +101,45 @@ def result_type(rule: str, dtype: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def apply_mask(rule: str, c: Column, dtype: T.DataType) -> Column:
-    """Apply the named mask to a column of type ``dtype``."""
+def keyed_hash(c: Column, key: str) -> Column:
+    """Lower-case hex HMAC-SHA-256 of the value's UTF-8 text under ``key``; NULL for NULL.
+
+    Without the key, ids cannot be guessed by hashing all possible ones. The key's padded
+    forms are constants of the query plan, so do not publish plans.
+    """
+    block = key.encode()
+    block = (block if len(block) <= 64 else hashlib.sha256(block).digest()).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in block)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, c.cast("string").cast("binary")), 256))), 256)
+
+
+def secret_days(subject: Column, key: str) -> Column:
+    """A subject's own number of days, 1 to 365, which only the holder of ``key`` can work out."""
+    return 1 + F.conv(F.substring(keyed_hash(subject, key), 1, 8), 16, 10).cast("long") % 365
+
+
+def move_earlier(c: Column, dtype: T.DataType, days: Column) -> Column:
+    """Move dates and timestamps ``days`` earlier; text dates become ISO text, and other text NULL.
+
+    Unreadable text is not kept, as it could show the true date.
+    """
+    if isinstance(dtype, T.DateType):
+        return F.date_sub(c, days.cast("int"))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.timestamp_add("DAY", -days, c)
+    return F.date_sub(parse_text_date(c.cast("string")), days.cast("int")).cast("string")
+
+
+def keyed_masks(id_key: str, days: Column) -> Masks:
+    """``encrypt`` as a keyed hash ('' gives NULL) and ``skew`` by ``days`` that differ from subject to subject."""
+    return {"encrypt": lambda c, dtype: keyed_hash(F.nullif(c.cast("string"), F.lit("")), id_key),
+            "skew": lambda c, dtype: move_earlier(c, dtype, days)}
+
+
+def apply_mask(rule: str, c: Column, dtype: T.DataType, masks: Masks | None = None) -> Column:
+    """Apply the named mask, or what ``masks`` has for it, to a column of type ``dtype``."""
+    if masks and rule in masks:
+        return masks[rule](c, dtype)
     if rule == "encrypt":
         return hash_text(c)
     if rule == "skew":

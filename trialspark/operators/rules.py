@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.masks import KNOWN_MASKS, apply_mask, bad_input, result_type
+from ..functions.masks import KNOWN_MASKS, Masks, apply_mask, bad_input, result_type
 from ..sources.catalog import collect_metadata
 
 # Schema prefix that rules may put in front of table names.
@@ -161,7 +161,7 @@ def plan_table(rules: list[tuple[int, str, str, str]], table: str,
     return steps, issues
 
 
-def _layered(df: DataFrame, steps: list[MaskStep], capture_inputs: bool = False):
+def _layered(df: DataFrame, steps: list[MaskStep], capture_inputs: bool = False, masks: Masks | None = None):
     """Apply steps as a stack of projections, one layer per repeat on a column.
 
     Steps on different columns share a layer; a second step on the same column starts a
@@ -189,16 +189,19 @@ def _layered(df: DataFrame, steps: list[MaskStep], capture_inputs: bool = False)
             name = f"_in_{step.rule_id}"
             layer_inputs.append((name, step.column))
             captured.append((step, name, dtype))
-        pending[step.column] = apply_mask(step.rule, F.col(step.column), dtype)
+        pending[step.column] = apply_mask(step.rule, F.col(step.column), dtype, masks)
         types[step.column] = result_type(step.rule, dtype)
     if pending or layer_inputs:
         frame = flush(frame, pending, layer_inputs)
     return frame, columns, captured
 
 
-def apply_steps(df: DataFrame, steps: list[MaskStep]) -> DataFrame:
-    """Apply resolved steps; rows, column order and unruled columns are kept."""
-    frame, _, _ = _layered(df, steps)
+def apply_steps(df: DataFrame, steps: list[MaskStep], masks: Masks | None = None) -> DataFrame:
+    """Apply resolved steps; rows, column order and unruled columns are kept.
+
+    ``masks`` replaces what single rule names do.
+    """
+    frame, _, _ = _layered(df, steps, masks=masks)
     return frame
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.textdates import strip_ws
-from ..operators.records import latest_by
 from ..session import path_join, run_dir
-from ..sources.files import read_if_exists, write_table
+from ..sources.files import write_table
+from ..sources.merged import merge_latest, read_merged
 from .study import DATA_TABLES, SUBJECT_ID, Study
 
 log = logging.getLogger(__name__)
@@ -26,17 +25,30 @@ def schemas_match(declared: T.StructType, actual: T.StructType) -> bool:
     return ([(f.name, f.dataType) for f in declared.fields] == [(f.name, f.dataType) for f in actual.fields])
 
 
+def matching_files(study: Study, table: str) -> tuple[list[str], list[str]]:
+    """The files of an extract whose columns are the declared ones, and those to reject.
+
+    Each file's footer is read, as a delivery may mix files; an extract has few of them.
+    """
+    spark, declared = study.spark, study.declared_schema(table)
+    files = [r["path"] for r in spark.read.format("binaryFile").load(study.path(table)).select("path").collect()]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        matches = list(pool.map(lambda f: schemas_match(declared, spark.read.parquet(f).schema), files))
+    return [f for f, m in zip(files, matches) if m], [f for f, m in zip(files, matches) if not m]
+
+
 def ingest_table(study: Study, table: str, staging_dir: str) -> tuple[int | None, int | None, int | None]:
     """Load one extract with its declared schema; returns (rows_read, rows_loaded, rows_quarantined).
 
     Rows without a subject id go to ``<staging>/quarantine/<table>``, the others to
     ``<staging>/<table>``, both with the extract's own columns.  A file whose schema differs
-    from the declaration is rejected whole: both tables are left empty and the counts are None.
+    from the declaration is rejected whole and the others are loaded; without any left, both
+    tables are empty and the counts are None.
     """
     spark = study.spark
     declared = study.declared_schema(table)
-    rejected = not schemas_match(declared, study.namespace.schema(spark, table))
-    df = spark.createDataFrame([], declared) if rejected else spark.read.schema(declared).parquet(study.path(table))
+    files, rejected = matching_files(study, table)
+    df = spark.read.schema(declared).parquet(*files) if files else spark.createDataFrame([], declared)
     sid = F.col(SUBJECT_ID[table])
     missing = sid.isNull() | (strip_ws(sid) == "")
     counts = []
@@ -45,9 +57,8 @@ def ingest_table(study: Study, table: str, staging_dir: str) -> tuple[int | None
         write_table(rows, target)
         counts.append(spark.read.schema(declared).parquet(target).count())
     if rejected:
-        log.warning("rejected %s: its columns are not the declared ones", table)
-        return None, None, None
-    return sum(counts), counts[0], counts[1]
+        log.warning("rejected %d of %d files of %s: their columns are not the declared ones", len(rejected), len(files) + len(rejected), table)
+    return (sum(counts), *counts) if files else (None, None, None)
 
 
 def ingest_raw_extracts(spark: SparkSession, source_dir: str, staging_dir: str | None = None) -> DataFrame:
@@ -79,44 +90,6 @@ def copy_source_table(spark: SparkSession, source_dir: str, target_dir: str | No
     return spark.read.parquet(target)
 
 
-# ---------------------------------------------------------------- latest-record merges
-#
-# A merged table lives in numbered version folders under its root, plus an append-only
-# log of committed versions (``_log``).  A merge reads the current version, keeps the
-# newest row per key over it and the updates, writes the next version and only then logs
-# it, so a merge that dies part-way leaves the previous version current.
-
-def _current_version(spark: SparkSession, root: str) -> int:
-    log = read_if_exists(spark, path_join(root, "_log"), fmt="text")
-    if log is None:
-        return 0
-    latest = log.agg(F.max(F.get_json_object("value", "$.version").cast("int")).alias("v")).collect()[0]["v"]
-    return latest or 0
-
-
-def read_merged(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current version of a merged table, or None before the first merge."""
-    version = _current_version(spark, root)
-    return spark.read.parquet(path_join(root, f"v{version:06d}")) if version else None
-
-
-def merge_latest(updates: DataFrame, root: str, keys: list[str], order_col: str) -> str:
-    """Merge ``updates`` so each key keeps its row with the greatest ``order_col``; returns the new version's path.
-
-    Inserting new keys, replacing a row only with a newer one, and re-merging the same or
-    older rows are all the same operation, so re-running a merge is harmless.
-    """
-    spark = updates.sparkSession
-    version = _current_version(spark, root)
-    current = read_merged(spark, root)
-    combined = updates if current is None else current.unionByName(updates)
-    path = path_join(root, f"v{version + 1:06d}")
-    write_table(latest_by(combined, keys, order_col), path)
-    entry = json.dumps({"version": version + 1})
-    spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("append").text(path_join(root, "_log"))
-    return path
-
-
 def upsert_latest_demographics(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge study A demographics into a subject table holding each subject's latest record."""
     root = target_dir or run_dir(spark, "subjects")
@@ -124,6 +97,25 @@ def upsert_latest_demographics(spark: SparkSession, source_dir: str, target_dir:
     return read_merged(spark, root)
 
 
+def merge_new_events_by_month(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                              since: str = "2025-01-01 00:00:00 UTC") -> DataFrame:
+    """Merge the safety events loaded ``since`` then into the stored current events; one row per onset month.
+
+    The table is first built from the earlier rows. Only months that get, lose or replace an
+    event are rewritten. A run that stopped is completed by running it again.
+    """
+    root = target_dir or run_dir(spark, "events_by_month")
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("aestdt") / F.lit(86_400_000_000)).cast("int")), "month")
+    events, late = Study(spark, source_dir).table("ae_b"), F.col("loaded_at") >= F.lit(since).cast("timestamp")
+    merge = lambda rows: merge_latest(rows, root, ["usubjid", "aeseq"], "loaded_at", part=month)
+    merge(events.where(~late))
+    counted = lambda name: read_merged(spark, root).groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias(name))
+    before = counted("n_before")
+    changed = merge(events.where(late))
+    months = before.join(counted("n_after"), "month", "full").na.fill(0, ["n_before", "n_after"])
+    return months.withColumn("changed", F.col("month").cast("string").isin(sorted(changed)))
+
+
 INGEST_RAW_EXTRACTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_read, "
     f"count(*) FILTER (WHERE NOT ({c} IS NULL OR trim({c}) = '')) AS rows_loaded, "
@@ -132,6 +124,18 @@ INGEST_RAW_EXTRACTS_SQL = "\nUNION ALL\n".join(
 
 COPY_SOURCE_TABLE_SQL = "SELECT * FROM ae_b"
 
+MERGE_NEW_EVENTS_BY_MONTH_SQL = """
+WITH e AS (SELECT *, CAST(date_trunc('month', aestdt AT TIME ZONE 'UTC') AS DATE) AS month, loaded_at < '2025-01-01 00:00:00+00' AS early FROM ae_b),
+before AS (SELECT * FROM e WHERE early QUALIFY row_number() OVER (PARTITION BY usubjid, aeseq ORDER BY loaded_at DESC) = 1),
+after AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY usubjid, aeseq ORDER BY loaded_at DESC) = 1),
+new AS (SELECT usubjid, aeseq, month FROM after WHERE NOT early),
+touched AS (SELECT month FROM new UNION SELECT b.month FROM before b JOIN new USING (usubjid, aeseq)),
+months AS (SELECT month FROM before UNION SELECT month FROM after)
+SELECT month, (SELECT count(*) FROM before b WHERE b.month = m.month) AS n_before,
+       (SELECT count(*) FROM after a WHERE a.month = m.month) AS n_after, month IN (SELECT month FROM touched) AS changed
+FROM months m
+"""
+
 UPSERT_LATEST_DEMOGRAPHICS_SQL = """
 SELECT * FROM dm_a QUALIFY row_number() OVER (PARTITION BY usubjid ORDER BY updated_at DESC) = 1
 """

@@ -16,6 +16,8 @@ DEMOGRAPHICS = ("dm_a", "dm_b", "dm_c")
 ADVERSE_EVENTS = ("ae_a", "ae_b", "ae_c")
 DATA_TABLES = DEMOGRAPHICS + ADVERSE_EVENTS
 RULES_TABLE = "mask_rules"
+# Rules for data that leaves the studies: they cover every date column, each once.
+RELEASE_RULES_TABLE = "release_rules"
 CATALOG_TABLE = "column_catalog"
 SOURCE_SCHEMA = "newdata"
 
@@ -51,6 +53,11 @@ class Study:
         self._rules = rules
         self._catalog = catalog
 
+    @classmethod
+    def for_release(cls, spark: SparkSession, source_dir: str) -> Study:
+        """The tables of ``source_dir`` under the rules for releasing data outside the studies."""
+        return cls(spark, source_dir, rules=Namespace(source_dir).read(spark, RELEASE_RULES_TABLE))
+
     @property
     def has_files(self) -> bool:
         """True when tables are files (paths, file listings and streams apply)."""
