@@ -51,6 +51,22 @@ def test_near_duplicates_keep_one_of_each_class(spark, corpus):
     assert classes == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, None: None}
 
 
+def test_pairs_of_all_degrees_of_similarity_end_in_one_class(spark):
+    rows, passage = [], prose(60)
+    for i in range(240):
+        # All texts share a passage, so candidates meet many texts that are not similar.
+        words = (prose(240) + " " + passage).split() if i % 2 else prose(300).split()
+        rows.append((2 * i, " ".join(words)))
+        for at in RANDOM.sample(range(240), 300 * (5 + i % 15) // 100):
+            words[at] = "other" + str(RANDOM.random())[2:]
+        rows.append((2 * i + 1, " ".join(words)))
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, rows)).collect()}
+    together = [classes[2 * i] == classes[2 * i + 1] for i in range(240)]
+    assert sum(together) >= 0.9 * len(together)
+    assert sum(together[i] for i in range(240) if 5 + i % 15 <= 12) == sum(5 + i % 15 <= 12 for i in range(240))
+    assert len(set(classes.values())) >= 240
+
+
 def test_edit_distance_matches_the_whole_table():
     def whole(a, b):
         row = list(range(len(b) + 1))

@@ -4,6 +4,8 @@ and arrays of unequal rows."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,42 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path_join(folder, "documents.parquet"))
 
 
+# Folders that ``written`` made since ``temporary_tables`` was entered.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, which cuts its lineage."""
     path = run_dir(df.sparkSession, job)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete all tables that ``written`` makes inside, on leaving; results must be stored elsewhere by then."""
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        for path in _made.get():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _made.reset(token)
+
+
+def named(name: str) -> Column:
+    """The column called exactly ``name``, dots and quotes included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` in one, out of the way of other names; select ``<alias>.*`` to get them back."""
+    return F.struct(*map(named, docs.columns))
+
+
 def text_key(text: str = "text") -> Column:
     """A code that, with ``doc_id``, tells the rows of a table apart without copying their texts."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
@@ -39,10 +70,30 @@ def chosen(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
     Null ids match each other. Of rows that repeat both id and text, one is returned.
     """
-    keys = keys.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__name"))
-    rows = docs.withColumn("__key", text_key())
-    rows = rows.join(keys, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__name")), "left_semi")
-    return rows.dropDuplicates(["doc_id", "__key"]).select(*docs.columns)
+    keys = keys.select(F.col("doc_id").alias("of"), F.col("text_key").alias("name"))
+    rows = docs.select(whole_row(docs).alias("row"), F.col("doc_id").alias("id"), text_key().alias("key"))
+    rows = rows.join(keys, F.col("id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("name")), "left_semi")
+    return rows.dropDuplicates(["id", "key"]).select("row.*")
+
+
+# Bits of the filters that tasks look keys up in; their size does not depend on the data.
+FILTER_BITS = 1 << 26
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap with a bit set for each value of ``keys``, a single column of 64-bit codes."""
+    bit = F.col(keys.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    filled = keys.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toArrow()
+    made = np.zeros(FILTER_BITS >> 6, np.int64)
+    made[filled["at"].to_numpy()] = filled["bits"].to_numpy()
+    return made.view(np.uint8)
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` may be in a bitmap of ``key_filter``; those in it always are."""
+    bit = (keys.view(np.uint64) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -69,8 +120,8 @@ def map_texts(docs: DataFrame, function: Callable[[pa.Array], list[pa.Array]], f
     new = spark.createDataFrame([], fields).schema
     taken = {f.name.lower() for f in new}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in taken]
-    source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(column).alias("__text"))
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema
+    source = docs.select(*map(named, kept), F.col(column).alias("__text"))
+    schema = docs.select(*map(named, kept)).schema
     for field in new:
         schema = schema.add(field)
     names = schema.names

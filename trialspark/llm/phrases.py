@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialspark.llm.corpus import read_documents, run_codes, runs, scramble, slices, text_bytes, written
+from trialspark.llm.corpus import key_filter, may_hold, read_documents, run_codes, runs, scramble, slices, text_bytes, written
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
@@ -29,8 +29,6 @@ TOP = 2_000
 SCALE = 2_000_000
 # About this many different sequences of a slice of texts meet in one hash partition.
 PARTITION_CODES = 4_000_000
-# Bits of the filter that keeps rare phrases from being looked up; its size does not depend on the data.
-FILTER_BITS = 1 << 26
 
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
@@ -135,22 +133,13 @@ def frequent_codes(docs: DataFrame, least: int) -> DataFrame:
     return written(packed.groupBy("part").applyInArrow(count, "code long, n long"), "frequent-codes")
 
 
-def code_filter(codes: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` bits with the bit of each ``code`` set."""
-    bit = F.col("code").bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = codes.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
-    made, filled = np.zeros(FILTER_BITS >> 6, np.int64), words.toArrow()
-    made[filled["at"].to_numpy()] = filled["bits"].to_numpy()
-    return made.view(np.uint8)
-
-
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """``language``, ``phrase`` (words joined by spaces), ``size`` in words and count ``n`` of the frequent phrases.
 
     The phrase of no words, '', has the number of all words of its language.
     """
     codes = frequent_codes(docs, least)
-    bits = docs.sparkSession.sparkContext.broadcast(code_filter(codes))
+    bits = docs.sparkSession.sparkContext.broadcast(key_filter(codes.select("code")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
@@ -160,8 +149,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
                 text, languages = data.tobytes(), piece.column("language")
                 begins = text_bytes(piece.column("text"))[1]
                 for size, place, codes in found:
-                    bit = (codes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                    hit = np.flatnonzero((bits.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
+                    hit = np.flatnonzero(may_hold(bits.value, codes))
                     new, first = np.unique(codes[hit], return_index=True)
                     if len(known):
                         fresh = known[np.minimum(np.searchsorted(known, new), len(known) - 1)] != new

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialspark.llm.corpus import map_texts, read_documents
+from trialspark.llm.corpus import map_texts, named, read_documents
 
 KINDS = ["email", "ip", "card", "phone", "iban", "ssn"]
 FIXED = KINDS[:4]  # spans that count whatever stands around them
@@ -133,12 +133,14 @@ def masked(text: str) -> str:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked in ``text`` and ``n_chars`` brought up to date; a null text stays null."""
-    kept = [c for c in docs.columns if c != "text"]
-    made = map_texts(docs.withColumn("__null", F.col("text").isNull()), lambda texts: [pa.array([masked(t) for t in texts.to_pylist()], pa.string())], "text string", [*kept, "__null"])
-    made = made.withColumn("text", F.when(~F.col("__null"), F.col("text")))
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(*map(named, others)).alias("row") if others else F.lit(None).alias("row"), "text", F.col("text").isNull().alias("empty"))
+    made = map_texts(rows, lambda texts: [pa.array([masked(t) for t in texts.to_pylist()], pa.string())], "text string", ["row", "empty"])
+    text = F.when(~F.col("empty"), F.col("text"))
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        made = made.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return made.select(*docs.columns)
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return made.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def spans_text(spans: Column) -> Column:
