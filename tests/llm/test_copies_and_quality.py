@@ -1,12 +1,13 @@
 """Duplicate removal and quality rules on small corpora made up for the tests."""
 
+import os
 import random
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from trialspark.llm import digest_index, near_duplicates, quality
+from trialspark.llm import digest_index, near_duplicates, pii, quality
 from trialspark.llm.near_duplicates import edit_distance
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, digest string, row_id string"
@@ -44,6 +45,37 @@ def test_equal_texts_keep_their_smallest_id(spark, corpus, scratch):
     assert ids(digest_index.drop_equal_texts(more, f"{scratch}/index")) == [21]
 
 
+def test_a_batch_that_is_added_again_gets_the_same_answer(spark, scratch):
+    docs = table(spark, [(i, prose()) for i in range(50)])
+    first = ids(digest_index.drop_equal_texts(docs, f"{scratch}/index"))
+    files = [f for f in os.listdir(f"{scratch}/index") if f.endswith(".parquet")]
+    assert first == ids(docs) == ids(digest_index.drop_equal_texts(docs, f"{scratch}/index"))
+    assert len({f.split("_")[-1] for f in files}) == len(files)  # one file per bucket
+    assert len([f for f in os.listdir(f"{scratch}/index") if f.endswith(".parquet")]) <= len(files) + 1
+    later = table(spark, [(100 + r["doc_id"], r["text"]) for r in docs.collect()])
+    assert not ids(digest_index.drop_equal_texts(later, f"{scratch}/index"))
+
+
+def test_one_of_many_versions_of_a_text_stays(spark, scratch):
+    lines, rows = [prose(15) for _ in range(12)], []
+    for i in range(30):
+        version = list(lines)
+        version[i % 12] = prose(15)
+        rows.append((i, "\n".join(version)))
+    menu = [prose(5) for _ in range(20)]
+    rows += [(100 + i, "\n".join(RANDOM.sample(menu, 20))) for i in range(60)]
+    table(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    out = {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert len(out) == 1 and out < set(range(30))
+
+
+def test_columns_of_any_name_come_back_unchanged(spark, scratch):
+    docs = spark.createDataFrame([(i, prose(), "host", i, i, i) for i in range(3)], "doc_id long, text string, source string, `a.b` int, __key int, `x``y` int")
+    for made in (quality.clean(docs), digest_index.drop_equal_texts(docs, f"{scratch}/index"), near_duplicates.drop_near_duplicates(docs), pii.mask_personal_data(docs)):
+        assert made.columns == docs.columns
+        assert sorted(map(tuple, made.collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_near_duplicates_keep_one_of_each_class(spark, corpus):
     docs = table(spark, corpus)
     assert ids(near_duplicates.drop_near_duplicates(docs)) == [1, 4, 6, 7, 8, None]

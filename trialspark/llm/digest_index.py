@@ -1,8 +1,8 @@
 """Exact de-duplication with a persistent index of text digests.
 
 The index is a table bucketed and sorted by digest. New documents are digested, grouped, and
-joined against it by a sort-merge anti-join that leaves the index where it lies; digests it
-lacks are appended. Everything runs as DataFrame operations.
+joined against it by a sort-merge join that leaves the index where it lies; digests it lacks
+are appended. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -31,26 +31,37 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = 64):
-        self.spark, self.table = spark, f"digest_index_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE TABLE {self.table} (digest BINARY, keep_id {id_type}, keep_row BIGINT) USING parquet "
+        self.spark, self.table, self.buckets = spark, f"digest_index_{uuid.uuid4().hex}", buckets
+        spark.sql(f"CREATE TABLE {self.table} (digest BINARY, keep_id {id_type}, batch STRING) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
 
     def read(self) -> DataFrame:
-        """All entries: ``digest``, ``keep_id`` and ``keep_row``."""
+        """All entries: ``digest``, ``keep_id`` and the ``batch`` that brought it."""
         return self.spark.table(self.table)
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Append the digests that are new; return the entries appended.
+        """Enter the new digests of a batch; return an entry for each of its digests.
 
         ``rows`` has ``digest``, ``doc_id`` and a unique ``row_id``. Of equal digests the
-        smallest id is entered (null ids last), and the first row among equal ids.
+        smallest id is entered (null ids last), and the first row among equal ids. Returned
+        are ``digest``, ``keep_id``, ``group_size`` (rows of the batch) and ``keep_row``, null
+        where another batch had the text before.
+
+        A batch is known by its ids and digests. One that is added again, because the job
+        behind it stopped, finds its own entries and gets the same answer as the first time.
         """
         first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id"))
-        groups = rows.groupBy("digest").agg(first.alias("first"))
-        new = groups.join(self.read().select("digest"), "digest", "left_anti")
-        new = written(new.select("digest", F.col("first.doc_id").alias("keep_id"), F.col("first.row_id").alias("keep_row")), "new-digests")
-        new.write.insertInto(self.table)
-        return new
+        groups = rows.groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
+        code = F.xxhash64("digest", "doc_id").cast("decimal(20, 0)")
+        batch = "-".join(map(str, rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(code), F.lit(0)), F.bit_xor(F.xxhash64("doc_id", "digest"))).first()))
+        known = self.read().select("digest", F.col("keep_id").alias("known_id"), "batch")
+        groups = written(groups.join(known, "digest", "left"), "digest-groups")
+        new = groups.where("batch IS NULL").select("digest", F.col("first.doc_id").alias("keep_id"), F.lit(batch).alias("batch"))
+        # Dealt as the table is, so that each task writes the file of one bucket.
+        new.repartition(self.buckets, "digest").write.insertInto(self.table)
+        own = F.coalesce(F.col("batch") == batch, F.lit(True))
+        return groups.select("digest", "group_size", F.when(own, F.col("first.doc_id")).otherwise(F.col("known_id")).alias("keep_id"),
+                             F.when(own, F.col("first.row_id")).alias("keep_row"))
 
     def close(self) -> None:
         """Forget the session's name for the index; its files stay."""
@@ -66,16 +77,14 @@ def digested(docs: DataFrame) -> DataFrame:
 def groups_of_equal_texts(rows: DataFrame, index_path: str) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to rows that ``digested`` made.
 
-    Documents whose text the index at ``index_path`` already knows are not kept. The join
+    Documents whose text the index at ``index_path`` knows from another batch are not kept. The join
     back splits digests that very many rows share.
     """
     index = DigestIndex(rows.sparkSession, index_path, rows.schema["doc_id"].dataType.simpleString())
-    added = index.add(rows).select("digest", F.col("keep_row").alias("new_row"))
-    sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
-    entries = written(sizes.join(index.read(), "digest").join(added, "digest", "left"), "digest-groups")
+    entries = index.add(rows)
     index.close()
     return rows.join(entries, "digest").select(
-        "doc_id", "text_key", "digest", "keep_id", "group_size", F.coalesce(F.col("row_id") == F.col("new_row"), F.lit(False)).alias("kept"))
+        "doc_id", "text_key", "digest", "keep_id", "group_size", F.coalesce(F.col("row_id") == F.col("keep_row"), F.lit(False)).alias("kept"))
 
 
 def drop_equal_texts(docs: DataFrame, index_path: str) -> DataFrame:

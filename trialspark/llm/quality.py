@@ -4,7 +4,8 @@ Every line is normalised and coded. A line that more than ``LINE_DOCUMENTS`` dif
 documents of a host have is boilerplate, however large the host is; a document with little
 besides such lines is rejected, and the others lose them. Short lines, which also recur by
 chance ("References", "Thank you."), count in that verdict but stay in the text. Whole copies
-are one document, so that copies of a good document do not make its lines boilerplate.
+are one document, so that copies of a good document do not make its lines boilerplate. Where
+many versions of one text would reject each other in this way, one of them stays.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialspark.llm.corpus import map_texts, read_documents, run_codes, runs, scramble, text_bytes, text_key, written
+from trialspark.llm.corpus import map_texts, read_documents, run_codes, runs, scramble, text_bytes, text_key, whole_row, written
 
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # per cent of words in windows that occur again
@@ -25,6 +26,9 @@ LINE_DOCUMENTS = 20
 LEAST_LINE = 20
 # A document is depleted if fewer than LEAST_WORDS, and at most this share of its words, remain.
 LEAST_REMAINING = 0.5
+# Rejected documents are versions of a text if this many have boilerplate that follows in the same order.
+VERSIONS = 5
+ORDER_MARKS = 3
 
 BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 NEWLINE = np.arange(256) == 10
@@ -88,14 +92,35 @@ def judged(profiles: DataFrame) -> DataFrame:
     host = F.coalesce("source", F.lit(""))
     different = profiles.groupBy(host.alias("host"), "digest").agg(F.min("row_id").alias("row_id")).select("row_id")
     codes = profiles.select("row_id", host.alias("host"), F.array_distinct("lines.code").alias("codes")).join(different, "row_id", "left_semi")
-    boilerplate = codes.select("host", F.explode("codes").alias("code")).groupBy("host", "code").count().where(F.col("count") > LINE_DOCUMENTS).select("host", "code")
+    boilerplate = codes.select("host", F.explode("codes").alias("code")).groupBy("host", "code").count().where(F.col("count") > LINE_DOCUMENTS)
+    boilerplate = written(boilerplate.select("host", "code"), "boilerplate")  # stored, so that Spark can split a very common line
     lines = profiles.select("row_id", host.alias("host"), F.inline("lines"))
     long = F.when(F.col("size") >= LEAST_LINE, F.col("number"))
-    losses = lines.join(boilerplate, ["host", "code"]).groupBy("row_id").agg(F.sum("words").alias("lost"), F.collect_list(long).alias("removed"))
+    losses = lines.join(boilerplate, ["host", "code"]).groupBy("row_id").agg(
+        F.sum("words").alias("lost"), F.collect_list(long).alias("removed"), F.sort_array(F.collect_list(F.struct("number", "code"))).alias("common"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     depleted = (left < LEAST_WORDS) & (left <= LEAST_REMAINING * F.col("n_words"))
-    return profiles.join(losses, "row_id", "left").withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
+    found = profiles.join(losses, "row_id", "left").withColumns({"base_failed": failed, "depleted": ~failed & depleted})
+    chosen = written(first_versions(found.where("depleted")), "versions").withColumn("first_version", F.lit(True))
+    found = found.join(chosen, "row_id", "left").withColumn("first_version", F.coalesce("first_version", F.lit(False)))
+    kept = ~failed & (~F.col("depleted") | F.col("first_version"))
+    return found.withColumns({"kept": kept, "removed": F.when(~F.col("first_version"), F.col("removed"))}).drop("common", "depleted", "first_version")
+
+
+def first_versions(rejected: DataFrame) -> DataFrame:
+    """The ``row_id`` of one document of each text that exists in many versions.
+
+    Versions have most lines in the same order. So they agree in the ``ORDER_MARKS`` lowest
+    codes of what follows what among their ``common`` lines, while documents that have
+    notices and menus of a host in common seldom do. Of pages that are filled from one
+    template in one order, one stays, as nothing tells them from versions.
+    """
+    codes = F.concat(F.array(F.lit(0).cast("long")), F.col("common.code"))
+    follows = F.zip_with(codes, F.slice(codes, 2, F.size(codes)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    marks = F.slice(F.sort_array(F.filter(follows, lambda code: code.isNotNull())), 1, ORDER_MARKS)
+    groups = rejected.groupBy("source", marks.alias("marks")).agg(F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("size"))
+    return groups.where(F.col("size") >= VERSIONS).select("row_id")
 
 
 def profiled(docs: DataFrame) -> DataFrame:
@@ -110,13 +135,16 @@ def clean(docs: DataFrame) -> DataFrame:
     A null or empty text fails, as it has too few words. ``n_chars`` is brought up to date.
     """
     passed = judged(profiled(docs)).where("kept").dropDuplicates(["doc_id", "text_key"])
-    passed = passed.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__name"), F.col("removed").alias("__removed"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__removed", i)), "\n")
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key() == F.col("__name"))
-    out = docs.join(passed, same).withColumn("text", F.when(F.col("__removed").isNull(), F.col("text")).otherwise(left))
+    passed = passed.select(F.col("doc_id").alias("of"), F.col("text_key").alias("name"), "removed")
+    rows = docs.select(whole_row(docs).alias("row"), F.col("doc_id").alias("id"), text_key().alias("key"))
+    rows = rows.join(passed, F.col("id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("name")))
+    text = F.col("row.text")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
+    rows = rows.select("row", F.when(F.col("removed").isNull(), text).otherwise(left).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,9 @@ KINDS = ["assign", "access", "hex", "random"]
 # Strings that the character models judge, and the plain identifiers they are compared with.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}"
-# Whole lines of together some thousand characters, or one longer line.
-PIECE = r"(?s:.{1,8192})[^\n]*\n?"
+# Some thousand characters and on to a place that no match crosses: a character that is in no
+# pattern, a space between letters or digits, or a colon behind a digit (keywords end in letters).
+PIECE = r"""(?s:.{1,8192}.*?)(?:[^A-Za-z0-9+/_.=\-"':\x20]|(?<=[A-Za-z0-9])\x20(?=[A-Za-z0-9])|(?<=[0-9]):|\z)"""
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # About this many documents are read for training.
 SAMPLE_DOCUMENTS = 5_000
@@ -137,8 +138,8 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
     Offsets are code points, ends exclusive. Fixed patterns score 1; a string found by the
     character models scores between 0.5 and 1 and is left out where a fixed pattern already
-    covers it. A null or empty text has no spans. Texts are searched in pieces of whole
-    lines, which no match crosses, so that the time taken grows with a text's length only.
+    covers it. A null or empty text has no spans. Texts are searched in pieces that no match
+    crosses, so that the time taken grows with a text's length only.
     """
     def of_piece(piece: Column) -> Column:
         free = lambda fixed: F.filter(_judged(piece, ratios), lambda s: ~F.exists(fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))

@@ -24,6 +24,7 @@ from trialspark.llm.tokens import chunk_tokenizer, tokenizer_path
 from trialspark.session import run_dir
 
 BLOCK_IDS = 65_536  # ids in a block
+FILE_BYTES = 128 << 20  # text that goes into one file, or less
 PLANES = 4  # bytes of an id
 
 
@@ -68,7 +69,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                     pa.array([sizes], pa.list_(pa.int32())), pa.array([planes], pa.binary())], names=schema.names)
                 chunk += 1
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = max(size // FILE_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, schema).write.option("compression", "none").parquet(path)
 
 
