@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialspark.llm import digest_index, near_duplicates, packing, pii, quality
-from trialspark.llm.corpus import read_documents, written
+from trialspark.llm.corpus import read_documents, temporary_tables, written
 from trialspark.llm.tokens import tokenizer_path
 from trialspark.session import run_dir
 
@@ -51,8 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder`` and return the packed pieces."""
+    """Apply all stages to the documents of ``folder`` and return the packed pieces.
+
+    What the stages store on the way is deleted; the packed pieces and the index of digests stay.
+    """
     docs = read_documents(spark, folder)
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    with temporary_tables(spark):
+        for name, stage in STAGES[:-1]:
+            docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        name, stage = STAGES[-1]
+        path = run_dir(spark, name)
+        stage(spark, docs, folder).write.parquet(path)
+    return spark.read.parquet(path)
