@@ -87,6 +87,24 @@ def test_secrets_in_long_texts(spark):
     assert [(s["start"], s["end"]) for s in found] == [m.span() for m in re.finditer(r"token = value[0-9]+|password: hunter22", text)]
 
 
+def test_secrets_in_one_very_long_line(spark):
+    # Made-up credentials. Longer lines would take hours if every match were looked for from the start.
+    rng = random.Random(3)
+    parts = [lambda: "".join(rng.choices("0123456789abcdef", k=30)), lambda: "api_key : " + "v" * rng.randint(4, 9), lambda: "AKIA" + "Q" * 18, lambda: "é word", lambda: "a:b=c"]
+    text = " ".join(rng.choice(parts)() for _ in range(60_000))
+    found = secrets.find_secrets(table(spark, {1: text}), [0.0] * len(secrets.LETTERS) ** 2).first()["secrets"]
+    direct = [(m.start(), m.end(), "assign") for m in re.finditer("api_key : (v+)", text) if len(m[1]) >= 6]
+    direct += [(*m.span(), kind) for kind, pattern in (("hex", "[0-9a-f]{24,}"), ("access", "AKIA[A-Z0-9]{16,}")) for m in re.finditer(pattern, text)]
+    assert [(s["start"], s["end"], s["kind"]) for s in found] == sorted(direct)
+
+
+def test_random_strings_are_found_in_texts_without_other_secrets(spark):
+    # A made-up random string.
+    texts = table(spark, {1: "first_customer_name order_total read_next_record " * 100, 2: "see zR8+kQ2vXw7LmT4bYp9sJd3H"})
+    ratios = secrets.train_models(secrets.labelled_strings(texts))
+    assert [[s["kind"] for s in r["secrets"]] for r in secrets.find_secrets(texts, ratios).orderBy("doc_id").collect()] == [[], ["random"]]
+
+
 BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
 
 

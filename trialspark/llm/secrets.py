@@ -27,6 +27,8 @@ IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}"
 # pattern, a space between letters or digits, or a colon behind a digit (keywords end in letters).
 PIECE = r"""(?s:.{1,8192}.*?)(?:[^A-Za-z0-9+/_.=\-"':\x20]|(?<=[A-Za-z0-9])\x20(?=[A-Za-z0-9])|(?<=[0-9]):|\z)"""
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+# Random strings that are made for training.
+MADE_STRINGS = 500
 # About this many documents are read for training.
 SAMPLE_DOCUMENTS = 5_000
 # Weight, in pairs, of a model's overall character shares against what follows one character.
@@ -92,7 +94,8 @@ def train_models(labelled: DataFrame) -> list[float]:
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """Training strings of ``docs``: values that the fixed patterns found, and plain identifiers.
 
-    About ``SAMPLE_DOCUMENTS`` documents are read, chosen by a hash of their id.
+    About ``SAMPLE_DOCUMENTS`` documents are read, chosen by a hash of their id. Random
+    strings made for the purpose join the secrets, so that texts without any will do.
     """
     share = SAMPLE_DOCUMENTS / max(docs.count(), 1)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
@@ -100,7 +103,8 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     mixed = lambda s: s.rlike("[0-9]") & s.rlike("[A-Za-z]") & (F.length(s) >= 16)
     secrets = sample.select(F.lit(True).alias("secret"), F.explode(F.filter(F.concat(found(ASSIGN, 2), found(ACCESS), found(HEX)), mixed)).alias("text"))
     plain = sample.select(F.lit(False).alias("secret"), F.explode(F.filter(found(IDENTIFIER), lambda s: ~s.rlike("[0-9]"))).alias("text"))
-    return secrets.unionByName(plain)
+    made = docs.sparkSession.range(MADE_STRINGS).select(F.lit(True).alias("secret"), F.regexp_replace(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), "=", "").alias("text"))
+    return secrets.unionByName(plain).unionByName(made)
 
 
 def _fixed(text: Column) -> Column:
