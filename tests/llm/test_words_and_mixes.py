@@ -100,6 +100,12 @@ def test_collocations_match_counting_all_phrases(spark, corpus, monkeypatch):
         assert got == expected_collocations(corpus, least, top, covered)
 
 
+def test_phrases_are_found_where_texts_are_sliced_otherwise(spark, corpus, monkeypatch):
+    monkeypatch.setattr(phrases, "slice_code", lambda data: phrases.np.uint64(id(data)))
+    got = sorted(map(tuple, phrases.collocations(table(spark, corpus), 12, 50, 80).collect()))
+    assert got == expected_collocations(corpus, 12, 50, 80)
+
+
 def test_summaries_keep_every_frequent_code():
     import numpy as np
 
@@ -110,7 +116,7 @@ def test_summaries_keep_every_frequent_code():
     counts = collections.Counter()
     for codes, n in parts:
         counts.update(dict(zip(codes.tolist(), n.tolist())))
-    codes, n = phrases.frequent([(c, k.astype(np.int64)) for c, k in parts], 40)
+    codes, n, _ = phrases.frequent([(c, k.astype(np.int64)) for c, k in parts], 40)
     assert dict(zip(codes.tolist(), n.tolist())) == {c: k for c, k in counts.items() if k >= 40}
     summary = phrases.reduced(*phrases.distinct(np.arange(100, dtype=np.uint64)), 10)
     assert len(summary[0]) <= 10

@@ -78,22 +78,29 @@ def chosen(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 # Bits of the filters that tasks look keys up in; their size does not depend on the data.
 FILTER_BITS = 1 << 26
+# Each key sets the bits that its own bits from these places on name.
+FILTER_SHIFTS = (0, 19, 38)
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """A bitmap with a bit set for each value of ``keys``, a single column of 64-bit codes."""
-    bit = F.col(keys.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1))
+    """A Bloom filter of ``keys``, a single column of well mixed 64-bit codes."""
+    named = F.array(*(F.shiftrightunsigned(keys.columns[0], n).bitwiseAND(F.lit(FILTER_BITS - 1)) for n in FILTER_SHIFTS))
+    bit = F.col("bit")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
-    filled = keys.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toArrow()
+    filled = keys.select(F.explode(named).alias("bit")).groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toArrow()
     made = np.zeros(FILTER_BITS >> 6, np.int64)
     made[filled["at"].to_numpy()] = filled["bits"].to_numpy()
     return made.view(np.uint8)
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which of ``keys`` may be in a bitmap of ``key_filter``; those in it always are."""
-    bit = (keys.view(np.uint64) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-    return ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
+    """Places of those ``keys`` that may be in a filter of ``key_filter``; those in it always are."""
+    keys = keys.view(np.uint64)
+    at = np.arange(len(keys))
+    for shift in FILTER_SHIFTS:
+        bit = ((keys[at] >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+        at = at[((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)]
+    return at
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

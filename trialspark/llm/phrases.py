@@ -11,6 +11,7 @@ frequent phrases.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -87,8 +88,8 @@ def reduced(codes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.nd
     return codes[counts > 0], counts[counts > 0]
 
 
-def frequent(parts: list[tuple[np.ndarray, np.ndarray]], least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes with a total count of at least ``least`` over all ``parts``, with that count."""
+def frequent(parts: list[tuple[np.ndarray, np.ndarray]], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes with a total count of at least ``least`` over all ``parts``, with that count and the last part that has them."""
     capacity = sum(int(counts.sum()) for _, counts in parts) // least + 1
     summary = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     waiting, held = [summary], 0
@@ -98,23 +99,33 @@ def frequent(parts: list[tuple[np.ndarray, np.ndarray]], least: int) -> tuple[np
         if held > capacity or i == len(parts):
             summary = reduced(*distinct(*map(np.concatenate, zip(*waiting, strict=True))), capacity)
             waiting, held = [summary], 0
-    survivors, total = summary[0], np.zeros(len(summary[0]), np.int64)
-    for codes, counts in parts if len(survivors) else []:
+    survivors, total, last = summary[0], np.zeros(len(summary[0]), np.int64), np.zeros(len(summary[0]), np.int64)
+    for i, (codes, counts) in enumerate(parts if len(survivors) else []):
         at = np.minimum(np.searchsorted(survivors, codes), len(survivors) - 1)
         hit = survivors[at] == codes
         total[at[hit]] += counts[hit]  # a part holds each code once
-    return survivors[total >= least], total[total >= least]
+        last[at[hit]] = i
+    enough = total >= least
+    return survivors[enough], total[enough], last[enough]
+
+
+def slice_code(data: np.ndarray) -> np.uint64:
+    """A code that tells slices of texts apart by their bytes."""
+    return np.uint64(int.from_bytes(blake2b(data, digest_size=8).digest()))
 
 
 def frequent_codes(docs: DataFrame, least: int) -> DataFrame:
-    """``code`` and count ``n`` of all phrases of ``docs`` (``language``, ``text``) that occur ``least`` times."""
+    """``code`` and count ``n`` of all phrases of ``docs`` (``language``, ``text``) that occur ``least`` times.
+
+    ``found_in`` is the phrase's code in a slice of texts that has it.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // 2 // PARTITION_CODES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                found = sequences(piece.column("text"), piece.column("language"))[3]
+                data, _, _, found = sequences(piece.column("text"), piece.column("language"))
                 codes, counts = distinct(np.concatenate([codes for _, _, codes in found]))
                 # Codes are in order, so a partition is a range of them.
                 stops = np.searchsorted(codes, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64))
@@ -122,41 +133,39 @@ def frequent_codes(docs: DataFrame, least: int) -> DataFrame:
                 # The high bytes of ordered codes and of counts hardly change and compress well.
                 yield pa.RecordBatch.from_arrays([
                     pa.array([i for i, _, _ in split], pa.int64()), pa.array([c.view(np.uint8).reshape(-1, 8).T.tobytes() for _, c, _ in split], pa.binary()),
-                    pa.array([n.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes() for _, _, n in split], pa.binary())], names=["part", "codes", "counts"])
+                    pa.array([n.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes() for _, _, n in split], pa.binary()),
+                    pa.array(np.full(len(split), slice_code(data)).view(np.int64))], names=["part", "codes", "counts", "slice"])
 
     def count(group: pa.Table) -> pa.Table:
         plain = lambda planes, kind: np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
-        codes, n = frequent([(plain(c, np.uint64), plain(n, np.uint32).astype(np.int64)) for c, n in zip(group["codes"], group["counts"], strict=True)], least)
-        return pa.table({"code": codes.view(np.int64), "n": n})
+        codes, n, last = frequent([(plain(c, np.uint64), plain(n, np.uint32).astype(np.int64)) for c, n in zip(group["codes"], group["counts"], strict=True)], least)
+        found_in = scramble(codes + group["slice"].to_numpy().view(np.uint64)[last])
+        return pa.table({"code": codes.view(np.int64), "n": n, "found_in": found_in.view(np.int64)})
 
-    packed = docs.select("language", "text").mapInArrow(pack, "part long, codes binary, counts binary")
-    return written(packed.groupBy("part").applyInArrow(count, "code long, n long"), "frequent-codes")
+    packed = docs.select("language", "text").mapInArrow(pack, "part long, codes binary, counts binary, slice long")
+    return written(packed.repartition(parts, "part").groupBy("part").applyInArrow(count, "code long, n long, found_in long"), "frequent-codes")
 
 
-def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """``language``, ``phrase`` (words joined by spaces), ``size`` in words and count ``n`` of the frequent phrases.
+def looked_up(docs: DataFrame, codes: DataFrame, by_slice: bool) -> DataFrame:
+    """``code``, ``language``, ``phrase`` and ``size`` of the phrases in ``codes``, and of some others.
 
-    The phrase of no words, '', has the number of all words of its language.
+    With ``by_slice`` each is read only from the slice of texts that ``found_in`` names, else
+    from every task's texts.
     """
-    codes = frequent_codes(docs, least)
-    bits = docs.sparkSession.sparkContext.broadcast(key_filter(codes.select("code")))
+    bits = docs.sparkSession.sparkContext.broadcast(key_filter(codes.select("found_in" if by_slice else "code")))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, np.uint64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
                 data, starts, ends, found = sequences(piece.column("text"), piece.column("language"))
-                text, languages = data.tobytes(), piece.column("language")
+                text, languages, here = data.tobytes(), piece.column("language"), slice_code(data)
                 begins = text_bytes(piece.column("text"))[1]
                 for size, place, codes in found:
-                    hit = np.flatnonzero(may_hold(bits.value, codes))
+                    hit = may_hold(bits.value, scramble(codes + here) if by_slice else codes)
                     new, first = np.unique(codes[hit], return_index=True)
-                    if len(known):
-                        fresh = known[np.minimum(np.searchsorted(known, new), len(known) - 1)] != new
-                        new, first = new[fresh], first[fresh]
                     if not len(new):
                         continue
-                    known, at = np.sort(np.concatenate([known, new])), place[hit[first]]
+                    at = place[hit[first]]
                     words = [[text[a:b] for a, b in zip(starts[at + i].tolist(), ends[at + i].tolist(), strict=True)] for i in range(size)]
                     phrases = list(map(b" ".join, zip(*words, strict=True))) if size else [b""] * len(new)
                     of = np.searchsorted(begins, starts[at], side="right") - 1
@@ -164,9 +173,23 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
                         pa.array(new.view(np.int64)), languages.take(pa.array(of)), pa.array(phrases, pa.binary()).cast(pa.string()),
                         pa.array(np.full(len(new), size, np.int32))], names=["code", "language", "phrase", "size"])
 
-    named = docs.select("language", "text").mapInArrow(look_up, "code long, language string, phrase string, size int")
+    named = docs.select("language", "text").mapInArrow(run, "code long, language string, phrase string, size int")
     named = named.groupBy("code").agg(F.min(F.struct("language", "phrase", "size")).alias("found"))
-    return written(named.join(codes, "code").select("found.*", "n"), "frequent-phrases")
+    return named.join(codes.select("code", "n"), "code").select("code", "found.*", "n")
+
+
+def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+    """``language``, ``phrase`` (words joined by spaces), ``size`` in words and count ``n`` of the frequent phrases.
+
+    The phrase of no words, '', has the number of all words of its language.
+    """
+    codes = frequent_codes(docs, least)
+    found = written(looked_up(docs, codes, by_slice=True), "frequent-phrases")
+    # Texts that come from a shuffle can be sliced otherwise the second time.
+    missing = codes.join(found, "code", "left_anti")
+    if not missing.isEmpty():
+        found = found.unionByName(written(looked_up(docs, written(missing, "missing-phrases"), by_slice=False), "found-phrases"))
+    return found.drop("code")
 
 
 def _inner(words: Column, size: Column) -> Column:
