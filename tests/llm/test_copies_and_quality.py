@@ -113,6 +113,11 @@ def test_edit_distance_matches_the_whole_table():
         a, b = ([RANDOM.randint(0, 4) for _ in range(RANDOM.randint(0, 30))] for _ in range(2))
         most = RANDOM.randint(0, 30)
         assert edit_distance(np.array(a, np.uint32), np.array(b, np.uint32), most) == min(whole(a, b), most + 1)
+    for _ in range(30):  # more edits, and lengths further apart, than the first band holds
+        a = [RANDOM.randint(0, 50) for _ in range(RANDOM.randint(100, 400))]
+        b = [x for x in a if RANDOM.random() > 0.1] + [RANDOM.randint(0, 60) for _ in range(RANDOM.randint(0, 150))]
+        most = RANDOM.randint(60, 250)
+        assert edit_distance(np.array(a, np.uint32), np.array(b, np.uint32), most) == min(whole(a, b), most + 1)
 
 
 def test_boilerplate_lines_go_and_depleted_documents_with_them(spark):
