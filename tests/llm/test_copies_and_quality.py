@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from trialspark.llm import digest_index, near_duplicates, pii, quality
-from trialspark.llm.near_duplicates import edit_distance
+from trialspark.llm.near_duplicates import alignment_cost, edit_distance, similar_texts
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, digest string, row_id string"
 RANDOM = random.Random(5)
@@ -120,6 +120,22 @@ def test_edit_distance_matches_the_whole_table():
         assert edit_distance(np.array(a, np.uint32), np.array(b, np.uint32), most) == min(whole(a, b), most + 1)
 
 
+def test_quick_alignment_never_costs_less_than_the_edit_distance():
+    for n in range(600):
+        a = [RANDOM.randint(0, (3, 40, 5000)[n % 3]) for _ in range(RANDOM.randint(0, 200))]
+        b = [x if RANDOM.random() > 0.1 else RANDOM.randint(0, 5000) for x in a if RANDOM.random() > 0.05]
+        if n % 5 == 0:  # a passage that moved
+            b = b[30:60] + b[:30] + b[60:]
+        a, b = np.array(a, np.uint32), np.array(b, np.uint32)
+        longest = max(len(a), len(b))
+        distance = edit_distance(a, b, longest)
+        assert distance <= alignment_cost(a, b) <= longest + min(len(a), len(b))
+        assert similar_texts(a, b) == (distance <= 0.2 * longest + 1e-9)
+    changed = np.arange(1000, dtype=np.uint32)
+    changed[::20] = 5000
+    assert alignment_cost(np.arange(1000, dtype=np.uint32), changed) == 50
+
+
 def test_boilerplate_lines_go_and_depleted_documents_with_them(spark):
     notice = "this page needs a browser that runs scripts and accepts cookies from our partners and from us"
     good = [(i, f"{notice}\n{prose(60)}") for i in range(60)]
