@@ -99,6 +99,33 @@ def test_pairs_of_all_degrees_of_similarity_end_in_one_class(spark):
     assert len(set(classes.values())) >= 240
 
 
+def test_similar_texts_meet_in_a_large_group_of_others(spark):
+    def code():
+        return RANDOM.getrandbits(63)
+
+    common, rows, pairs = code(), [], set()
+    for i in range(0, 80, 2):  # one sketch is common to all texts, the others are of one text each
+        words = np.array([RANDOM.getrandbits(32) for _ in range(100)], np.uint32)
+        changed = words.copy()
+        changed[::5] += 1
+        rows += [(i + j, 100, [common] + [code() for _ in range(near_duplicates.SKETCHES - 1)], bytearray(w.tobytes())) for j, w in enumerate((words, changed))]
+        pairs.add((i, i + 1))
+    texts = spark.createDataFrame(rows, "row_id long, n_words long, sketches array<long>, words binary")
+    found = near_duplicates.links(texts.drop("words"), texts).collect()
+    assert {tuple(sorted(r)) for r in found} == pairs
+
+
+def test_short_texts_with_one_changed_word_end_in_one_class(spark):
+    rows = []
+    for i in range(0, 200, 2):
+        words = prose(10).split()
+        rows.append((i, " ".join(words)))
+        words[i // 2 % 10] = "changed" + str(i)
+        rows.append((i + 1, " ".join(words)))
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, rows)).collect()}
+    assert classes == {i: i - i % 2 for i in range(200)}
+
+
 def test_edit_distance_matches_the_whole_table():
     def whole(a, b):
         row = list(range(len(b) + 1))

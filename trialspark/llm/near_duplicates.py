@@ -3,9 +3,9 @@
 Each text becomes shingles of five words, labelled by occurrence. A sketch takes the few
 shingles that a random order ranks lowest and keeps them in text order, so texts share a
 sketch when they are close in edit distance, not only in vocabulary. Texts with a common
-sketch are compared with one leader of their group instead of with each other. Where the
-leader does not match all of them, the others of a small group are compared too, and a large
-group is divided by longer sketches. Confirmed links are joined to classes.
+sketch are first compared with leaders, which links most copies by one comparison each. Of
+the texts that no link connects yet, all pairs with a common sketch are then compared, but
+for those whose word counts prove them too far apart. Confirmed links are joined to classes.
 """
 
 from __future__ import annotations
@@ -14,24 +14,26 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialspark.llm.corpus import binary_rows, chosen, key_filter, map_texts, may_hold, read_documents, run_codes, runs, scramble, text_bytes, text_key, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8  # one minus edit distance in words over the longer text's length
-# Of texts of which 19 % of the words differ, spread evenly, about one pair in ten has no sketch in common.
-SKETCHES = 48
+# Of texts of which 20 % of the words differ at random places, about one pair in a hundred has no sketch in common.
+SKETCHES = 128
 IN_SKETCH = 2
 BLOCK = 1 << 12
-FEW = 8  # groups of up to this many texts are compared whole in one task
+LEADER_ROUNDS = 2
 IN_PART = 256
+NEAREST = 8
+IN_BLOCK = 4096  # texts of a group whose word counts one task compares with as many others
+BINS = 512
 FEW_EDITS = 64  # width of the first band; it widens while texts differ more
 MASK_BITS = 1 << 29  # bounds the memory for the places of words while two texts are aligned
 SEEDS = scramble(np.arange(1, SKETCHES + 1, dtype=np.uint64))
@@ -42,23 +44,26 @@ WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 def labelled_shingles(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A code for each shingle of all texts that also counts how often its text had it before, and their number in each text.
 
-    ``words`` holds the texts' word codes one after the other, ``counts`` their lengths. A
-    text with fewer words than a shingle has one of all its words.
+    ``words`` holds the texts' word codes one after the other, ``counts`` their lengths. The
+    first and last shingles reach over the ends of a text, so that a changed word leaves a
+    short text some shingles too.
     """
-    of, size = np.repeat(np.arange(len(counts)), counts), np.minimum(SHINGLE_WORDS, counts)
-    start = np.flatnonzero(np.arange(len(words)) + size[of] <= np.cumsum(counts)[of])
-    of = of[start]
+    margin = SHINGLE_WORDS - 1
+    sizes = counts + margin
+    padded = np.zeros(len(words) + 2 * margin * len(counts), np.uint64)
+    padded[np.arange(len(words)) + margin * (2 * np.repeat(np.arange(len(counts)), counts) + 1)] = words
+    of = np.repeat(np.arange(len(counts)), sizes)
+    start = np.arange(len(of)) + margin * of
     codes = np.zeros(len(start), np.uint64)
     for i in range(SHINGLE_WORDS):
-        more = scramble(codes + words[np.minimum(start + i, len(words) - 1)])
-        codes = np.where(size[of] > i, more, codes)
+        codes = scramble(codes + padded[start + i])
     order = np.argsort(scramble(codes + scramble(of.astype(np.uint64))), kind="stable")
     new = np.ones(len(codes), bool)
     new[1:] = (codes[order[1:]] != codes[order[:-1]]) | (of[order[1:]] != of[order[:-1]])
     place = np.arange(len(codes))
     times = np.empty(len(codes), np.uint64)
     times[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-    return scramble(codes + times), np.bincount(of, minlength=len(counts))
+    return scramble(codes + times), sizes
 
 
 def sketches(codes: np.ndarray) -> np.ndarray:
@@ -91,7 +96,7 @@ def sketched(docs: DataFrame, keep: list[str]) -> DataFrame:
         codes = run_codes(data, starts, ends)
         rows = np.split(codes, np.cumsum(counts)[:-1])
         shingles, sizes = labelled_shingles(codes, counts)
-        made = [sketches(r) if len(r) else np.zeros(0, np.int64) for r in np.split(shingles, np.cumsum(sizes)[:-1])]
+        made = [sketches(r) for r in np.split(shingles, np.cumsum(sizes)[:-1])]
         return [pa.array([hashlib.blake2b(r.tobytes(), digest_size=16).digest() for r in rows], pa.binary()), pa.array(counts),
                 binary_rows(codes.astype(np.uint32), counts), pa.array(made, pa.list_(pa.int64()))]
 
@@ -177,25 +182,44 @@ def alignment_cost(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.where(gap_a == gap_b, differ[i[1:]] - differ[i[:-1] + 1], np.maximum(gap_a, gap_b) - 1).sum())
 
 
+def most_edits(longest):
+    """Edits that near-duplicates may differ by if the longer one has ``longest`` words (a number or an array)."""
+    return np.floor((1 - SIMILARITY) * longest + 1e-9).astype(np.int64)
+
+
 def similar_texts(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two texts, given as the codes of their words, are near-duplicates."""
-    most = int((1 - SIMILARITY) * max(len(a), len(b)) + 1e-9)
+    most = int(most_edits(max(len(a), len(b))))
     if abs(len(a) - len(b)) > most:
         return False
     return alignment_cost(a, b) <= most or edit_distance(a, b, most) <= most
 
 
+def likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``row_id`` is among ``ids``, and a few others; the rest need no shuffle."""
+    bits = rows.sparkSession.sparkContext.broadcast(key_filter(ids.select(F.xxhash64("row_id").alias("code"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pa.array(may_hold(bits.value, batch.column("code").to_numpy())))
+
+    coded = rows.withColumn("code", F.xxhash64("row_id"))
+    return coded.mapInArrow(run, coded.schema).drop("code")
+
+
 def compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Pairs (``row_id``, ``leader``) with ``similar``: whether alignment finds them near-duplicates.
 
     A leader of very many texts is compared in parts of about ``IN_PART`` texts each.
     """
     one = rows.select("row_id", "words")
+    others = likely(one, pairs.select(F.col("leader").alias("row_id"))).toDF("leader", "others")
+    one = likely(one, pairs)
     parts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / IN_PART).alias("parts"))
     pairs = pairs.join(parts, "leader").select("row_id", "leader", F.pmod(F.xxhash64("row_id"), "parts").alias("part"))
-    leaders = pairs.select("leader", "part").distinct().join(one.toDF("leader", "others"), "leader")
-    # Shuffled even if one side is small: a broadcast would leave all parts of a leader in one task.
-    sides = pairs.join(one, "row_id").join(leaders.hint("merge"), ["leader", "part"])
+    leaders = pairs.select("leader", "part").distinct().join(others.hint("merge"), "leader")
+    # Shuffled even if one side is small: a broadcast would leave all pairs of a file, or all parts of a leader, in one task.
+    sides = pairs.join(one.hint("merge"), "row_id").join(leaders.hint("merge"), ["leader", "part"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,80 +250,99 @@ def sketch_members(rows: DataFrame) -> DataFrame:
     return rows.select("row_id", "n_words", "sketches").mapInArrow(run, "key long, row_id long, n_words long")
 
 
+def different_groups(members: DataFrame) -> DataFrame:
+    """``members`` without the keys that only one text has, and with one key of those that the same texts share."""
+    ids = [F.bit_xor(F.xxhash64("row_id", F.lit(i))).alias(f"ids{i}") for i in range(2)]
+    groups = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), *ids).where("size > 1")
+    # Stored, so that Spark can split a key that very many texts share.
+    return members.join(written(groups.groupBy("size", "ids0", "ids1").agg(F.min("key").alias("key")).select("key"), "near-groups"), "key", "left_semi")
+
+
+def unlinked(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` of the groups that ``labels`` do not connect, with their present ``label``."""
+    placed = written(members.select("key", "row_id", "n_words").join(labels.withColumnRenamed("node", "row_id"), "row_id", "left")
+                     .withColumn("label", F.coalesce("label", "row_id")), "near-members")
+    torn = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    return written(placed.join(written(torn.select("key"), "torn-groups"), "key", "left_semi"), "near-members")
+
+
 def led(members: DataFrame, turn: int) -> DataFrame:
-    """The other members of each shared key with one of them as ``leader``, and the ``size`` of the group.
+    """Each text (``row_id``) with one ``leader`` of its groups that it is not linked with.
 
-    Keys fall in two halves with leaders of their own, so that a text that one leader misses
-    can meet another. The leaders are stored first, so that Spark can split a key that very
-    many texts share.
+    At first this is the leader of its smallest group, as texts that share a rare sketch are
+    most likely copies. Then it is the first leader in a random order, which many texts have in common.
     """
-    order = F.xxhash64("row_id", F.pmod("key", F.lit(2)), F.lit(turn))
-    first = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "row_id", "n_words")).alias("first"), F.count("*").alias("size")).where("size > 1")
-    first = written(first.select("key", F.col("first.row_id").alias("leader"), F.col("first.n_words").alias("leader_words"), "size"), "near-leaders")
-    return members.join(first, "key").where("row_id != leader").select("key", "row_id", "n_words", "leader", "leader_words", "size")
+    order = F.xxhash64("row_id", F.lit(turn)).alias("order")
+    first = members.groupBy("key").agg(F.min(F.struct(order, "row_id", "n_words", "label")).alias("first"), F.count(F.lit(1)).alias("size"))
+    rank = F.struct(F.col("size") if turn == 0 else F.lit(0), "first").alias("rank")
+    close = F.least("n_words", "first.n_words") >= SIMILARITY * F.greatest("n_words", "first.n_words") - 1e-9
+    met = members.join(written(first, "near-leaders"), "key").where((F.col("label") != F.col("first.label")) & close)
+    return met.groupBy("row_id").agg(F.min(rank).alias("rank")).select("row_id", F.col("rank.first.row_id").alias("leader"))
 
 
-def links(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Confirmed near-duplicate links (``row_id``, ``leader``) among rows with different words.
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often words of each of ``BINS`` kinds occur in a text, up to 255 times, as ``bins`` of one byte each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [np.minimum(np.bincount(np.frombuffer(w.as_buffer(), np.uint32) % BINS, minlength=BINS), 255).astype(np.uint8).tobytes() for w in batch.column("words")]
+            yield pa.RecordBatch.from_arrays([batch.column("row_id"), pa.array(made, pa.binary())], names=["row_id", "bins"])
 
-    ``rows`` has ``n_words`` and ``sketches``, ``texts`` the ``words`` of at least these rows.
+    return texts.select("row_id", "words").mapInArrow(run, "row_id long, bins binary")
 
-    Texts that share little more than one passage can have a sketch in common without
-    matching its leader. Groups that are torn in this way are compared to the end in one step
-    if they have at most ``FEW`` texts besides the leader. The unmatched texts of a larger one
-    meet again under keys of twice as many successive sketches: near-duplicates share many of
-    these, the others hardly any, so no large group has to be compared pair by pair.
-    """
-    members, span, turn, found, small = written(sketch_members(rows), "near-members"), 1, 0, [], []
-    while True:
-        groups = written(led(members, turn), "near-candidates")
-        close = F.least("n_words", "leader_words") >= SIMILARITY * F.greatest("n_words", "leader_words")
-        pairs = groups.where(close).select("row_id", "leader").distinct()
-        for done in found:
-            pairs = pairs.join(done, ["row_id", "leader"], "left_anti")
-        # Stored, so that Spark knows when they are few and need no shuffle of all texts.
-        found.append(written(compared(written(pairs, "near-pairs"), texts), "near-compared"))
-        similar = reduce(DataFrame.unionByName, found).where("similar").select("row_id", "leader")
-        torn = written(groups.join(similar, ["row_id", "leader"], "left_anti").select("key", "size", "row_id"), "torn-groups")
-        few = F.col("size") <= FEW + 1
-        small.append(groups.where(few).join(torn.where(few).select("key").distinct(), "key", "left_semi").select("key", "row_id"))
-        large = torn.where(~few)
-        if large.isEmpty():
-            return with_small_groups(similar, reduce(DataFrame.unionByName, small), texts)
-        if span < SKETCHES:
-            span *= 2
-            rows = written(rows.join(large.select("row_id").distinct(), "row_id", "left_semi"), "texts-again")
-            around = F.concat("sketches", F.slice("sketches", 1, span - 1))
-            keys = F.transform("sketches", lambda _, i: F.xxhash64(F.slice(around, i + 1, span)))
-            members = rows.select(F.explode(keys).alias("key"), "row_id", "n_words")
-        else:
-            members = groups.join(large.select("key").distinct(), "key", "left_semi").select("key", "row_id", "n_words")
-        members, turn = written(members, "near-members"), turn + 1
-
-
-def with_small_groups(similar: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that connect what ``similar`` does, and the similar texts of small ``groups`` (``key``, ``row_id``) as well.
-
-    A group goes to one task whole, which compares only texts that no link connects yet.
+
+def possible_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (``row_id``, ``leader``) of texts in one group that are not linked yet and can be similar.
+
+    An edit changes the count of one word by one in each text, so word counts tell the
+    ``least`` edits between two texts and rule most pairs out. Groups are cut into blocks of
+    about ``IN_BLOCK`` texts; each task gets two blocks.
     """
-    labels = written(components(similar), "near-labels")
-    placed = groups.join(labels.withColumnRenamed("node", "row_id"), "row_id", "left").select("key", F.struct("row_id", F.coalesce("label", "row_id").alias("label")).alias("text"))
-    sets = placed.groupBy("key").agg(F.array_sort(F.collect_set("text")).alias("group")).where(F.size(F.array_distinct("group.label")) > 1)
-    sets = written(sets.groupBy("group").agg(F.min("key").alias("key")), "small-groups")
+    blocks = written(members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / IN_BLOCK).alias("blocks")), "near-blocks")
+    placed = members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks"))
+    placed = placed.join(word_counts(likely(texts, members)).hint("merge"), "row_id")
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "row_id", "n_words", "label", "bins")
 
     def run(group: pa.Table) -> pa.Table:
-        ids, label = group["row_id"].to_pylist(), group["label"].to_pylist()
-        words = [np.frombuffer(w.as_buffer(), np.uint32) for w in group["words"]]
+        group = group.sort_by("n_words")
+        ids, n_words, label, block = (group[c].to_numpy() for c in ("row_id", "n_words", "label", "block"))
+        bins = np.frombuffer(b"".join(group["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
+        totals, most = bins.sum(axis=1, dtype=np.int64), most_edits(n_words)
+        within = group["low"][0] == group["high"][0]
+        ends = np.searchsorted(n_words - most, n_words, side="right")  # longer texts are too long
         made = []
-        for i, j in combinations(range(len(ids)), 2):
-            if label[i] != label[j] and similar_texts(words[i], words[j]):
-                made.append((ids[i], ids[j]))
-                label = [label[i] if one == label[j] else one for one in label]
-        return pa.table({"row_id": pa.array([a for a, _ in made], pa.int64()), "leader": pa.array([b for _, b in made], pa.int64())})
+        for i, end in enumerate(ends):
+            least = np.maximum(bins[i], bins[i + 1: end]).sum(axis=1, dtype=np.int64) - np.minimum(totals[i], totals[i + 1: end])
+            near = np.flatnonzero((least <= most[i + 1: end]) & (label[i + 1: end] != label[i]) & (within | (block[i + 1: end] != block[i])))
+            made.append((np.full(len(near), ids[i]), ids[i + 1 + near], least[near]))
+        a, b, least = map(np.concatenate, zip(*made, strict=True))
+        return pa.table({"row_id": np.maximum(a, b), "leader": np.minimum(a, b), "least": least})
+
+    return placed.groupBy("key", "low", "high").applyInArrow(run, "row_id long, leader long, least long").distinct()
+
+
+def links(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``row_id``, ``leader``) that connect all near-duplicates with a common sketch.
+
+    ``rows`` has ``n_words`` and ``sketches``, ``texts`` the ``words`` of at least these rows.
+    """
+    found = []
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        found.append(written(compared(written(pairs, "near-pairs"), texts), "near-compared"))
+        return reduce(DataFrame.unionByName, found).where("similar").select("row_id", "leader")
 
-    sides = sets.select("key", F.inline("group")).join(texts.select("row_id", "words"), "row_id")
-    more = written(sides.groupBy("key").applyInArrow(run, "row_id long, leader long"), "near-compared")
-    return labels.toDF("row_id", "leader").unionByName(more)
+    members = written(different_groups(written(sketch_members(rows), "near-members")), "near-members").withColumn("label", F.col("row_id"))
+    for turn in range(LEADER_ROUNDS):
+        members = unlinked(members, components(confirmed(led(members, turn))))
+    # The nearest pairs come first: they link most texts, so that few of the others are left to compare.
+    place = F.row_number().over(Window.partitionBy("row_id").orderBy("least", "leader"))
+    possible = written(possible_pairs(members, texts).withColumn("place", place), "possible-pairs")
+    labels = components(confirmed(possible.where(F.col("place") <= NEAREST).select("row_id", "leader")))
+    rest = possible.where(F.col("place") > NEAREST).select("row_id", "leader")
+    for column in ("row_id", "leader"):
+        rest = rest.join(labels.toDF(column, f"{column}_label"), column, "left").withColumn(f"{column}_label", F.coalesce(f"{column}_label", column))
+    return confirmed(rest.where("row_id_label != leader_label").select("row_id", "leader"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -329,9 +372,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", text_key().alias("text_key"), F.monotonically_increasing_id().alias("row_id"))
     made = written(sketched(rows, ["doc_id", "text_key", "row_id"]), "sketches")
-    same = made.where("n_words > 0").groupBy("digest").agg(F.min("row_id").alias("first"))
-    distinct = made.select("row_id", "n_words", "sketches").join(same.select(F.col("first").alias("row_id")), "row_id", "left_semi")
-    labels = components(links(written(distinct, "distinct-texts"), made))
+    same = written(made.where("n_words > 0").groupBy("digest").agg(F.min("row_id").alias("first")), "distinct-texts")
+    # A copy that passes the filter is one more text of its class.
+    distinct = likely(made.where("n_words > 0").select("row_id", "n_words", "sketches"), same.select(F.col("first").alias("row_id")))
+    labels = components(links(distinct, made))
     # Stored, so that Spark can split a text or a class that very many documents share.
     class_of = written(same.join(labels.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("label", "first").alias("class")), "class-of-text")
     placed = written(made.select("doc_id", "text_key", "row_id", F.when(F.col("n_words") > 0, F.col("digest")).alias("digest")).join(class_of, "digest", "left")
