@@ -126,6 +126,16 @@ def test_short_texts_with_one_changed_word_end_in_one_class(spark):
     assert classes == {i: i - i % 2 for i in range(200)}
 
 
+def test_the_pipeline_keeps_one_of_two_short_texts_that_differ_in_a_word(spark, scratch):
+    rows = []
+    for i in range(0, 60, 2):
+        words = prose(10).split()
+        rows.append((i, " ".join(words)))
+        words[5] = "changed" + str(i)
+        rows.append((i + 1, " ".join(words)))
+    assert set(ids(corpus_pipeline.drop_near_duplicates(spark, table(spark, rows), scratch))) == set(range(0, 60, 2))
+
+
 def test_edit_distance_matches_the_whole_table():
     def whole(a, b):
         row = list(range(len(b) + 1))
