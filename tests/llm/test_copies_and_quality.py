@@ -126,6 +126,17 @@ def test_short_texts_with_one_changed_word_end_in_one_class(spark):
     assert classes == {i: i - i % 2 for i in range(200)}
 
 
+def test_texts_that_differ_in_every_fifth_word_end_in_one_class(spark):
+    rows = []
+    for i in range(0, 120, 2):
+        words = prose((5, 40, 100, 300)[i // 2 % 4]).split()
+        rows.append((i, " ".join(words)))
+        words[i // 2 % 5::5] = [f"changed{i}x{j}" for j in range(len(words) // 5)]
+        rows.append((i + 1, " ".join(words)))
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, rows)).collect()}
+    assert classes == {i: i - i % 2 for i in range(120)}
+
+
 def test_the_pipeline_keeps_one_of_two_short_texts_that_differ_in_a_word(spark, scratch):
     rows = []
     for i in range(0, 60, 2):

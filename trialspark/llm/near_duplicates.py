@@ -1,9 +1,10 @@
 """Near-duplicate documents by Order MinHash, verified by banded alignment.
 
-Each text becomes shingles of five words, labelled by occurrence. A sketch takes the few
+Each text becomes shingles of two words, labelled by occurrence. A sketch takes the three
 shingles that a random order ranks lowest and keeps them in text order, so texts share a
-sketch when they are close in edit distance, not only in vocabulary. Texts with a common
-sketch are first compared with leaders, which links most copies by one comparison each. Of
+sketch when they are close in edit distance, not only in vocabulary. An edit changes two
+shingles at most, so near-duplicates keep enough of them wherever they differ. Texts with a
+common sketch are first compared with leaders, which links most copies by one comparison each. Of
 the texts that no link connects yet, all pairs with a common sketch are then compared, but
 for those whose word counts prove them too far apart. Confirmed links are joined to classes.
 """
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 
 from trialspark.llm.corpus import binary_rows, chosen, key_filter, map_texts, may_hold, read_documents, run_codes, runs, scramble, text_bytes, text_key, written
 
-SHINGLE_WORDS = 5
+SHINGLE_WORDS = 2
 SIMILARITY = 0.8  # one minus edit distance in words over the longer text's length
-# Of texts of which 20 % of the words differ at random places, about one pair in a hundred has no sketch in common.
+# Texts that differ in every fifth word have three in seven of their shingles in common. About one such pair in 30,000 has no common sketch.
 SKETCHES = 128
-IN_SKETCH = 2
+IN_SKETCH = 3
 BLOCK = 1 << 12
 LEADER_ROUNDS = 2
+LEADER_KEYS = 8  # one in so many sketches is enough to find leaders, as copies have many in common
 IN_PART = 256
 NEAREST = 8
 IN_BLOCK = 4096  # texts of a group whose word counts one task compares with as many others
@@ -250,34 +252,30 @@ def sketch_members(rows: DataFrame) -> DataFrame:
     return rows.select("row_id", "n_words", "sketches").mapInArrow(run, "key long, row_id long, n_words long")
 
 
-def different_groups(members: DataFrame) -> DataFrame:
-    """``members`` without the keys that only one text has, and with one key of those that the same texts share."""
-    ids = [F.bit_xor(F.xxhash64("row_id", F.lit(i))).alias(f"ids{i}") for i in range(2)]
-    groups = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), *ids).where("size > 1")
-    # Stored, so that Spark can split a key that very many texts share.
-    return members.join(written(groups.groupBy("size", "ids0", "ids1").agg(F.min("key").alias("key")).select("key"), "near-groups"), "key", "left_semi")
-
-
 def unlinked(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``members`` of the groups that ``labels`` do not connect, with their present ``label``."""
+    """``members`` of the groups that ``labels`` do not connect, with their present ``label``; of groups of the same texts, one."""
     placed = written(members.select("key", "row_id", "n_words").join(labels.withColumnRenamed("node", "row_id"), "row_id", "left")
                      .withColumn("label", F.coalesce("label", "row_id")), "near-members")
-    torn = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    return written(placed.join(written(torn.select("key"), "torn-groups"), "key", "left_semi"), "near-members")
+    ids = [F.bit_xor(F.xxhash64("row_id", F.lit(i))).alias(f"ids{i}") for i in range(2)]
+    torn = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("size"), *ids).where("least < most")
+    # Stored, so that Spark can split a key that very many texts share.
+    kept = written(torn.groupBy("size", "ids0", "ids1").agg(F.min("key").alias("key")).select("key"), "torn-groups")
+    return written(placed.join(kept, "key", "left_semi"), "near-members")
 
 
 def led(members: DataFrame, turn: int) -> DataFrame:
-    """Each text (``row_id``) with one ``leader`` of its groups that it is not linked with.
+    """Each text (``row_id``) with the ``leader`` of most of its groups, if they are not linked yet.
 
-    At first this is the leader of its smallest group, as texts that share a rare sketch are
-    most likely copies. Then it is the first leader in a random order, which many texts have in common.
+    Groups are led by their first text, in the next turn by their last. So many texts have
+    a leader in common, and links make short chains.
     """
-    order = F.xxhash64("row_id", F.lit(turn)).alias("order")
-    first = members.groupBy("key").agg(F.min(F.struct(order, "row_id", "n_words", "label")).alias("first"), F.count(F.lit(1)).alias("size"))
-    rank = F.struct(F.col("size") if turn == 0 else F.lit(0), "first").alias("rank")
+    some = members.where(F.pmod("key", F.lit(LEADER_KEYS)) == 0)
+    end = (F.min, F.max)[turn % 2]
+    first = some.groupBy("key").agg(end(F.struct("row_id", "n_words", "label")).alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     close = F.least("n_words", "first.n_words") >= SIMILARITY * F.greatest("n_words", "first.n_words") - 1e-9
-    met = members.join(written(first, "near-leaders"), "key").where((F.col("label") != F.col("first.label")) & close)
-    return met.groupBy("row_id").agg(F.min(rank).alias("rank")).select("row_id", F.col("rank.first.row_id").alias("leader"))
+    met = some.join(written(first.select("key", "first"), "near-leaders"), "key").where((F.col("label") != F.col("first.label")) & close)
+    times = met.groupBy("row_id", F.col("first.row_id").alias("leader")).agg(F.count(F.lit(1)).alias("times"))
+    return times.groupBy("row_id").agg(F.max(F.struct("times", "leader")).alias("best")).select("row_id", "best.leader")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -297,9 +295,12 @@ def possible_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     ``least`` edits between two texts and rule most pairs out. Groups are cut into blocks of
     about ``IN_BLOCK`` texts; each task gets two blocks.
     """
-    blocks = written(members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / IN_BLOCK).alias("blocks")), "near-blocks")
-    placed = members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks"))
-    placed = placed.join(word_counts(likely(texts, members)).hint("merge"), "row_id")
+    blocks = written(members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / IN_BLOCK).alias("blocks")).where("blocks > 1"), "near-blocks")
+    placed = members.join(blocks, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    # A text meets its word counts once, not once for each of its groups.
+    placed = placed.groupBy("row_id", "n_words", "label").agg(F.collect_list(F.struct("key", "blocks")).alias("groups"))
+    placed = placed.join(word_counts(likely(texts, members)).hint("merge"), "row_id").select("row_id", "n_words", "label", "bins", F.inline("groups"))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "row_id", "n_words", "label", "bins")
 
@@ -332,7 +333,7 @@ def links(rows: DataFrame, texts: DataFrame) -> DataFrame:
         found.append(written(compared(written(pairs, "near-pairs"), texts), "near-compared"))
         return reduce(DataFrame.unionByName, found).where("similar").select("row_id", "leader")
 
-    members = written(different_groups(written(sketch_members(rows), "near-members")), "near-members").withColumn("label", F.col("row_id"))
+    members = written(sketch_members(rows), "near-members").withColumn("label", F.col("row_id"))
     for turn in range(LEADER_ROUNDS):
         members = unlinked(members, components(confirmed(led(members, turn))))
     # The nearest pairs come first: they link most texts, so that few of the others are left to compare.
