@@ -4,10 +4,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trialspark.llm import digest_index, near_duplicates, pii, quality
+from trialspark.llm.corpus import BATCH_SETTING, SLICE_BYTES, written
 from trialspark.llm.near_duplicates import alignment_cost, edit_distance, similar_texts
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, digest string, row_id string"
@@ -137,6 +140,18 @@ def test_texts_that_differ_in_every_fifth_word_end_in_one_class(spark):
     assert classes == {i: i - i % 2 for i in range(120)}
 
 
+def test_stored_tables_send_large_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("x"), 5000).alias("text"))
+    found = [r["size"] for r in written(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
+    assert sum(found) >= 4000 * 5000
+    assert max(found) < 1.1 * SLICE_BYTES
+    assert spark.conf.get(BATCH_SETTING, None) is None
+
+
 def test_the_pipeline_keeps_one_of_two_short_texts_that_differ_in_a_word(spark, scratch):
     rows = []
     for i in range(0, 60, 2):
