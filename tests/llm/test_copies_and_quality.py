@@ -140,6 +140,13 @@ def test_texts_that_differ_in_every_fifth_word_end_in_one_class(spark):
     assert classes == {i: i - i % 2 for i in range(120)}
 
 
+def test_members_of_sketches_take_one_python_process_a_task(spark):
+    rows = spark.createDataFrame([(1, 9, [5, 6]), (2, 9, [5, 7]), (3, 9, [7, 8])], "row_id long, n_words long, sketches array<long>")
+    members = near_duplicates.sketch_members(rows, rows.where("row_id < 3"))
+    assert {(r["key"], r["row_id"]) for r in members.collect()} == {(5, 1), (5, 2)}
+    assert members._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_stored_tables_send_large_texts_to_python_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:

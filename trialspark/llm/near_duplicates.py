@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -197,16 +198,24 @@ def similar_texts(a: np.ndarray, b: np.ndarray) -> bool:
     return alignment_cost(a, b) <= most or edit_distance(a, b, most) <= most
 
 
-def likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` whose ``row_id`` is among ``ids``, and a few others; the rest need no shuffle."""
-    bits = rows.sparkSession.sparkContext.broadcast(key_filter(ids.select(F.xxhash64("row_id").alias("code"))))
+def id_filter(ids: DataFrame) -> Broadcast[np.ndarray]:
+    """The ``row_id`` column of ``ids`` as a filter for ``likely``."""
+    return ids.sparkSession.sparkContext.broadcast(key_filter(ids.select(F.xxhash64("row_id").alias("code"))))
 
+
+def likely(rows: DataFrame, ids: Broadcast[np.ndarray], function: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, fields: str = "") -> DataFrame:
+    """``rows`` whose ``row_id`` is among ``ids``, and a few others; the rest need no shuffle.
+
+    ``function`` turns each batch of them into one with the columns ``fields`` (a DDL string).
+    A step of its own for that would take a second Python process for each task.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pa.array(may_hold(bits.value, batch.column("code").to_numpy())))
+            found = batch.take(pa.array(may_hold(ids.value, batch.column("code").to_numpy())))
+            yield function(found) if function else found
 
     coded = rows.withColumn("code", F.xxhash64("row_id"))
-    return coded.mapInArrow(run, coded.schema).drop("code")
+    return coded.mapInArrow(run, fields) if function else coded.mapInArrow(run, coded.schema).drop("code")
 
 
 def compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -215,8 +224,8 @@ def compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     A leader of very many texts is compared in parts of about ``IN_PART`` texts each.
     """
     one = rows.select("row_id", "words")
-    others = likely(one, pairs.select(F.col("leader").alias("row_id"))).toDF("leader", "others")
-    one = likely(one, pairs)
+    others = likely(one, id_filter(pairs.select(F.col("leader").alias("row_id")))).toDF("leader", "others")
+    one = likely(one, id_filter(pairs))
     parts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / IN_PART).alias("parts"))
     pairs = pairs.join(parts, "leader").select("row_id", "leader", F.pmod(F.xxhash64("row_id"), "parts").alias("part"))
     leaders = pairs.select("leader", "part").distinct().join(others.hint("merge"), "leader")
@@ -232,24 +241,24 @@ def compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return sides.select("row_id", "leader", "words", "others").mapInArrow(run, "row_id long, leader long, similar boolean")
 
 
-def sketch_members(rows: DataFrame) -> DataFrame:
-    """Members (``key``, ``row_id``, ``n_words``) of the sketches that several texts share.
+def sketch_members(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Members (``key``, ``row_id``, ``n_words``) of the sketches that several texts share, of the ``rows`` named by ``ids``.
 
     Most sketches belong to one text. They are counted by their codes alone, and a filter
     of those that recur keeps the others from being shuffled a second time.
     """
-    counts = rows.select(F.explode("sketches").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    named = id_filter(ids)
+    counts = likely(rows.select("row_id", "sketches"), named).select(F.explode("sketches").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     bits = rows.sparkSession.sparkContext.broadcast(key_filter(written(counts.where("size > 1").select("key"), "shared-sketches")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("sketches")
-            keys, of = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-            shared = may_hold(bits.value, keys)
-            at = pa.array(of[shared])
-            yield pa.RecordBatch.from_arrays([pa.array(keys[shared]), batch.column("row_id").take(at), batch.column("n_words").take(at)], names=["key", "row_id", "n_words"])
+    def members(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lists = batch.column("sketches")
+        keys, of = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        shared = may_hold(bits.value, keys)
+        at = pa.array(of[shared])
+        return pa.RecordBatch.from_arrays([pa.array(keys[shared]), batch.column("row_id").take(at), batch.column("n_words").take(at)], names=["key", "row_id", "n_words"])
 
-    return rows.select("row_id", "n_words", "sketches").mapInArrow(run, "key long, row_id long, n_words long")
+    return likely(rows.select("row_id", "n_words", "sketches"), named, members, "key long, row_id long, n_words long")
 
 
 def unlinked(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -278,14 +287,10 @@ def led(members: DataFrame, turn: int) -> DataFrame:
     return times.groupBy("row_id").agg(F.max(F.struct("times", "leader")).alias("best")).select("row_id", "best.leader")
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
+def word_counts(texts: pa.RecordBatch) -> pa.RecordBatch:
     """How often words of each of ``BINS`` kinds occur in a text, up to 255 times, as ``bins`` of one byte each."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [np.minimum(np.bincount(np.frombuffer(w.as_buffer(), np.uint32) % BINS, minlength=BINS), 255).astype(np.uint8).tobytes() for w in batch.column("words")]
-            yield pa.RecordBatch.from_arrays([batch.column("row_id"), pa.array(made, pa.binary())], names=["row_id", "bins"])
-
-    return texts.select("row_id", "words").mapInArrow(run, "row_id long, bins binary")
+    made = [np.minimum(np.bincount(np.frombuffer(w.as_buffer(), np.uint32) % BINS, minlength=BINS), 255).astype(np.uint8).tobytes() for w in texts.column("words")]
+    return pa.RecordBatch.from_arrays([texts.column("row_id"), pa.array(made, pa.binary())], names=["row_id", "bins"])
 
 
 def possible_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -299,7 +304,8 @@ def possible_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     placed = members.join(blocks, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     # A text meets its word counts once, not once for each of its groups.
     placed = placed.groupBy("row_id", "n_words", "label").agg(F.collect_list(F.struct("key", "blocks")).alias("groups"))
-    placed = placed.join(word_counts(likely(texts, members)).hint("merge"), "row_id").select("row_id", "n_words", "label", "bins", F.inline("groups"))
+    bins = likely(texts.select("row_id", "words"), id_filter(members), word_counts, "row_id long, bins binary")
+    placed = placed.join(bins.hint("merge"), "row_id").select("row_id", "n_words", "label", "bins", F.inline("groups"))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "row_id", "n_words", "label", "bins")
@@ -322,10 +328,11 @@ def possible_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     return placed.groupBy("key", "low", "high").applyInArrow(run, "row_id long, leader long, least long").distinct()
 
 
-def links(rows: DataFrame, texts: DataFrame) -> DataFrame:
+def links(rows: DataFrame, texts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Links (``row_id``, ``leader``) that connect all near-duplicates with a common sketch.
 
     ``rows`` has ``n_words`` and ``sketches``, ``texts`` the ``words`` of at least these rows.
+    ``ids`` names the rows to link, all by default.
     """
     found = []
 
@@ -333,7 +340,7 @@ def links(rows: DataFrame, texts: DataFrame) -> DataFrame:
         found.append(written(compared(written(pairs, "near-pairs"), texts), "near-compared"))
         return reduce(DataFrame.unionByName, found).where("similar").select("row_id", "leader")
 
-    members = written(sketch_members(rows), "near-members").withColumn("label", F.col("row_id"))
+    members = written(sketch_members(rows, rows if ids is None else ids), "near-members").withColumn("label", F.col("row_id"))
     for turn in range(LEADER_ROUNDS):
         members = unlinked(members, components(confirmed(led(members, turn))))
     # The nearest pairs come first: they link most texts, so that few of the others are left to compare.
@@ -375,8 +382,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     made = written(sketched(rows, ["doc_id", "text_key", "row_id"]), "sketches")
     same = written(made.where("n_words > 0").groupBy("digest").agg(F.min("row_id").alias("first")), "distinct-texts")
     # A copy that passes the filter is one more text of its class.
-    distinct = likely(made.where("n_words > 0").select("row_id", "n_words", "sketches"), same.select(F.col("first").alias("row_id")))
-    labels = components(links(distinct, made))
+    labels = components(links(made.where("n_words > 0"), made, same.select(F.col("first").alias("row_id"))))
     # Stored, so that Spark can split a text or a class that very many documents share.
     class_of = written(same.join(labels.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("label", "first").alias("class")), "class-of-text")
     placed = written(made.select("doc_id", "text_key", "row_id", F.when(F.col("n_words") > 0, F.col("digest")).alias("digest")).join(class_of, "digest", "left")
