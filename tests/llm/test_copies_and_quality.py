@@ -15,6 +15,7 @@ from trialspark.llm.near_duplicates import alignment_cost, edit_distance, simila
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, digest string, row_id string"
 RANDOM = random.Random(5)
+RANDOM_ORDER = np.random.default_rng(5)
 
 
 def prose(words=120):
@@ -118,6 +119,31 @@ def test_similar_texts_meet_in_a_large_group_of_others(spark):
     assert {tuple(sorted(r)) for r in found} == pairs
 
 
+def test_possible_pairs_grow_with_the_texts_of_a_group_not_with_their_square(spark):
+    words = np.array([RANDOM.getrandbits(32) for _ in range(100)], np.uint32)
+    # Random orders of the same words, which word counts cannot tell apart.
+    texts = spark.createDataFrame([(i, 100, bytearray(RANDOM_ORDER.permutation(words).tobytes())) for i in range(200)], "row_id long, n_words long, words binary")
+    members = texts.select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(3).cast("long"))).alias("key"), "row_id", "n_words", F.col("row_id").alias("label"))
+    pairs = near_duplicates.possible_pairs(members, texts, 5).collect()
+    assert 0 < len(pairs) <= 3 * 5 * 200
+    assert all(r["more"] for r in pairs)
+    every = near_duplicates.possible_pairs(near_duplicates.merged(members).withColumn("label", F.col("row_id")), texts, 200).collect()
+    assert len(every) == len({(r["row_id"], r["leader"]) for r in every}) == 200 * 199 // 2
+    assert not any(r["more"] for r in every)
+
+
+def test_a_similar_pair_is_found_among_texts_with_the_same_words(spark):
+    words = np.array([RANDOM.getrandbits(32) for _ in range(100)], np.uint32)
+    orders = [RANDOM_ORDER.permutation(words) for _ in range(60)]
+    # Its word counts are farther apart than those of all other pairs, so it comes last.
+    changed = orders[7].copy()
+    changed[::5] += 1
+    rows = [(i, 100, [1] + [RANDOM.getrandbits(63) for _ in range(near_duplicates.SKETCHES - 1)], bytearray(w.tobytes())) for i, w in enumerate([*orders, changed])]
+    texts = spark.createDataFrame(rows, "row_id long, n_words long, sketches array<long>, words binary")
+    found = near_duplicates.links(texts.drop("words"), texts).collect()
+    assert {tuple(sorted(r)) for r in found} == {(7, 60)}
+
+
 def test_short_texts_with_one_changed_word_end_in_one_class(spark):
     rows = []
     for i in range(0, 200, 2):

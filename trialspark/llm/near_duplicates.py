@@ -4,9 +4,10 @@ Each text becomes shingles of two words, labelled by occurrence. A sketch takes
 shingles that a random order ranks lowest and keeps them in text order, so texts share a
 sketch when they are close in edit distance, not only in vocabulary. An edit changes two
 shingles at most, so near-duplicates keep enough of them wherever they differ. Texts with a
-common sketch are first compared with leaders, which links most copies by one comparison each. Of
-the texts that no link connects yet, all pairs with a common sketch are then compared, but
-for those whose word counts prove them too far apart. Confirmed links are joined to classes.
+common sketch are first compared with leaders, which links most copies by one comparison each.
+Texts that no link connects yet are then compared with the nearest of all others with a common
+sketch, and with more of them until links or word counts settle every pair. Confirmed links are
+joined to classes.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialspark.llm.corpus import binary_rows, chosen, key_filter, map_texts, may_hold, read_documents, run_codes, runs, scramble, text_bytes, text_key, written
@@ -31,10 +32,10 @@ SIMILARITY = 0.8  # one minus edit distance in words over the longer text's leng
 SKETCHES = 128
 IN_SKETCH = 3
 BLOCK = 1 << 12
-LEADER_ROUNDS = 2
 LEADER_KEYS = 8  # one in so many sketches is enough to find leaders, as copies have many in common
 IN_PART = 256
-NEAREST = 8
+NEAREST = 8  # pairs that a text of a group is compared in at first
+MORE = 512  # times as many each time that this leaves pairs open
 IN_BLOCK = 4096  # texts of a group whose word counts one task compares with as many others
 BINS = 512
 FEW_EDITS = 64  # width of the first band; it widens while texts differ more
@@ -198,13 +199,14 @@ def similar_texts(a: np.ndarray, b: np.ndarray) -> bool:
     return alignment_cost(a, b) <= most or edit_distance(a, b, most) <= most
 
 
-def id_filter(ids: DataFrame) -> Broadcast[np.ndarray]:
-    """The ``row_id`` column of ``ids`` as a filter for ``likely``."""
-    return ids.sparkSession.sparkContext.broadcast(key_filter(ids.select(F.xxhash64("row_id").alias("code"))))
+def id_filter(ids: DataFrame, column: str = "row_id") -> Broadcast[np.ndarray]:
+    """A column of ``ids`` as a filter for ``likely``."""
+    return ids.sparkSession.sparkContext.broadcast(key_filter(ids.select(F.xxhash64(column).alias("code"))))
 
 
-def likely(rows: DataFrame, ids: Broadcast[np.ndarray], function: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, fields: str = "") -> DataFrame:
-    """``rows`` whose ``row_id`` is among ``ids``, and a few others; the rest need no shuffle.
+def likely(rows: DataFrame, ids: Broadcast[np.ndarray], function: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, fields: str = "",
+           column: str = "row_id") -> DataFrame:
+    """``rows`` whose ``column`` is among ``ids``, and a few others; the rest need no shuffle.
 
     ``function`` turns each batch of them into one with the columns ``fields`` (a DDL string).
     A step of its own for that would take a second Python process for each task.
@@ -214,7 +216,7 @@ def likely(rows: DataFrame, ids: Broadcast[np.ndarray], function: Callable[[pa.R
             found = batch.take(pa.array(may_hold(ids.value, batch.column("code").to_numpy())))
             yield function(found) if function else found
 
-    coded = rows.withColumn("code", F.xxhash64("row_id"))
+    coded = rows.withColumn("code", F.xxhash64(column))
     return coded.mapInArrow(run, fields) if function else coded.mapInArrow(run, coded.schema).drop("code")
 
 
@@ -261,30 +263,53 @@ def sketch_members(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return likely(rows.select("row_id", "n_words", "sketches"), named, members, "key long, row_id long, n_words long")
 
 
+def labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with the present ``label`` of their class; a text without links has its own id."""
+    placed = members.select("key", "row_id", "n_words").join(labels.withColumnRenamed("node", "row_id"), "row_id", "left")
+    return placed.withColumn("label", F.coalesce("label", "row_id"))
+
+
 def unlinked(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``members`` of the groups that ``labels`` do not connect, with their present ``label``; of groups of the same texts, one."""
-    placed = written(members.select("key", "row_id", "n_words").join(labels.withColumnRenamed("node", "row_id"), "row_id", "left")
-                     .withColumn("label", F.coalesce("label", "row_id")), "near-members")
+    """``members`` of the groups that ``labels`` do not connect, with their present ``label``; of groups of the same texts, one.
+
+    Two texts that are alone in a group are left out if their lengths differ too much.
+    """
+    placed = written(labelled(members, labels), "near-members")
     ids = [F.bit_xor(F.xxhash64("row_id", F.lit(i))).alias(f"ids{i}") for i in range(2)]
-    torn = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("size"), *ids).where("least < most")
+    ends = [F.min("label").alias("least"), F.max("label").alias("most"), F.min("n_words").alias("shortest"), F.max("n_words").alias("longest")]
+    torn = placed.groupBy("key").agg(*ends, F.count(F.lit(1)).alias("size"), *ids)
+    torn = torn.where((F.col("least") < F.col("most")) & ((F.col("size") > 2) | close("shortest", "longest")))
     # Stored, so that Spark can split a key that very many texts share.
     kept = written(torn.groupBy("size", "ids0", "ids1").agg(F.min("key").alias("key")).select("key"), "torn-groups")
-    return written(placed.join(kept, "key", "left_semi"), "near-members")
+    return written(likely(placed, id_filter(kept, "key"), column="key").join(kept, "key", "left_semi"), "near-members")
 
 
-def led(members: DataFrame, turn: int) -> DataFrame:
-    """Each text (``row_id``) with the ``leader`` of most of its groups, if they are not linked yet.
+def merged(members: DataFrame) -> DataFrame:
+    """``members`` with groups that have texts in common made one, so that each text is in one group.
 
-    Groups are led by their first text, in the next turn by their last. So many texts have
-    a leader in common, and links make short chains.
+    Texts that are hard to tell apart share many sketches, and would meet again in each of them.
     """
-    some = members.where(F.pmod("key", F.lit(LEADER_KEYS)) == 0)
-    end = (F.min, F.max)[turn % 2]
-    first = some.groupBy("key").agg(end(F.struct("row_id", "n_words", "label")).alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    close = F.least("n_words", "first.n_words") >= SIMILARITY * F.greatest("n_words", "first.n_words") - 1e-9
-    met = some.join(written(first.select("key", "first"), "near-leaders"), "key").where((F.col("label") != F.col("first.label")) & close)
-    times = met.groupBy("row_id", F.col("first.row_id").alias("leader")).agg(F.count(F.lit(1)).alias("times"))
-    return times.groupBy("row_id").agg(F.max(F.struct("times", "leader")).alias("best")).select("row_id", "best.leader")
+    members = written(members.select("key", "row_id", "n_words"), "near-members")
+    first = written(members.groupBy("key").agg(F.min("row_id").alias("first")), "near-leaders")
+    groups = components(members.join(first, "key").select("row_id", "first").distinct())
+    return members.select("row_id", "n_words").distinct().join(groups.toDF("row_id", "key"), "row_id")
+
+
+def close(a: str, b: str) -> Column:
+    """Whether texts with ``a`` and ``b`` words can be near-duplicates."""
+    return F.least(a, b) >= SIMILARITY * F.greatest(a, b) - 1e-9
+
+
+def meetings(members: DataFrame, end: Callable[[Column], Column]) -> DataFrame:
+    """How many ``times`` each text meets a ``leader`` that it is not linked to yet.
+
+    Groups are led by their first or last text, as ``end`` (``F.min`` or ``F.max``) says. So many
+    texts have a leader in common, and links make short chains.
+    """
+    first = members.groupBy("key").agg(end(F.struct("row_id", "n_words", "label")).alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    met = members.join(written(first.select("key", "first"), "near-leaders"), "key")
+    met = met.where((F.col("label") != F.col("first.label")) & close("n_words", "first.n_words"))
+    return met.groupBy("row_id", "label", F.col("first.row_id").alias("leader")).agg(F.count(F.lit(1)).alias("times"))
 
 
 def word_counts(texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -293,12 +318,13 @@ def word_counts(texts: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([texts.column("row_id"), pa.array(made, pa.binary())], names=["row_id", "bins"])
 
 
-def possible_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs (``row_id``, ``leader``) of texts in one group that are not linked yet and can be similar.
+def possible_pairs(members: DataFrame, texts: DataFrame, limit: int) -> DataFrame:
+    """Pairs (``row_id``, ``leader``) of texts in one group (``key``) that are not linked yet and can be similar.
 
     An edit changes the count of one word by one in each text, so word counts tell the
-    ``least`` edits between two texts and rule most pairs out. Groups are cut into blocks of
-    about ``IN_BLOCK`` texts; each task gets two blocks.
+    least edits between two texts and rule most pairs out. Of the others, the nearest ``limit``
+    of each text and of each two classes are returned; ``more`` says whether some were left
+    out. Groups are cut into blocks of about ``IN_BLOCK`` texts; each task gets two blocks.
     """
     blocks = written(members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / IN_BLOCK).alias("blocks")).where("blocks > 1"), "near-blocks")
     placed = members.join(blocks, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
@@ -317,15 +343,26 @@ def possible_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
         totals, most = bins.sum(axis=1, dtype=np.int64), most_edits(n_words)
         within = group["low"][0] == group["high"][0]
         ends = np.searchsorted(n_words - most, n_words, side="right")  # longer texts are too long
-        made = []
+        made, possible = [], 0
         for i, end in enumerate(ends):
-            least = np.maximum(bins[i], bins[i + 1: end]).sum(axis=1, dtype=np.int64) - np.minimum(totals[i], totals[i + 1: end])
-            near = np.flatnonzero((least <= most[i + 1: end]) & (label[i + 1: end] != label[i]) & (within | (block[i + 1: end] != block[i])))
-            made.append((np.full(len(near), ids[i]), ids[i + 1 + near], least[near]))
+            others = i + 1 + np.flatnonzero((label[i + 1: end] != label[i]) & (within | (block[i + 1: end] != block[i])))
+            least = np.maximum(bins[i], bins[others]).sum(axis=1, dtype=np.int64) - np.minimum(totals[i], totals[others])
+            near = np.flatnonzero(least <= most[others])
+            possible += len(near)
+            near = near[np.argsort(least[near], kind="stable")[:limit]]
+            made.append((np.full(len(near), i), others[near], least[near]))
         a, b, least = map(np.concatenate, zip(*made, strict=True))
-        return pa.table({"row_id": np.maximum(a, b), "leader": np.minimum(a, b), "least": least})
+        # One link joins two classes, so few pairs of them are needed.
+        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+        order = np.lexsort((least, high, low))
+        a, b, low, high = a[order], b[order], low[order], high[order]
+        place = np.arange(len(a))
+        new = np.r_[True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])][:len(a)]
+        kept = place - np.maximum.accumulate(np.where(new, place, 0)) < limit
+        a, b = ids[a[kept]], ids[b[kept]]
+        return pa.table({"key": np.full(len(a), group["key"][0].as_py()), "row_id": np.maximum(a, b), "leader": np.minimum(a, b), "more": np.full(len(a), len(a) < possible)})
 
-    return placed.groupBy("key", "low", "high").applyInArrow(run, "row_id long, leader long, least long").distinct()
+    return placed.groupBy("key", "low", "high").applyInArrow(run, "key long, row_id long, leader long, more boolean")
 
 
 def links(rows: DataFrame, texts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -340,17 +377,23 @@ def links(rows: DataFrame, texts: DataFrame, ids: DataFrame | None = None) -> Da
         found.append(written(compared(written(pairs, "near-pairs"), texts), "near-compared"))
         return reduce(DataFrame.unionByName, found).where("similar").select("row_id", "leader")
 
-    members = written(sketch_members(rows, rows if ids is None else ids), "near-members").withColumn("label", F.col("row_id"))
-    for turn in range(LEADER_ROUNDS):
-        members = unlinked(members, components(confirmed(led(members, turn))))
-    # The nearest pairs come first: they link most texts, so that few of the others are left to compare.
-    place = F.row_number().over(Window.partitionBy("row_id").orderBy("least", "leader"))
-    possible = written(possible_pairs(members, texts).withColumn("place", place), "possible-pairs")
-    labels = components(confirmed(possible.where(F.col("place") <= NEAREST).select("row_id", "leader")))
-    rest = possible.where(F.col("place") > NEAREST).select("row_id", "leader")
-    for column in ("row_id", "leader"):
-        rest = rest.join(labels.toDF(column, f"{column}_label"), column, "left").withColumn(f"{column}_label", F.coalesce(f"{column}_label", column))
-    return confirmed(rest.where("row_id_label != leader_label").select("row_id", "leader"))
+    members = written(sketch_members(rows, rows if ids is None else ids), "near-members")
+    part = F.pmod("key", F.lit(LEADER_KEYS))
+    # Each text is compared with the leader it meets most often, then each class with all leaders it meets.
+    times = meetings(members.where(part == 0).withColumn("label", F.col("row_id")), F.min)
+    # The leader will do as the label of a class for now: where it has a leader itself, a few more texts are compared.
+    labels = confirmed(times.groupBy("row_id").agg(F.max(F.struct("times", "leader")).alias("best")).select("row_id", "best.leader")).toDF("node", "label")
+    times = meetings(written(labelled(members.where(part == 1), labels), "near-members"), F.max)
+    linked = confirmed(times.groupBy("label", "leader").agg(F.max(F.struct("times", "row_id")).alias("best")).select("best.row_id", "leader"))
+    members, limit = unlinked(members, components(linked)), NEAREST
+    while True:
+        possible = written(possible_pairs(members, texts, limit), "possible-pairs")
+        before = reduce(DataFrame.unionByName, found).select("row_id", "leader")
+        linked = confirmed(possible.select("row_id", "leader").distinct().join(before, ["row_id", "leader"], "left_anti"))
+        left = written(possible.where("more").select("key").distinct(), "open-groups")
+        if left.isEmpty():
+            return linked
+        members, limit = written(labelled(merged(members.join(left, "key", "left_semi")), components(linked)), "near-members"), MORE * limit
 
 
 def components(edges: DataFrame) -> DataFrame:
